@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepfit.plans.moments_plan import RESULT_SCHEMA, Params
+from stepfit.session import ship_package
 
 
 def state_dim(method: str, d: int) -> int:
@@ -72,18 +73,15 @@ def compose_in_order(maps: np.ndarray) -> np.ndarray:
     return maps[0]
 
 
-def _summaries_fn(method: str, d: int):
-    D = state_dim(method, d) + 1
-    rows_per_chunk = max(2, (1 << 22) // (D * D))
-
+def _summaries_fn(method: str):
     def fn(batches):
-        cur_key, cur_m, cur_n, cur_first = None, None, 0, None
-        out_g, out_b, out_first, out_n, out_m = [], [], [], [], []
+        cur_key, cur_m, cur_n, cur_first, cur_ts = None, None, 0, None, None
+        out_g, out_b, out_first, out_ts, out_n, out_m = [], [], [], [], [], []
 
         def flush():
             if cur_key is not None:
                 out_g.append(cur_key[0]); out_b.append(cur_key[1]); out_first.append(cur_first)
-                out_n.append(cur_n); out_m.append(cur_m.ravel())
+                out_ts.append(cur_ts); out_n.append(cur_n); out_m.append(cur_m.ravel())
 
         for rb in batches:
             n = rb.num_rows
@@ -92,31 +90,41 @@ def _summaries_fn(method: str, d: int):
             grp = np.array(rb.column("grp").to_pylist(), dtype=object)
             block = rb.column("block").to_numpy(zero_copy_only=False)
             key = rb.column("key").to_numpy(zero_copy_only=False)
+            ts = rb.column("ts").to_numpy(zero_copy_only=False)
             y = rb.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
             eta = rb.column("eta").to_numpy(zero_copy_only=False).astype(np.float64)
             gam = rb.column("gamma").to_numpy(zero_copy_only=False).astype(np.float64)
-            x = rb.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, d)
+            feats = rb.column("features")
+            offsets = feats.offsets.to_numpy()
+            offsets = offsets - offsets[0]      # a sliced batch's offsets need not start at 0
+            flat = feats.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             change = np.r_[True, (grp[1:] != grp[:-1]) | (block[1:] != block[:-1])]
             starts = np.flatnonzero(change)
             ends = np.r_[starts[1:], n]
             for s, e in zip(starts, ends):
+                d = int(offsets[s + 1] - offsets[s])
+                x = flat[offsets[s]:offsets[e]].reshape(e - s, d)
+                D = state_dim(method, d) + 1
+                rows_per_chunk = max(2, (1 << 22) // (D * D))
                 k = (grp[s], int(block[s]))
                 parts = []
-                for lo in range(s, e, rows_per_chunk):
-                    hi = min(e, lo + rows_per_chunk)
-                    parts.append(compose_in_order(_row_maps(method, x[lo:hi], y[lo:hi], eta[lo:hi], gam[lo:hi])))
+                for lo in range(0, e - s, rows_per_chunk):
+                    hi = min(e - s, lo + rows_per_chunk)
+                    parts.append(compose_in_order(_row_maps(method, x[lo:hi], y[s + lo:s + hi], eta[s + lo:s + hi],
+                                                            gam[s + lo:s + hi])))
                 m = compose_in_order(np.stack(parts))
                 if k == cur_key:
                     cur_m, cur_n = m @ cur_m, cur_n + (e - s)
                 else:
                     flush()
-                    cur_key, cur_m, cur_n, cur_first = k, m, e - s, int(key[s])
+                    cur_key, cur_m, cur_n, cur_first, cur_ts = k, m, e - s, int(key[s]), int(ts[s])
         flush()
         if out_g:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out_g, pa.string()), pa.array(out_b, pa.int32()), pa.array(out_first, pa.int64()),
-                 pa.array(out_n, pa.int64()), pa.array([m.tolist() for m in out_m], pa.list_(pa.float64()))],
-                names=["grp", "block", "first_key", "n", "m"])
+                 pa.array(out_ts, pa.int64()), pa.array(out_n, pa.int64()),
+                 pa.array([m.tolist() for m in out_m], pa.list_(pa.float64()))],
+                names=["grp", "block", "first_key", "first_ts", "n", "m"])
 
     return fn
 
@@ -127,23 +135,28 @@ def ordered(examples: DataFrame, cols=("grp", "block", "key"), n_partitions: int
     return examples.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
-def affine_summaries(examples: DataFrame, method: str, d: int, n_partitions: int | None = None) -> DataFrame:
+def affine_summaries(examples: DataFrame, method: str, d: int | None = None, n_partitions: int | None = None,
+                     order_ts: bool = False) -> DataFrame:
     """Per (grp, block, stretch): row count and composed step matrix.
 
     ``examples`` needs ``eta`` and ``gamma`` columns (per row, so runs with
-    different settings can share one pass).
+    different settings can share one pass).  With ``order_ts`` rows are
+    visited by (ts, key) inside a block, ``ts`` being a long column.
     """
-    src = ordered(examples.select("grp", "block", "key", "features", "label", "eta", "gamma"),
-                  n_partitions=n_partitions)
-    return src.mapInArrow(_summaries_fn(method, d),
-                          "grp string, block int, first_key long, n long, m array<double>")
+    ts = F.col("ts") if order_ts else F.lit(0).cast("long").alias("ts")
+    src = ordered(examples.select("grp", "block", ts, "key", "features", "label", "eta", "gamma"),
+                  cols=("grp", "block", "ts", "key"), n_partitions=n_partitions)
+    ship_package(examples.sparkSession)
+    return src.mapInArrow(_summaries_fn(method),
+                          "grp string, block int, first_key long, first_ts long, n long, m array<double>")
 
 
 def replay_affine(pdf: pd.DataFrame, method: str, d: int, p: Params) -> list[tuple]:
     grp = pdf["grp"].iloc[0]
-    S = state_dim(method, d)
-    D = S + 1
-    pdf = pdf.sort_values(["block", "first_key"])
+    D = int(round(len(pdf["m"].iloc[0]) ** 0.5))
+    d = D - 1 if method == "sgd" else (D - 1) // 2
+    S = D - 1
+    pdf = pdf.sort_values(["block", "first_ts", "first_key"])
     block_maps, block_n = {}, {}
     for blk, g in pdf.groupby("block", sort=True):
         ms = np.stack([np.asarray(m, dtype=np.float64).reshape(D, D) for m in g["m"]])
@@ -159,7 +172,14 @@ def replay_affine(pdf: pd.DataFrame, method: str, d: int, p: Params) -> list[tup
     if method == "momentum" and p.init_state is not None:
         s[d:2 * d] = p.init_state
     rows, step = [], p.step0
+    average = bool(p.extra.get("average"))
     for e in range(p.start_epoch, p.epochs + 1):
+        if average:
+            # Every block starts from the epoch's state; the epoch's result is the row-weighted mean.
+            s = sum(block_n[b] * (block_maps[b] @ s) for b in block_maps) / total
+            step += total
+            rows.append((grp, "trace", e, None, step, s[:d].tolist(), None, None, None))
+            continue
         for blk in sorted(block_maps):
             if e == p.start_epoch and p.after_block is not None and blk <= p.after_block:
                 continue
@@ -184,16 +204,23 @@ def train_affine(summaries: DataFrame, method: str, d: int, params) -> DataFrame
             return pd.DataFrame(columns=RESULT_SCHEMA.fieldNames())
         return pd.DataFrame(replay_affine(pdf, method, d, p), columns=RESULT_SCHEMA.fieldNames())
 
+    ship_package(summaries.sparkSession)
     return summaries.groupBy("grp").applyInPandas(fn, RESULT_SCHEMA)
 
 
 def fit_affine(examples: DataFrame, method: str, d: int, params, eta=None, gamma=None) -> DataFrame:
     """SGD / momentum end to end.  ``eta``/``gamma`` default to the (single) Params' values."""
-    p0 = params if isinstance(params, Params) else None
     ex = examples
+    if isinstance(params, Params):
+        lr_of = F.lit(float(eta if eta is not None else params.lr))
+        gamma_of = F.lit(float(gamma if gamma is not None else params.gamma))
+    else:
+        # Per-group settings as literal maps (one entry per group's Params).
+        lr_of = F.create_map(*[x for g, p in params.items() for x in (F.lit(g), F.lit(float(p.lr)))])[F.col("grp")]
+        gamma_of = F.create_map(*[x for g, p in params.items() for x in (F.lit(g), F.lit(float(p.gamma)))])[
+            F.col("grp")]
     if "eta" not in ex.columns:
-        ex = ex.withColumn("eta", F.lit(float(eta if eta is not None else p0.lr)))
+        ex = ex.withColumn("eta", lr_of)
     if "gamma" not in ex.columns:
-        g = gamma if gamma is not None else (p0.gamma if p0 else 0.0)
-        ex = ex.withColumn("gamma", F.lit(float(g if method == "momentum" else 0.0)))
+        ex = ex.withColumn("gamma", gamma_of if method == "momentum" else F.lit(0.0))
     return train_affine(affine_summaries(ex, method, d), method, d, params)

@@ -18,15 +18,19 @@ Execution:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stepfit.session import ship_package
+
 EPS = 1e-8
 
 MOMENT_METHODS = ("batch", "minibatch", "minibatch_resampled", "adagrad")
@@ -60,61 +64,68 @@ class Params:
     extra: dict = field(default_factory=dict)
 
 
-def _partial_moments_fn(d: int):
+def _accumulate_moments(acc, grp, epoch, block, wgt, y, x):
+    n, d = x.shape
     width = d * d + d + 2
-
+    keys = pd.DataFrame({"g": grp, "e": epoch, "b": block})
+    gb = keys.groupby(["g", "e", "b"], sort=False)
+    codes = gb.ngroup().to_numpy()
+    firsts = gb.head(1)
+    order = np.argsort(codes, kind="stable")
+    cs = codes[order]
+    starts = np.flatnonzero(np.r_[True, cs[1:] != cs[:-1]])
+    xs, ys, ws = x[order], y[order], wgt[order]
+    step = max(1, (1 << 21) // max(1, d * d))
+    sums = np.zeros((len(starts), width))
+    seg_of_row = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, n]))
+    # Sub-chunks bound the memory of the per-row outer products.
+    for lo in range(0, n, step):
+        hi = min(n, lo + step)
+        xw = xs[lo:hi] * ws[lo:hi, None]
+        vals = np.empty((hi - lo, width))
+        vals[:, : d * d] = (xw[:, :, None] * xs[lo:hi, None, :]).reshape(hi - lo, d * d)
+        vals[:, d * d: d * d + d] = xw * ys[lo:hi, None]
+        vals[:, d * d + d] = ws[lo:hi]
+        vals[:, d * d + d + 1] = ws[lo:hi] * ys[lo:hi] * ys[lo:hi]
+        segs = seg_of_row[lo:hi]
+        ss = np.flatnonzero(np.r_[True, segs[1:] != segs[:-1]])
+        np.add.at(sums, segs[ss], np.add.reduceat(vals, ss, axis=0))
+    # Segment i of the sorted codes is group number i, whose first row is firsts row i.
+    for i, (g, e, b) in enumerate(zip(firsts["g"], firsts["e"], firsts["b"])):
+        k = (g, int(e), int(b))
+        acc[k] = acc[k] + sums[i] if k in acc else sums[i].copy()
+
+
+def _partial_moments_fn():
     def fn(batches):
         acc: dict = {}
         for rb in batches:
-            n = rb.num_rows
-            if n == 0:
+            if rb.num_rows == 0:
                 continue
-            grp = rb.column("grp").to_pylist()
-            epoch = rb.column("epoch").to_numpy(zero_copy_only=False)
-            block = rb.column("block").to_numpy(zero_copy_only=False)
-            wgt = rb.column("wgt").to_numpy(zero_copy_only=False).astype(np.float64)
-            y = rb.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-            x = rb.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, d)
-            keys = pd.DataFrame({"g": grp, "e": epoch, "b": block})
-            codes = keys.groupby(["g", "e", "b"], sort=False).ngroup().to_numpy()
-            firsts = keys.groupby(["g", "e", "b"], sort=False).head(1)
-            order = np.argsort(codes, kind="stable")
-            cs = codes[order]
-            starts = np.flatnonzero(np.r_[True, cs[1:] != cs[:-1]])
-            xs, ys, ws = x[order], y[order], wgt[order]
-            step = max(1, (1 << 21) // max(1, d * d))
-            sums = np.zeros((len(starts), width))
-            # Sub-chunks bound the memory of the per-row outer products.
-            seg_of_row = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, n]))
-            for lo in range(0, n, step):
-                hi = min(n, lo + step)
-                xw = xs[lo:hi] * ws[lo:hi, None]
-                block_vals = np.empty((hi - lo, width))
-                block_vals[:, : d * d] = (xw[:, :, None] * xs[lo:hi, None, :]).reshape(hi - lo, d * d)
-                block_vals[:, d * d: d * d + d] = xw * ys[lo:hi, None]
-                block_vals[:, d * d + d] = ws[lo:hi]
-                block_vals[:, d * d + d + 1] = ws[lo:hi] * ys[lo:hi] * ys[lo:hi]
-                segs = seg_of_row[lo:hi]
-                ss = np.flatnonzero(np.r_[True, segs[1:] != segs[:-1]])
-                np.add.at(sums, segs[ss], np.add.reduceat(block_vals, ss, axis=0))
-            # Segment i of the sorted codes is group number i, whose first row is firsts row i.
-            for i, (g, e, b) in enumerate(zip(firsts["g"], firsts["e"], firsts["b"])):
-                k = (g, int(e), int(b))
-                acc[k] = acc[k] + sums[i] if k in acc else sums[i].copy()
+            lens = pc.list_value_length(rb.column("features")).to_numpy(zero_copy_only=False)
+            for d in np.unique(lens):
+                idx = np.flatnonzero(lens == d)
+                sub = rb.take(pa.array(idx))
+                n = sub.num_rows
+                x = sub.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, int(d))
+                _accumulate_moments(
+                    acc, sub.column("grp").to_pylist(), sub.column("epoch").to_numpy(zero_copy_only=False),
+                    sub.column("block").to_numpy(zero_copy_only=False),
+                    sub.column("wgt").to_numpy(zero_copy_only=False).astype(np.float64),
+                    sub.column("label").to_numpy(zero_copy_only=False).astype(np.float64), x)
         if acc:
             ks = list(acc.keys())
-            vals = np.stack([acc[k] for k in ks])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in ks], pa.string()),
                  pa.array([k[1] for k in ks], pa.int32()),
                  pa.array([k[2] for k in ks], pa.int32()),
-                 pa.array(list(vals), pa.list_(pa.float64()))],
+                 pa.array([acc[k].tolist() for k in ks], pa.list_(pa.float64()))],
                 names=["grp", "epoch", "block", "m"])
 
     return fn
 
 
-def block_moments(examples: DataFrame, d: int, weight_col: str | None = None, epoch_col: str | None = None) -> DataFrame:
+def block_moments(examples: DataFrame, d: int | None = None, weight_col: str | None = None, epoch_col: str | None = None) -> DataFrame:
     """Merged moments, long form: ``grp, epoch, block, idx, value``.
 
     ``idx`` < d² indexes C (row-major), then d entries of b, then Σweight and Σweight·y².
@@ -123,7 +134,8 @@ def block_moments(examples: DataFrame, d: int, weight_col: str | None = None, ep
         "grp", (F.col(epoch_col) if epoch_col else F.lit(0)).cast("int").alias("epoch"), "block",
         (F.col(weight_col) if weight_col else F.lit(1.0)).cast("double").alias("wgt"), "features", "label")
     schema = "grp string, epoch int, block int, m array<double>"
-    partial = src.mapInArrow(_partial_moments_fn(d), schema)
+    ship_package(examples.sparkSession)
+    partial = src.mapInArrow(_partial_moments_fn(), schema)
     long = partial.select("grp", "epoch", "block", F.posexplode("m").alias("idx", "value"))
     return long.groupBy("grp", "epoch", "block", "idx").agg(F.sum("value").alias("value"))
 
@@ -132,9 +144,15 @@ def _finite(w) -> bool:
     return bool(np.all(np.isfinite(w)))
 
 
-def replay(pdf: pd.DataFrame, d: int, p: Params) -> list[tuple]:
+def dim_from_width(width: int) -> int:
+    """d such that d² + d + 2 = width."""
+    return int(round((-1 + math.sqrt(1 + 4 * (width - 2))) / 2))
+
+
+def replay(pdf: pd.DataFrame, d: int | None, p: Params) -> list[tuple]:
     """Replays a moment-based method on one group's merged moments; returns result rows."""
     grp = pdf["grp"].iloc[0]
+    d = dim_from_width(int(pdf["idx"].max()) + 1)
     width = d * d + d + 2
     mom: dict = {}
     for (e, b), g in pdf.groupby(["epoch", "block"]):
@@ -218,4 +236,5 @@ def train_moments(moments: DataFrame, d: int, params, n_rows: DataFrame | None =
         rows = replay(pdf, d, p)
         return pd.DataFrame(rows, columns=RESULT_SCHEMA.fieldNames())
 
+    ship_package(moments.sparkSession)
     return src.groupBy("grp").applyInPandas(fn, RESULT_SCHEMA)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from stepfit.plans.affine import ordered
 from stepfit.plans.moments_plan import RESULT_SCHEMA, Params
-from stepfit.session import ensure_rdd_checkpoint_dir
+from stepfit.session import ensure_rdd_checkpoint_dir, ship_package
 
 EPS = 1e-8
 
@@ -37,8 +37,8 @@ def _to_chunk(rows):
         x.append(r["features"]); y.append(r["label"])
     if not grp:
         return []
-    return [{"grp": grp, "block": block, "key": key,
-             "x": np.asarray(x, dtype=np.float64), "y": np.asarray(y, dtype=np.float64)}]
+    # Rows of different groups may have different lengths, so features stay per-row lists.
+    return [{"grp": grp, "block": block, "key": key, "x": [list(v) for v in x], "y": [float(v) for v in y]}]
 
 
 def _fold_chunk(chunk, ctx):
@@ -47,7 +47,6 @@ def _fold_chunk(chunk, ctx):
     params, start = ctx["params"], ctx["start_theta"]
     theta, step, cur, trace, sums = ctx["theta"], ctx["step"], ctx["cur"], ctx["trace"], ctx["sums"]
     grp_l, blk_l, x_all, y_all = chunk["grp"], chunk["block"], chunk["x"], chunk["y"]
-    use_py = d <= 4
     for i in range(len(grp_l)):
         g, b = grp_l[i], blk_l[i]
         p = params.get(g)
@@ -56,22 +55,22 @@ def _fold_chunk(chunk, ctx):
         if epoch == p["start_epoch"] and p["after_block"] is not None and b <= p["after_block"]:
             continue
         if cur.get(g) != b:
-            if g in cur:
+            if g in cur and (theta.get((g, cur[g])) if mode == "average" else theta.get(g)) is not None:
                 trace.append((g, epoch, cur[g], step[g], list(theta[(g, cur[g])] if mode == "average" else theta[g])))
             cur[g] = b
         sk = (g, b) if mode == "average" else g
-        if sk not in theta:
-            theta[sk] = list(start[g])
+        if theta.get(sk) is None:
+            theta[sk] = list(start[g]) if start[g] is not None else [0.0] * len(x_all[i])
         th = theta[sk]
         eta = p["lr"]
-        if use_py:
-            xi = x_all[i].tolist()
+        if len(th) <= 4:
+            xi = x_all[i]
             r = sum(a * t for a, t in zip(xi, th)) - float(y_all[i])
             gr = [2.0 * r * a for a in xi]
             scale = eta / math.sqrt(sum(q * q for q in gr) + EPS)
             theta[sk] = [t - scale * q for t, q in zip(th, gr)]
         else:
-            xi = x_all[i]
+            xi = np.asarray(x_all[i], dtype=np.float64)
             gr = 2.0 * (float(xi @ np.asarray(th)) - float(y_all[i])) * xi
             theta[sk] = (np.asarray(th) - eta * gr / math.sqrt(float(gr @ gr) + EPS)).tolist()
         step[g] = step.get(g, 0) + 1
@@ -92,6 +91,7 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
     spark = examples.sparkSession
     sc = spark.sparkContext
     ensure_rdd_checkpoint_dir(spark)
+    ship_package(spark)
     src = ordered(examples.select("grp", "block", "key", "features", "label"), n_partitions=n_partitions)
     chunks = src.rdd.mapPartitions(_to_chunk)
     chunks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -110,7 +110,8 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
     present = sorted(rows_per_grp)
     pp = {g: {"lr": float(params[g].lr), "epochs": int(params[g].epochs), "start_epoch": params[g].start_epoch,
               "after_block": params[g].after_block} for g in present if g in params}
-    theta0 = {g: (list(params[g].init) if params[g].init is not None else [0.0] * d) for g in pp}
+    # None: zeros of the group's own dimension, filled in at its first row.
+    theta0 = {g: (list(params[g].init) if params[g].init is not None else None) for g in pp}
     step = {g: int(params[g].step0) for g in pp}
     rows_out: list[tuple] = []
     max_epochs = max([p["epochs"] for p in pp.values()], default=0)
@@ -141,6 +142,8 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
         for g, e, b, s, th in trace:
             rows_out.append((g, "trace", e, b, s, [float(v) for v in th], None, None, None))
     for g in pp:
+        if current[g] is None:
+            continue
         th = np.asarray(current[g], dtype=np.float64)
         rows_out.append((g, "final", None, None, step.get(g, 0), th.tolist(), None, int(rows_per_grp[g]),
                          "ok" if np.all(np.isfinite(th)) else "diverged"))

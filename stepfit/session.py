@@ -2,12 +2,13 @@
 
 Intermediate tables (checkpoints, ordered chunks, streaming state) must live on
 storage every executor can reach.  The cluster names that place in
-``spark.checkpoint.dir``; this module only reads it and never invents a
-machine-local fallback.
+``spark.checkpoint.dir``; this module reads it, and only on a local master
+(where every task runs on this machine) falls back to a fresh local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -19,6 +20,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local master runs every task on this machine, so a local folder is the shared one.
+        root = tempfile.mkdtemp(prefix="stepfit-run-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: stepfit needs a shared folder for "
@@ -47,3 +53,33 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def table_root(spark: SparkSession) -> str:
     """Default root of the tables the jobs write (models, traces, registries)."""
     return f"{checkpoint_root(spark)}/stepfit/tables"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``stepfit`` importable in executor Python workers (once per application).
+
+    Arrow/pandas stages pickle functions that refer to this package; the
+    package is zipped on the driver and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import stepfit
+
+    pkg = os.path.dirname(os.path.abspath(stepfit.__file__))
+    base = os.path.dirname(pkg)
+    path = os.path.join(tempfile.mkdtemp(prefix="stepfit-pyfiles-"), "stepfit.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
