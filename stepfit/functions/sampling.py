@@ -54,10 +54,34 @@ def poisson_cdf_table(lam: float) -> list[float]:
     return out
 
 
+def _search(u: Column, cdf: list[float], lo: int, hi: int) -> Column:
+    """Least k in [lo, hi] with cdf[k] >= u (hi when none is), as a balanced CASE tree."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(u <= F.lit(float(cdf[mid])), _search(u, cdf, lo, mid)).otherwise(_search(u, cdf, mid + 1, hi))
+
+
 def poisson_inverse(u: Column, cdf_values) -> Column:
-    """Least k >= 0 with CDF(k) >= u, for a CDF given as a literal list or an array column."""
-    cdf = cdf_values if isinstance(cdf_values, Column) else F.array(*[F.lit(float(c)) for c in cdf_values])
-    return F.size(F.filter(cdf, lambda c: c < u)).cast("int")
+    """Least k >= 0 with CDF(k) >= u.
+
+    For a literal CDF the search is a balanced CASE tree (log2(K) comparisons a
+    row, compiled by whole-stage codegen); an array column falls back to counting
+    the CDF values below u.
+    """
+    if isinstance(cdf_values, Column):
+        return F.size(F.filter(cdf_values, lambda c: c < u)).cast("int")
+    cdf = [float(c) for c in cdf_values]
+    return _search(u, cdf, 0, len(cdf) - 1).cast("int")
+
+
+def poisson_inverse_by_mean(u: Column, mean: Column, means: list[float]) -> Column:
+    """Poisson inverse where each row names its mean (one of a known, small set of values)."""
+    expr = None
+    for m in sorted(set(float(x) for x in means)):
+        branch = poisson_inverse(u, poisson_cdf_table(m))
+        expr = F.when(mean == F.lit(m), branch) if expr is None else expr.when(mean == F.lit(m), branch)
+    return expr
 
 
 def poisson_draws(seed, epoch, row_id, lam: float) -> Column:

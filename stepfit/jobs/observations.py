@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfit.functions.sampling import poisson_draws
+from stepfit.functions.sampling import poisson_cdf_table, poisson_inverse, seeded_uniform
 from stepfit.jobs.common import clean_obs, publish
 from stepfit.operators import approx, blocks, gradients, moments
 from stepfit.operators.cleaning import rejected_observations, validation_summary as _validation_summary
@@ -67,8 +67,9 @@ def pack_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_block(spark: SparkSession, data_dir: str, fraction: float = 30.0, seed: int = 7,
                    epoch: int = 1) -> DataFrame:
     clean = clean_obs(spark, data_dir, extra=())
-    draws = poisson_draws(seed, epoch, F.col("obs_id"), fraction)
-    return (clean.select("obs_id", blocks.block_of("obs_id").alias("block"), draws.alias("draws"))
+    u = seeded_uniform(seed, epoch, F.col("obs_id"))
+    return (clean.select("obs_id", blocks.block_of("obs_id").alias("block"), u.alias("u"))
+            .select("obs_id", "block", poisson_inverse(F.col("u"), poisson_cdf_table(fraction)).alias("draws"))
             .where(F.col("draws") > 0))
 
 

@@ -8,10 +8,11 @@ group key, so e.g. every SGD run shares one ordered pass.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfit.functions.sampling import poisson_cdf_table, poisson_inverse, seeded_uniform
+from stepfit.functions.sampling import poisson_inverse_by_mean, seeded_uniform
 from stepfit.jobs.common import clean_obs, publish
 from stepfit.operators.blocks import block_of
 from stepfit.operators.cleaning import task_dimensions, valid_examples
@@ -90,6 +91,8 @@ def _train_runs(spark, data_dir, runs: list[dict], checkpoints: dict) -> DataFra
     ex = _run_examples(spark, data_dir, runs)
     if ex is None:
         return None
+    # Every method family reads the same run-keyed rows; de-duplicate and join them once.
+    ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
     by_method: dict = {}
     for r in runs:
         by_method.setdefault(r["method_norm"], []).append(r)
@@ -102,11 +105,12 @@ def _train_runs(spark, data_dir, runs: list[dict], checkpoints: dict) -> DataFra
         elif method == "minibatch_resampled":
             cfg = spark.createDataFrame(
                 [(str(r["run_id"]), int(r["epochs"]), int(r["seed"] if r["seed"] is not None else 0),
-                  poisson_cdf_table(float(r["fraction"]))) for r in rs],
-                "grp string, epochs int, seed long, cdf array<double>")
+                  float(r["fraction"])) for r in rs],
+                "grp string, epochs int, seed long, fraction double")
             x = sub.join(cfg, "grp").select("*", F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
-            x = x.withColumn("draws", poisson_inverse(seeded_uniform(F.col("seed"), F.col("epoch"), F.col("key")),
-                                                      F.col("cdf"))).where(F.col("draws") > 0)
+            x = x.withColumn("_u", seeded_uniform(F.col("seed"), F.col("epoch"), F.col("key")))
+            draws = poisson_inverse_by_mean(F.col("_u"), F.col("fraction"), [float(r["fraction"]) for r in rs])
+            x = x.withColumn("draws", draws).where(F.col("draws") > 0).drop("_u")
             n_rows = sub.groupBy("grp").agg(F.count(F.lit(1)).alias("n_rows"))
             results.append(train_moments(block_moments(x, weight_col="draws", epoch_col="epoch"), None, params,
                                          n_rows=n_rows))
@@ -119,11 +123,12 @@ def _train_runs(spark, data_dir, runs: list[dict], checkpoints: dict) -> DataFra
             results.append(fit_serial(sub, None, params))
     results = [r for r in results if r is not None]
     if not results:
+        ex.unpersist()
         return spark.createDataFrame([], RESULT_SCHEMA)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out
+    return out, ex
 
 
 def _valid_runs(spark, data_dir) -> list[dict]:
@@ -139,9 +144,18 @@ def _valid_runs(spark, data_dir) -> list[dict]:
     return out
 
 
-def _finish(res: DataFrame, runs: list[dict], tag: str) -> DataFrame:
+def _finish(trained, runs: list[dict], tag: str) -> DataFrame:
+    if trained is None or not runs:
+        spark = SparkSession.getActiveSession()
+        return spark.createDataFrame([], "run_id long, feature_index int, weight double, status string")
+    if isinstance(trained, tuple):
+        res, cached = trained
+    else:
+        res, cached = trained, None
     method_of = F.create_map(*[x for r in runs for x in (F.lit(str(r["run_id"])), F.lit(r["method_norm"]))])
     res = publish(res, f"run_results_{tag}")
+    if cached is not None:
+        cached.unpersist()
     publish(res.where(F.col("kind") == "final").select(
         F.col("grp").cast("long").alias("run_id"), method_of[F.col("grp")].alias("method"), "weights", "n_rows",
         "status"), f"run_models_{tag}")
@@ -157,8 +171,7 @@ def run_configured_trainings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains every valid requested run from zero; publishes models, traces and rejected runs."""
     publish(validate(read_table(spark, data_dir, "training_runs")).where(~F.col("valid")), "rejected_runs")
     runs = _valid_runs(spark, data_dir)
-    res = _train_runs(spark, data_dir, runs, {})
-    return _finish(res, runs, "configured")
+    return _finish(_train_runs(spark, data_dir, runs, {}), runs, "configured")
 
 
 def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +183,4 @@ def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     valid_ids = [r["run_id"] for r in runs]
     cks = {r["run_id"]: r.asDict() for r in ck.where(F.col("run_id").isin(valid_ids)).collect()} if valid_ids else {}
     runs = [r for r in runs if r["run_id"] in cks]
-    res = _train_runs(spark, data_dir, runs, cks)
-    # A resumed run whose data is empty keeps its checkpoint's weights.
-    return _finish(res, runs, "resumed")
+    return _finish(_train_runs(spark, data_dir, runs, cks), runs, "resumed")

@@ -7,6 +7,7 @@ order with rows by ascending obs_id.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +125,8 @@ COMPARE_EPOCHS = 3
 def compare_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE after each epoch for six methods; the traces come from one training run each and
     all 18 losses are scored in a single scan over the rows."""
-    clean = clean_obs(spark, data_dir, extra=())
+    # Six trainings and the scoring scan reuse the de-duplicated rows; keep them once.
+    clean = clean_obs(spark, data_dir, extra=()).persist(StorageLevel.MEMORY_AND_DISK)
     ex = from_observations(clean)
     thetas, keys = {}, []
     for method, lr in COMPARED:
@@ -138,6 +140,7 @@ def compare_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
             thetas[f"{method}_{e}"] = w
             keys.append((method, int(e)))
     losses = _loss_after(clean, thetas)
+    clean.unpersist()
     out = spark.createDataFrame([(m, e, losses[f"{m}_{e}"]) for m, e in keys], "method string, epoch int, mse double")
     return publish(out, "optimizer_comparison")
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepfit.plans.moments_plan import RESULT_SCHEMA, Params
+from stepfit.plans.moments_plan import RESULT_SCHEMA, Params, grouped_map
 from stepfit.session import ship_package
 
 
@@ -197,15 +197,12 @@ def replay_affine(pdf: pd.DataFrame, method: str, d: int, p: Params) -> list[tup
 def train_affine(summaries: DataFrame, method: str, d: int, params) -> DataFrame:
     """Replays SGD or momentum per group from its summaries.  ``params``: Params or dict grp -> Params."""
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fn(pdf: pd.DataFrame) -> list:
         grp = pdf["grp"].iloc[0]
         p = params.get(grp) if isinstance(params, dict) else params
-        if p is None:
-            return pd.DataFrame(columns=RESULT_SCHEMA.fieldNames())
-        return pd.DataFrame(replay_affine(pdf, method, d, p), columns=RESULT_SCHEMA.fieldNames())
+        return [] if p is None else replay_affine(pdf, method, d, p)
 
-    ship_package(summaries.sparkSession)
-    return summaries.groupBy("grp").applyInPandas(fn, RESULT_SCHEMA)
+    return grouped_map(summaries, fn, RESULT_SCHEMA)
 
 
 def fit_affine(examples: DataFrame, method: str, d: int, params, eta=None, gamma=None) -> DataFrame:

@@ -34,9 +34,9 @@ def resampled_examples(examples: DataFrame, epochs: int, seed, fraction: float)
     ep = F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))).alias("epoch")
     cdf = poisson_cdf_table(fraction)
     s = seed if hasattr(seed, "alias") else F.lit(int(seed))
-    x = examples.select("*", ep)
-    draws = poisson_inverse(seeded_uniform(s, F.col("epoch"), F.col("key")), cdf)
-    return x.withColumn("draws", draws).where(F.col("draws") > 0)
+    # The uniform is its own column so the search tree compares it without recomputing the hash.
+    x = examples.select("*", ep).withColumn("_u", seeded_uniform(s, F.col("epoch"), F.col("key")))
+    return x.withColumn("draws", poisson_inverse(F.col("_u"), cdf)).where(F.col("draws") > 0).drop("_u")
 
 
 def fit(examples: DataFrame, method: str, d: int, params, fraction: float | None = None,

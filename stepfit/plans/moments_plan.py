@@ -125,6 +125,32 @@ def _partial_moments_fn():
     return fn
 
 
+def grouped_map(df: DataFrame, fn, schema: T.StructType) -> DataFrame:
+    """Applies ``fn(pdf) -> list of rows`` to every ``grp`` of a small summary table.
+
+    Summaries are hash-partitioned by ``grp`` and each task replays all of its
+    groups in one Python call, so the per-group cost is a pandas group-by step
+    rather than an Arrow round trip.  A task holds only summary rows (bounded by
+    blocks × stretches per group), never training rows.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = schema.fieldNames()
+
+    def run(frames):
+        frames = [f for f in frames if len(f)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        rows = []
+        for _, g in pdf.groupby("grp", sort=False):
+            rows.extend(fn(g.reset_index(drop=True)))
+        if rows:
+            yield pd.DataFrame(rows, columns=cols)
+
+    ship_package(df.sparkSession)
+    return df.repartition(n, "grp").mapInPandas(run, schema)
+
+
 def block_moments(examples: DataFrame, d: int | None = None, weight_col: str | None = None, epoch_col: str | None = None) -> DataFrame:
     """Merged moments, long form: ``grp, epoch, block, idx, value``.
 
@@ -226,15 +252,13 @@ def train_moments(moments: DataFrame, d: int, params, n_rows: DataFrame | None =
     else:
         src = moments.withColumn("_n", F.lit(None).cast("long"))
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fn(pdf: pd.DataFrame) -> list:
         grp = pdf["grp"].iloc[0]
         p = params.get(grp) if isinstance(params, dict) else params
         if p is None:
-            return pd.DataFrame(columns=RESULT_SCHEMA.fieldNames())
+            return []
         if pdf["_n"].notna().any():
             p = Params(**{**p.__dict__, "extra": {**p.extra, "n_rows": int(pdf["_n"].dropna().iloc[0])}})
-        rows = replay(pdf, d, p)
-        return pd.DataFrame(rows, columns=RESULT_SCHEMA.fieldNames())
+        return replay(pdf, d, p)
 
-    ship_package(moments.sparkSession)
-    return src.groupBy("grp").applyInPandas(fn, RESULT_SCHEMA)
+    return grouped_map(src, fn, RESULT_SCHEMA)

@@ -28,6 +28,8 @@ from stepfit.plans.moments_plan import RESULT_SCHEMA, Params
 from stepfit.session import ensure_rdd_checkpoint_dir, ship_package
 
 EPS = 1e-8
+# Rows per sequentially folded chunk.
+CHUNK_ROWS = 2_000_000
 
 
 def _to_chunk(rows):
@@ -92,6 +94,10 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
     sc = spark.sparkContext
     ensure_rdd_checkpoint_dir(spark)
     ship_package(spark)
+    if n_partitions is None:
+        # Each chunk is folded by one task, one chunk after another: size chunks so a task's
+        # share stays bounded while the number of sequential jobs stays small.
+        n_partitions = max(1, math.ceil(examples.count() / CHUNK_ROWS))
     src = ordered(examples.select("grp", "block", "key", "features", "label"), n_partitions=n_partitions)
     chunks = src.rdd.mapPartitions(_to_chunk)
     chunks.persist(StorageLevel.MEMORY_AND_DISK)
