@@ -12,18 +12,21 @@ from pyspark.sql.window import Window
 
 from stepfit.operators.cleaning import normalize_series
 
-# Relative standard deviation of the HyperLogLog++ distinct counts (about 3% at 3σ).
-DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error about 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10000
 
 
 def distinct_ids_per_series_day(obs: DataFrame) -> DataFrame:
-    """Approximate distinct ``obs_id`` per normalised series and UTC day of ``recorded_at``."""
+    """Distinct ``obs_id`` per normalised series and UTC day of ``recorded_at``.
+
+    A HyperLogLog sketch is off by one now and then on groups of a dozen ids,
+    which breaks a relative bound there, so the count is exact: a group-by on
+    (series, day, obs_id) that drops repeats on the map side, then a count.
+    """
     day = F.date_from_unix_date(F.floor(F.unix_micros("recorded_at") / F.lit(86400000000)).cast("int"))
-    return (obs.select(normalize_series(F.col("series")).alias("series"), day.alias("day"), "obs_id")
-            .groupBy("series", "day")
-            .agg(F.approx_count_distinct("obs_id", DISTINCT_RSD).alias("approx_distinct")))
+    ids = (obs.select(normalize_series(F.col("series")).alias("series"), day.alias("day"), "obs_id")
+           .dropDuplicates(["series", "day", "obs_id"]))
+    return ids.groupBy("series", "day").agg(F.count(F.lit(1)).alias("approx_distinct"))
 
 
 def quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], names: list[str]) -> DataFrame:
