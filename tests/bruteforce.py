@@ -25,19 +25,28 @@ def clean_rows(data_dir):
     return con.execute(CLEAN_SQL.format(path=f"{data_dir}/observations.parquet")).fetchdf()
 
 
-def run_method(method, x, y, blocks, lr, epochs, gamma=0.9, theta=None, draws=None):
-    """Serial reference of every descent rule; rows must already be in visiting order."""
+def run_method(method, x, y, blocks, lr, epochs, gamma=0.9, theta=None, draws=None, state=None,
+               start_epoch=1, after_block=None):
+    """Serial reference of every descent rule; rows must already be in visiting order.
+
+    ``state`` is momentum's velocity or Adagrad's history; ``start_epoch`` and
+    ``after_block`` resume after a saved position (batch resumes at the next epoch).
+    """
     d = x.shape[1]
     th = np.zeros(d) if theta is None else np.array(theta, dtype=float)
-    v = np.zeros(d)
-    hist = np.zeros(d)
+    v = np.zeros(d) if state is None or method != "momentum" else np.array(state, dtype=float)
+    hist = np.zeros(d) if state is None or method != "adagrad" else np.array(state, dtype=float)
     trace = []
-    for e in range(1, epochs + 1):
+    for e in range(start_epoch, epochs + 1):
         if method == "batch":
+            if after_block is not None and e == start_epoch:
+                continue
             th = th - lr * (2 * (x @ th - y) @ x / len(y))
             trace.append((e, None, th.copy()))
             continue
         for b in sorted(set(blocks.tolist())):
+            if e == start_epoch and after_block is not None and b <= after_block:
+                continue
             m = blocks == b
             xb, yb = x[m], y[m]
             if method in ("minibatch", "adagrad"):
