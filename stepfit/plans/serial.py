@@ -17,9 +17,12 @@ block results.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -32,58 +35,88 @@ EPS = 1e-8
 CHUNK_ROWS = 2_000_000
 
 
-def _to_chunk(rows):
-    grp, block, key, x, y = [], [], [], [], []
-    for r in rows:
-        grp.append(r["grp"]); block.append(r["block"]); key.append(r["key"])
-        x.append(r["features"]); y.append(r["label"])
-    if not grp:
-        return []
-    # Rows of different groups may have different lengths, so features stay per-row lists.
-    return [{"grp": grp, "block": block, "key": key, "x": [list(v) for v in x], "y": [float(v) for v in y]}]
+def _chunk_fn(batches):
+    """One compact chunk per task: its ordered rows, serialised as one binary value."""
+    grp, block, flat, lens, y = [], [], [], [], []
+    for rb in batches:
+        if rb.num_rows == 0:
+            continue
+        grp.extend(rb.column("grp").to_pylist())
+        block.append(rb.column("block").to_numpy(zero_copy_only=False))
+        f = rb.column("features")
+        lens.append(pa.compute.list_value_length(f).to_numpy(zero_copy_only=False))
+        flat.append(f.flatten().to_numpy(zero_copy_only=False))
+        y.append(rb.column("label").to_numpy(zero_copy_only=False))
+    if grp:
+        offs = np.concatenate([[0], np.cumsum(np.concatenate(lens))]).astype(np.int64)
+        chunk = {"grp": grp, "block": np.concatenate(block).tolist(), "flat": np.concatenate(flat).tolist(),
+                 "offs": offs.tolist(), "y": np.concatenate(y).astype(np.float64).tolist()}
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(chunk, protocol=5)], pa.binary())], names=["blob"])
+
+
+def _chunk_counts(chunk):
+    return len(chunk["grp"]), dict(Counter(chunk["grp"]))
+
+
+def _segments(grp, block):
+    """Start/end of each run of rows sharing (grp, block)."""
+    n = len(grp)
+    starts = [0] + [i for i in range(1, n) if grp[i] != grp[i - 1] or block[i] != block[i - 1]]
+    return list(zip(starts, starts[1:] + [n]))
+
+
+def _fold_segment(th, flat, offs, y, s, e, eta):
+    """Normalised-gradient steps over rows s..e-1 starting from weights ``th``."""
+    d = len(th)
+    if d == 2:
+        t0, t1 = th
+        for k in range(s, e):
+            o = offs[k]
+            a, b = flat[o], flat[o + 1]
+            r = a * t0 + b * t1 - y[k]
+            g0, g1 = 2.0 * r * a, 2.0 * r * b
+            sc = eta / math.sqrt(g0 * g0 + g1 * g1 + EPS)
+            t0, t1 = t0 - sc * g0, t1 - sc * g1
+        return [t0, t1]
+    t = np.asarray(th, dtype=np.float64)
+    for k in range(s, e):
+        xi = np.asarray(flat[offs[k]:offs[k + 1]], dtype=np.float64)
+        gr = 2.0 * (float(xi @ t) - y[k]) * xi
+        t = t - eta * gr / math.sqrt(float(gr @ gr) + EPS)
+    return t.tolist()
 
 
 def _fold_chunk(chunk, ctx):
     """Folds one chunk; ``ctx`` carries the per-group state between chunks."""
-    mode, epoch, d = ctx["mode"], ctx["epoch"], ctx["d"]
+    mode, epoch = ctx["mode"], ctx["epoch"]
     params, start = ctx["params"], ctx["start_theta"]
     theta, step, cur, trace, sums = ctx["theta"], ctx["step"], ctx["cur"], ctx["trace"], ctx["sums"]
-    grp_l, blk_l, x_all, y_all = chunk["grp"], chunk["block"], chunk["x"], chunk["y"]
-    for i in range(len(grp_l)):
-        g, b = grp_l[i], blk_l[i]
+    grp_l, blk_l, flat, offs, y = chunk["grp"], chunk["block"], chunk["flat"], chunk["offs"], chunk["y"]
+    for s, e in _segments(grp_l, blk_l):
+        g, b = grp_l[s], blk_l[s]
         p = params.get(g)
         if p is None or epoch < p["start_epoch"] or epoch > p["epochs"]:
             continue
         if epoch == p["start_epoch"] and p["after_block"] is not None and b <= p["after_block"]:
             continue
         if cur.get(g) != b:
-            if g in cur and (theta.get((g, cur[g])) if mode == "average" else theta.get(g)) is not None:
-                trace.append((g, epoch, cur[g], step[g], list(theta[(g, cur[g])] if mode == "average" else theta[g])))
+            prev = theta.get((g, cur[g])) if (mode == "average" and g in cur) else theta.get(g)
+            if g in cur and prev is not None:
+                trace.append((g, epoch, cur[g], step[g], list(prev)))
             cur[g] = b
         sk = (g, b) if mode == "average" else g
         if theta.get(sk) is None:
-            theta[sk] = list(start[g]) if start[g] is not None else [0.0] * len(x_all[i])
-        th = theta[sk]
-        eta = p["lr"]
-        if len(th) <= 4:
-            xi = x_all[i]
-            r = sum(a * t for a, t in zip(xi, th)) - float(y_all[i])
-            gr = [2.0 * r * a for a in xi]
-            scale = eta / math.sqrt(sum(q * q for q in gr) + EPS)
-            theta[sk] = [t - scale * q for t, q in zip(th, gr)]
-        else:
-            xi = np.asarray(x_all[i], dtype=np.float64)
-            gr = 2.0 * (float(xi @ np.asarray(th)) - float(y_all[i])) * xi
-            theta[sk] = (np.asarray(th) - eta * gr / math.sqrt(float(gr @ gr) + EPS)).tolist()
-        step[g] = step.get(g, 0) + 1
+            theta[sk] = list(start[g]) if start[g] is not None else [0.0] * (offs[s + 1] - offs[s])
+        theta[sk] = _fold_segment(theta[sk], flat, offs, y, s, e, p["lr"])
+        step[g] = step.get(g, 0) + (e - s)
         if mode == "average":
-            sums[(g, b)] = sums.get((g, b), 0) + 1
+            sums[(g, b)] = sums.get((g, b), 0) + (e - s)
     return ctx
 
 
 def _run_chunk(it, ctx):
-    for chunk in it:
-        ctx = _fold_chunk(chunk, ctx)
+    for row in it:
+        ctx = _fold_chunk(pickle.loads(row["blob"]), ctx)
     return [ctx]
 
 
@@ -94,18 +127,22 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
     sc = spark.sparkContext
     ensure_rdd_checkpoint_dir(spark)
     ship_package(spark)
+    # The count, the range-boundary sample and the chunk build all read the input: compute it once.
+    examples = examples.select("grp", "block", "key", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     if n_partitions is None:
         # Each chunk is folded by one task, one chunk after another: size chunks so a task's
         # share stays bounded while the number of sequential jobs stays small.
         n_partitions = max(1, math.ceil(examples.count() / CHUNK_ROWS))
-    src = ordered(examples.select("grp", "block", "key", "features", "label"), n_partitions=n_partitions)
-    chunks = src.rdd.mapPartitions(_to_chunk)
+    src = ordered(examples, n_partitions=n_partitions)
+    # One binary row per task holding its ordered rows, so rows are never converted one by one.
+    chunks = src.mapInArrow(_chunk_fn, "blob binary").rdd
     chunks.persist(StorageLevel.MEMORY_AND_DISK)
     chunks.checkpoint()
     n_chunks = chunks.getNumPartitions()
     # Per chunk: its row count per group (bounded by chunks x groups, never by rows).
     per_part = chunks.mapPartitionsWithIndex(
-        lambda i, it: [(i, [(len(c["grp"]), dict(Counter(c["grp"]))) for c in it])]).collect()
+        lambda i, it: [(i, [_chunk_counts(pickle.loads(c["blob"])) for c in it])]).collect()
+    examples.unpersist()
     counts = [(0, {})] * n_chunks
     for i, items in per_part:
         if items:
