@@ -16,6 +16,7 @@ block results.
 
 from __future__ import annotations
 
+import json
 import math
 import pickle
 from collections import Counter
@@ -23,7 +24,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 
 from stepfit.plans.affine import ordered
@@ -35,34 +36,44 @@ EPS = 1e-8
 CHUNK_ROWS = 2_000_000
 
 
-def _chunk_fn(batches):
-    """One compact chunk per task: its ordered rows, serialised as one binary value."""
-    grp, block, flat, lens, y = [], [], [], [], []
-    for rb in batches:
-        if rb.num_rows == 0:
-            continue
-        grp.extend(rb.column("grp").to_pylist())
-        block.append(rb.column("block").to_numpy(zero_copy_only=False))
-        f = rb.column("features")
-        lens.append(pa.compute.list_value_length(f).to_numpy(zero_copy_only=False))
-        flat.append(f.flatten().to_numpy(zero_copy_only=False))
-        y.append(rb.column("label").to_numpy(zero_copy_only=False))
-    if grp:
-        offs = np.concatenate([[0], np.cumsum(np.concatenate(lens))]).astype(np.int64)
-        chunk = {"grp": grp, "block": np.concatenate(block).tolist(), "flat": np.concatenate(flat).tolist(),
-                 "offs": offs.tolist(), "y": np.concatenate(y).astype(np.float64).tolist()}
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(chunk, protocol=5)], pa.binary())], names=["blob"])
-
-
-def _chunk_counts(chunk):
-    return len(chunk["grp"]), dict(Counter(chunk["grp"]))
-
-
-def _segments(grp, block):
-    """Start/end of each run of rows sharing (grp, block)."""
-    n = len(grp)
-    starts = [0] + [i for i in range(1, n) if grp[i] != grp[i - 1] or block[i] != block[i - 1]]
-    return list(zip(starts, starts[1:] + [n]))
+def _chunk_fn(chain_by_block: bool):
+    """Splits a task's ordered rows at chain boundaries; one binary row per stretch of a chain."""
+    def fn(batches):
+        grp, block, flat, lens, y, key = [], [], [], [], [], []
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            grp.extend(rb.column("grp").to_pylist())
+            block.append(rb.column("block").to_numpy(zero_copy_only=False))
+            key.append(rb.column("key").to_numpy(zero_copy_only=False))
+            f = rb.column("features")
+            lens.append(pa.compute.list_value_length(f).to_numpy(zero_copy_only=False))
+            flat.append(f.flatten().to_numpy(zero_copy_only=False))
+            y.append(rb.column("label").to_numpy(zero_copy_only=False))
+        if not grp:
+            return
+        block, key = np.concatenate(block), np.concatenate(key)
+        lens = np.concatenate(lens)
+        offs = np.concatenate([[0], np.cumsum(lens)]).astype(np.int64)
+        flat, y = np.concatenate(flat), np.concatenate(y).astype(np.float64)
+        g_arr = np.array(grp, dtype=object)
+        cut = g_arr[1:] != g_arr[:-1]
+        if chain_by_block:
+            cut = cut | (block[1:] != block[:-1])
+        starts = np.flatnonzero(np.r_[True, cut])
+        ends = np.r_[starts[1:], len(grp)]
+        out_chain, out_block, out_key, out_n, out_blob = [], [], [], [], []
+        for s, e in zip(starts, ends):
+            chunk = {"grp": grp[s], "block": block[s:e].tolist(), "flat": flat[offs[s]:offs[e]].tolist(),
+                     "offs": (offs[s:e + 1] - offs[s]).tolist(), "y": y[s:e].tolist()}
+            out_chain.append(json.dumps([grp[s], int(block[s])] if chain_by_block else [grp[s]]))
+            out_block.append(int(block[s])); out_key.append(int(key[s])); out_n.append(int(e - s))
+            out_blob.append(pickle.dumps(chunk, protocol=5))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(out_chain, pa.string()), pa.array(out_block, pa.int32()), pa.array(out_key, pa.int64()),
+             pa.array(out_n, pa.int64()), pa.array(out_blob, pa.binary())],
+            names=["chain", "first_block", "first_key", "n", "blob"])
+    return fn
 
 
 def _fold_segment(th, flat, offs, y, s, e, eta):
@@ -86,43 +97,56 @@ def _fold_segment(th, flat, offs, y, s, e, eta):
     return t.tolist()
 
 
-def _fold_chunk(chunk, ctx):
-    """Folds one chunk; ``ctx`` carries the per-group state between chunks."""
-    mode, epoch = ctx["mode"], ctx["epoch"]
-    params, start = ctx["params"], ctx["start_theta"]
-    theta, step, cur, trace, sums = ctx["theta"], ctx["step"], ctx["cur"], ctx["trace"], ctx["sums"]
-    grp_l, blk_l, flat, offs, y = chunk["grp"], chunk["block"], chunk["flat"], chunk["offs"], chunk["y"]
-    for s, e in _segments(grp_l, blk_l):
-        g, b = grp_l[s], blk_l[s]
-        p = params.get(g)
-        if p is None or epoch < p["start_epoch"] or epoch > p["epochs"]:
-            continue
+def _fold_stretch(chunk, st, p, epoch, start_theta):
+    """Folds one stretch of a chain into the chain's state ``st`` (theta, step, cur, trace)."""
+    g, blocks = chunk["grp"], chunk["block"]
+    n = len(blocks)
+    i = 0
+    while i < n:
+        b = blocks[i]
+        j = i
+        while j < n and blocks[j] == b:
+            j += 1
         if epoch == p["start_epoch"] and p["after_block"] is not None and b <= p["after_block"]:
+            i = j
             continue
-        if cur.get(g) != b:
-            prev = theta.get((g, cur[g])) if (mode == "average" and g in cur) else theta.get(g)
-            if g in cur and prev is not None:
-                trace.append((g, epoch, cur[g], step[g], list(prev)))
-            cur[g] = b
-        sk = (g, b) if mode == "average" else g
-        if theta.get(sk) is None:
-            theta[sk] = list(start[g]) if start[g] is not None else [0.0] * (offs[s + 1] - offs[s])
-        theta[sk] = _fold_segment(theta[sk], flat, offs, y, s, e, p["lr"])
-        step[g] = step.get(g, 0) + (e - s)
-        if mode == "average":
-            sums[(g, b)] = sums.get((g, b), 0) + (e - s)
-    return ctx
-
-
-def _run_chunk(it, ctx):
-    for row in it:
-        ctx = _fold_chunk(pickle.loads(row["blob"]), ctx)
-    return [ctx]
+        if st["cur"] is not None and st["cur"] != b and st["theta"] is not None:
+            st["trace"].append((g, epoch, st["cur"], st["step"], list(st["theta"])))
+        st["cur"] = b
+        if st["theta"] is None:
+            st["theta"] = list(start_theta) if start_theta is not None else [0.0] * (chunk["offs"][i + 1] - chunk["offs"][i])
+        st["theta"] = _fold_segment(st["theta"], chunk["flat"], chunk["offs"], chunk["y"], i, j, p["lr"])
+        st["step"] += j - i
+        st["rows"] += j - i
+        i = j
+    return st
+
+
+def _run_wave(it, ctx):
+    """Task body: folds this partition's stretches that belong to the current wave."""
+    part = TaskContext.get().partitionId()
+    todo = ctx["todo"].get(part, {})
+    out = {}
+    for idx, row in enumerate(it):
+        chain = todo.get(idx)
+        if chain is None:
+            continue
+        st = ctx["states"][chain]
+        g = json.loads(chain)[0]
+        out[chain] = _fold_stretch(pickle.loads(row["blob"]), st, ctx["params"][g], ctx["epoch"],
+                                   ctx["start"][g])
+    return [out]
 
 
 def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
                n_partitions: int | None = None) -> DataFrame:
-    """Normalised-gradient rule per group; ``params`` maps grp -> Params (method 'normalized')."""
+    """Normalised-gradient rule per group; ``params`` maps grp -> Params (method 'normalized').
+
+    A chain is a group (serial) or a (group, block) pair (block-averaged).  Its
+    rows are cut into stretches at partition boundaries; wave j folds the j-th
+    stretch of every chain, all chains in parallel, so the number of sequential
+    jobs per epoch is the largest number of stretches of any one chain.
+    """
     spark = examples.sparkSession
     sc = spark.sparkContext
     ensure_rdd_checkpoint_dir(spark)
@@ -130,68 +154,81 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
     # The count, the range-boundary sample and the chunk build all read the input: compute it once.
     examples = examples.select("grp", "block", "key", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     if n_partitions is None:
-        # Each chunk is folded by one task, one chunk after another: size chunks so a task's
-        # share stays bounded while the number of sequential jobs stays small.
+        # Each stretch is folded by one task: size partitions so a task's share stays bounded.
         n_partitions = max(1, math.ceil(examples.count() / CHUNK_ROWS))
     src = ordered(examples, n_partitions=n_partitions)
-    # One binary row per task holding its ordered rows, so rows are never converted one by one.
-    chunks = src.mapInArrow(_chunk_fn, "blob binary").rdd
+    chunks = src.mapInArrow(_chunk_fn(mode == "average"),
+                            "chain string, first_block int, first_key long, n long, blob binary").rdd
     chunks.persist(StorageLevel.MEMORY_AND_DISK)
     chunks.checkpoint()
-    n_chunks = chunks.getNumPartitions()
-    # Per chunk: its row count per group (bounded by chunks x groups, never by rows).
-    per_part = chunks.mapPartitionsWithIndex(
-        lambda i, it: [(i, [_chunk_counts(pickle.loads(c["blob"])) for c in it])]).collect()
+    # Stretch directory: (partition, index) -> chain, ordered within each chain (bounded by stretches).
+    meta = chunks.mapPartitionsWithIndex(
+        lambda i, it: [(i, k, r["chain"], r["first_block"], r["first_key"], r["n"]) for k, r in enumerate(it)]).collect()
     examples.unpersist()
-    counts = [(0, {})] * n_chunks
-    for i, items in per_part:
-        if items:
-            counts[i] = items[0]
+    by_chain: dict = {}
+    for part, k, chain, fb, fk, n in meta:
+        by_chain.setdefault(chain, []).append((fb, fk, part, k, n))
     rows_per_grp: Counter = Counter()
-    for _, cg in counts:
-        rows_per_grp.update(cg)
-    present = sorted(rows_per_grp)
+    for chain, items in by_chain.items():
+        items.sort()
+        rows_per_grp[json.loads(chain)[0]] += sum(n for *_, n in items)
+    n_waves = max((len(v) for v in by_chain.values()), default=0)
     pp = {g: {"lr": float(params[g].lr), "epochs": int(params[g].epochs), "start_epoch": params[g].start_epoch,
-              "after_block": params[g].after_block} for g in present if g in params}
-    # None: zeros of the group's own dimension, filled in at its first row.
-    theta0 = {g: (list(params[g].init) if params[g].init is not None else None) for g in pp}
+              "after_block": params[g].after_block} for g in rows_per_grp if g in params}
+    chains = {c: v for c, v in by_chain.items() if json.loads(c)[0] in pp}
+    current = {g: (list(params[g].init) if params[g].init is not None else None) for g in pp}
     step = {g: int(params[g].step0) for g in pp}
     rows_out: list[tuple] = []
     max_epochs = max([p["epochs"] for p in pp.values()], default=0)
     first_epoch = min([p["start_epoch"] for p in pp.values()], default=1)
-    current = dict(theta0)
     for epoch in range(first_epoch, max_epochs + 1):
-        ctx = {"mode": mode, "epoch": epoch, "d": d, "params": pp, "start_theta": current,
-               "theta": {} if mode == "average" else dict(current), "step": step, "cur": {},
-               "trace": [], "sums": {}}
-        for part in range(n_chunks):
-            if counts[part][0] == 0:
+        live = {c: v for c, v in chains.items() if pp[json.loads(c)[0]]["start_epoch"] <= epoch
+                <= pp[json.loads(c)[0]]["epochs"]}
+        states = {}
+        for c in live:
+            g = json.loads(c)[0]
+            states[c] = {"theta": None if mode == "average" else current[g], "cur": None, "trace": [], "rows": 0,
+                         "step": step[g] if mode != "average" else 0}
+        for w in range(n_waves):
+            todo: dict = {}
+            for c, items in live.items():
+                if w < len(items):
+                    _, _, part, k, _ = items[w]
+                    todo.setdefault(part, {})[k] = c
+            if not todo:
                 continue
-            ctx = sc.runJob(chunks, lambda it, c=ctx: _run_chunk(it, c), [part])[0]
-        trace = ctx["trace"]
-        for g, b in ctx["cur"].items():
-            th = ctx["theta"][(g, b)] if mode == "average" else ctx["theta"][g]
-            trace.append((g, epoch, b, ctx["step"][g], list(th)))
+            ctx = {"todo": todo, "states": {c: states[c] for p_ in todo.values() for c in p_.values()},
+                   "params": pp, "epoch": epoch, "start": current}
+            for out in sc.runJob(chunks, lambda it, c=ctx: _run_wave(it, c), sorted(todo)):
+                states.update(out)
+        trace = []
+        for c, st in states.items():
+            if st["cur"] is not None and st["theta"] is not None:
+                st["trace"].append((json.loads(c)[0], epoch, st["cur"], st["step"], list(st["theta"])))
+            trace.extend(st["trace"])
         if mode == "average":
-            new = {}
             for g in pp:
-                parts = [(n, ctx["theta"][(gg, b)]) for (gg, b), n in ctx["sums"].items() if gg == g]
+                parts = [(st["rows"], st["theta"]) for c, st in states.items()
+                         if json.loads(c)[0] == g and st["theta"] is not None and st["rows"]]
                 tot = sum(n for n, _ in parts)
-                new[g] = (list(np.sum([n * np.asarray(t) for n, t in parts], axis=0) / tot) if tot else current[g])
-            current = new
+                if tot:
+                    current[g] = list(np.sum([n * np.asarray(t) for n, t in parts], axis=0) / tot)
+                    step[g] += tot
+            # Blocks run side by side, so each block's trace row carries the epoch's final step.
+            trace = [(g, e, b, step[g], th) for g, e, b, _, th in trace]
         else:
-            current = {g: ctx["theta"].get(g, current[g]) for g in pp}
-        step = ctx["step"]
-        for g, e, b, s, th in trace:
-            rows_out.append((g, "trace", e, b, s, [float(v) for v in th], None, None, None))
+            for c, st in states.items():
+                g = json.loads(c)[0]
+                if st["theta"] is not None:
+                    current[g] = st["theta"]
+                step[g] = st["step"]
+        for g, e, b, s_, th in sorted(trace, key=lambda t: (t[0], t[1], t[2])):
+            rows_out.append((g, "trace", int(e), int(b), int(s_), [float(v) for v in th], None, None, None))
     for g in pp:
         if current[g] is None:
             continue
         th = np.asarray(current[g], dtype=np.float64)
-        rows_out.append((g, "final", None, None, step.get(g, 0), th.tolist(), None, int(rows_per_grp[g]),
+        rows_out.append((g, "final", None, None, int(step.get(g, 0)), th.tolist(), None, int(rows_per_grp[g]),
                          "ok" if np.all(np.isfinite(th)) else "diverged"))
     chunks.unpersist()
-    clean_rows = [(g, k, None if e is None else int(e), None if b is None else int(b),
-                   None if s is None else int(s), w, st, None if n is None else int(n), status)
-                  for g, k, e, b, s, w, st, n, status in rows_out]
-    return spark.createDataFrame(clean_rows, RESULT_SCHEMA)
+    return spark.createDataFrame(rows_out, RESULT_SCHEMA)

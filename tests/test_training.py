@@ -138,3 +138,20 @@ def test_sgd_per_series_matches_serial(spark, sf001):
         g = g.sort_values(by=["obs_id"], key=lambda c: c).assign(b=lambda t: t["obs_id"] % 10).sort_values(["b", "obs_id"])
         th, _ = run_method("sgd", g[["v1", "v2"]].to_numpy(), g["w"].to_numpy(), g["b"].to_numpy(), 2.5e-7, 3)
         np.testing.assert_allclose([got[(s, 0)], got[(s, 1)]], th, rtol=1e-7, atol=1e-12)
+
+
+@pytest.mark.parametrize("mode", ["serial", "average"])
+def test_normalized_chains_do_not_depend_on_stretches(spark, sf001, mode):
+    from stepfit.jobs.common import clean_obs
+    from stepfit.plans.examples import from_observations
+    from stepfit.plans.serial import fit_serial
+    ex = from_observations(clean_obs(spark, sf001, extra=("series",)), grp="series").where("grp IS NOT NULL")
+    grps = [r["grp"] for r in ex.select("grp").distinct().collect()]
+    params = {g: Params(method="normalized", lr=1e-4, epochs=2) for g in grps}
+    one = {r["grp"]: r["weights"] for r in fit_serial(ex, 2, params, mode=mode, n_partitions=1)
+           .where("kind = 'final'").collect()}
+    many = {r["grp"]: r["weights"] for r in fit_serial(ex, 2, params, mode=mode, n_partitions=7)
+            .where("kind = 'final'").collect()}
+    assert set(one) == set(many) == set(grps)
+    for g in grps:
+        np.testing.assert_allclose(many[g], one[g], rtol=1e-12)
