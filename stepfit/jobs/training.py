@@ -159,24 +159,24 @@ def train_sgd_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refit_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warm start: one more SGD epoch per series from its current usable registry model."""
+    """Warm start: one more SGD epoch per series from its current usable registry model.
+
+    The current models are joined to the step summaries as a table; a series
+    without clean rows keeps its weights.  The refitted weights are added to
+    the registry as new versions.
+    """
+    from stepfit.plans.affine import fit_affine
     lr = DEFAULTS["sgd"][0]
     cur = current_series_models(read_table(spark, data_dir, "models"))
-    starts = {r["scope"]: (r["model_id"], list(r["weights"])) for r in cur.collect()}
     clean = clean_obs(spark, data_dir, extra=("series",)).where(F.col("series").isNotNull())
     ex = from_observations(clean.join(cur.select(F.col("scope").alias("series")), "series", "left_semi"), grp="series")
-    params = {s: Params(method="sgd", lr=lr, epochs=1, init=w) for s, (_, w) in starts.items()}
-    res = fitting.fit(ex, "sgd", 2, params).where(F.col("kind") == "final").select("grp", "weights")
-    fitted = {r["grp"]: list(r["weights"]) for r in res.collect()}
-    rows = []
-    for s, (mid, w0) in starts.items():
-        w = fitted.get(s, w0)
-        rows += [(s, i, int(mid), float(v)) for i, v in enumerate(w)]
-    out = spark.createDataFrame(rows, "series string, feature_index int, model_id long, weight double")
-    new_versions = out.groupBy("series", "model_id").agg(
-        F.array_sort(F.collect_list(F.struct("feature_index", "weight"))).alias("ws")).select(
-        F.col("series").alias("scope"), F.lit("sgd_refit").alias("method"),
-        F.transform("ws", lambda e: e["weight"]).alias("weights"), F.col("model_id").alias("parent_model_id"),
-        F.current_timestamp().alias("trained_at"))
-    publish(new_versions, "model_versions_added")
-    return out
+    init = cur.select(F.col("scope").alias("grp"), F.col("weights").alias("init"))
+    res = fit_affine(ex, "sgd", 2, Params(method="sgd", lr=lr, epochs=1), init=init)
+    fitted = res.where(F.col("kind") == "final").select(F.col("grp").alias("scope"), F.col("weights").alias("fitted"))
+    out = cur.join(fitted, "scope", "left").select(
+        F.col("scope").alias("series"), "model_id", F.coalesce("fitted", "weights").alias("weights"))
+    out = publish(out, "refit_from_registry")
+    publish(out.select(F.col("series").alias("scope"), F.lit("sgd_refit").alias("method"), "weights",
+                       F.col("model_id").alias("parent_model_id"), F.current_timestamp().alias("trained_at")),
+            "model_versions_added")
+    return fitting.long_weights(out, ["series", "model_id"]).select("series", "feature_index", "model_id", "weight")

@@ -169,6 +169,9 @@ def replay_affine(pdf: pd.DataFrame, method: str, d: int, p: Params) -> list[tup
     s[S] = 1.0
     if p.init is not None:
         s[:d] = p.init
+    elif "init" in pdf.columns and pdf["init"].iloc[0] is not None:
+        # Per-group starting weights joined into the summaries (warm starts).
+        s[:d] = np.asarray(pdf["init"].iloc[0], dtype=np.float64)
     if method == "momentum" and p.init_state is not None:
         s[d:2 * d] = p.init_state
     rows, step = [], p.step0
@@ -205,8 +208,13 @@ def train_affine(summaries: DataFrame, method: str, d: int, params) -> DataFrame
     return grouped_map(summaries, fn, RESULT_SCHEMA)
 
 
-def fit_affine(examples: DataFrame, method: str, d: int, params, eta=None, gamma=None) -> DataFrame:
-    """SGD / momentum end to end.  ``eta``/``gamma`` default to the (single) Params' values."""
+def fit_affine(examples: DataFrame, method: str, d: int, params, eta=None, gamma=None,
+               init: DataFrame | None = None) -> DataFrame:
+    """SGD / momentum end to end.  ``eta``/``gamma`` default to the (single) Params' values.
+
+    ``init`` (``grp, init``) gives per-group starting weights as a table, so warm
+    starts for many groups never travel through the driver.
+    """
     ex = examples
     if isinstance(params, Params):
         lr_of = F.lit(float(eta if eta is not None else params.lr))
@@ -220,4 +228,7 @@ def fit_affine(examples: DataFrame, method: str, d: int, params, eta=None, gamma
         ex = ex.withColumn("eta", lr_of)
     if "gamma" not in ex.columns:
         ex = ex.withColumn("gamma", gamma_of if method == "momentum" else F.lit(0.0))
-    return train_affine(affine_summaries(ex, method, d), method, d, params)
+    summaries = affine_summaries(ex, method, d)
+    if init is not None:
+        summaries = summaries.join(init.select("grp", "init"), "grp", "left")
+    return train_affine(summaries, method, d, params)
