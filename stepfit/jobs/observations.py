@@ -164,10 +164,13 @@ def loss_landscape_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A usable model per series: the exact least-squares fit, scored over its rows."""
-    fit = moments.least_squares(_series_clean(spark, data_dir), ["series"])
-    fit = fit.where((F.col("n_rows") >= 2) & F.col("weight_v1").isNotNull())
-    out = fit.select("series", "n_rows", "weight_v1", "weight_v2", "mse")
+    """A usable model per series with two or more rows: the minimum-norm least-squares fit
+    (exact when the inputs span the plane), with its loss summed over the rows."""
+    clean = _series_clean(spark, data_dir)
+    stats = moments.sufficient_statistics(clean, ["series"], with_directions=True).where(F.col("n") >= 2)
+    fit = moments.minimum_norm_fit(stats).select("series", F.col("n").alias("n_rows"), "weight_v1", "weight_v2")
+    mse = moments.mean_squared_residual(clean, fit, ["series"])
+    out = fit.join(mse, "series").select("series", "n_rows", "weight_v1", "weight_v2", "mse")
     reg = out.select(F.col("series").alias("scope"), F.lit("least_squares").alias("method"),
                      F.array("weight_v1", "weight_v2").alias("weights"), "n_rows", F.lit("ok").alias("status"),
                      F.current_timestamp().alias("trained_at"))

@@ -46,14 +46,15 @@ def test_least_squares_per_series(spark, sf01, clean01):
 
 def test_fit_series_models_reach_the_minimum(spark, sf01, clean01):
     got = {r["series"]: r for r in observations.fit_series_models(spark, sf01).collect()}
+    assert set(got) == {s for s, g in _by_series(clean01).items() if len(g) >= 2}
     for s, g in _by_series(clean01).items():
-        fit = _lstsq(g)
-        if fit is None:
+        if len(g) < 2:
             continue
-        r = got[s]
         x, y = g[["v1", "v2"]].to_numpy(), g["w"].to_numpy()
+        best = float(np.mean((x @ np.linalg.lstsq(x, y, rcond=None)[0] - y) ** 2))
+        r = got[s]
         mse = float(np.mean((x @ np.array([r["weight_v1"], r["weight_v2"]]) - y) ** 2))
-        assert mse <= 1.01 * fit[1] + 1e-9
+        assert mse <= 1.01 * best + 1e-9
         np.testing.assert_allclose(r["mse"], mse, rtol=1e-6)
 
 
@@ -243,3 +244,17 @@ def test_residual_quantiles_within_rank_error(spark, sf01):
             lo = max(1, int(np.floor((q - 0.01) * n)))
             hi = min(n, int(np.ceil((q + 0.01) * n)))
             assert a[lo - 1] - 1e-9 <= r[col] <= a[hi - 1] + 1e-9
+
+
+def test_minimum_norm_fit_on_collinear_rows(spark):
+    from stepfit.operators.moments import minimum_norm_fit, sufficient_statistics
+    # Made-up rows on the line v2 = 2·v1, plus an all-zero group: C is singular for both.
+    rows = [("line", 1, 1.0, 2.0, 5.0), ("line", 2, 2.0, 4.0, 9.0), ("line", 3, 3.0, 6.0, 16.0),
+            ("zero", 4, 0.0, 0.0, 1.0), ("zero", 5, 0.0, 0.0, 2.0)]
+    df = spark.createDataFrame(rows, "series string, obs_id long, v1 double, v2 double, w double")
+    got = {r["series"]: (r["weight_v1"], r["weight_v2"]) for r in
+           minimum_norm_fit(sufficient_statistics(df, ["series"], with_directions=True)).collect()}
+    x = np.array([[1.0, 2.0], [2.0, 4.0], [3.0, 6.0]])
+    want = np.linalg.pinv(x) @ np.array([5.0, 9.0, 16.0])
+    np.testing.assert_allclose(got["line"], want, rtol=1e-12)
+    assert got["zero"] == (0.0, 0.0)
