@@ -76,3 +76,51 @@ def long_weights(df: DataFrame, keep: list[str], weights_col: str = "weights") -
     """One row per weight: ``keep..., feature_index, weight``."""
     return df.select(*keep, F.posexplode(weights_col).alias("feature_index", "weight")).withColumn(
         "feature_index", F.col("feature_index").cast("int"))
+
+
+def _one(method, examples, d, lr, epochs, **kw):
+    p = Params(method=method, lr=lr, epochs=epochs, gamma=kw.pop("gamma", 0.9), init=kw.pop("init", None))
+    return fit(examples, method, d, p, **kw)
+
+
+def fit_batch(examples: DataFrame, *, lr: float, epochs: int, d: int = 2, init=None) -> DataFrame:
+    """Full-batch descent: one update per epoch with the mean gradient over all rows of a group."""
+    return _one("batch", examples, d, lr, epochs, init=init)
+
+
+def fit_minibatch(examples: DataFrame, *, lr: float, epochs: int, d: int = 2, init=None) -> DataFrame:
+    """Mini-batch descent: one update per non-empty block, blocks in ascending order."""
+    return _one("minibatch", examples, d, lr, epochs, init=init)
+
+
+def fit_minibatch_resampled(examples: DataFrame, *, lr: float, epochs: int, fraction: float, seed: int = 0,
+                            d: int = 2, init=None) -> DataFrame:
+    """Mini-batch descent on a fresh Poisson(fraction) resample of each block at every step."""
+    return _one("minibatch_resampled", examples, d, lr, epochs, init=init, fraction=fraction, seed=seed)
+
+
+def fit_sgd(examples: DataFrame, *, lr: float, epochs: int, d: int = 2, init=None) -> DataFrame:
+    """Stochastic descent: one update per row in visiting order."""
+    return _one("sgd", examples, d, lr, epochs, init=init)
+
+
+def fit_momentum(examples: DataFrame, *, lr: float, epochs: int, gamma: float = 0.9, d: int = 2,
+                 init=None) -> DataFrame:
+    """Per-row descent with momentum; the velocity carries across blocks and epochs."""
+    return _one("momentum", examples, d, lr, epochs, gamma=gamma, init=init)
+
+
+def fit_normalized(examples: DataFrame, *, lr: float, epochs: int, d: int = 2, averaged: bool = False,
+                   init=None) -> DataFrame:
+    """Fixed-length steps along each row's gradient; ``averaged`` runs blocks in parallel and averages."""
+    return _one("normalized_averaged" if averaged else "normalized", examples, d, lr, epochs, init=init)
+
+
+def fit_adagrad(examples: DataFrame, *, lr: float, epochs: int, d: int = 2, init=None) -> DataFrame:
+    """Adagrad on block-mean gradients with a per-coordinate history of squared gradients."""
+    return _one("adagrad", examples, d, lr, epochs, init=init)
+
+
+def fit_by_group(examples: DataFrame, method: str, *, lr: float, epochs: int, d: int = 2, **kw) -> DataFrame:
+    """Any method for every value of ``grp`` at once: one model per group, one distributed job."""
+    return _one(method, examples, d, lr, epochs, **kw)

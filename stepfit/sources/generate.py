@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 
 def linear_examples(spark: SparkSession, n: int = 1000, offset: float = 1.0, n_blocks: int = 10) -> DataFrame:
-    """Examples table ``key, features, label, block`` with ``block = (i - 1) mod n_blocks``."""
+    """Examples table ``grp, key, features, label, block`` with ``block = (i - 1) mod n_blocks``."""
     i = F.col("id")
     return spark.range(1, n + 1).select(
-        i.alias("key"),
+        F.lit("all").alias("grp"), i.alias("key"),
         F.array(i.cast("double"), (i + F.lit(offset)).cast("double")).alias("features"),
         (i * 5 + 2).cast("double").alias("label"),
         F.pmod(i - 1, F.lit(n_blocks)).cast("int").alias("block"),

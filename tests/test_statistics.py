@@ -258,3 +258,31 @@ def test_minimum_norm_fit_on_collinear_rows(spark):
     want = np.linalg.pinv(x) @ np.array([5.0, 9.0, 16.0])
     np.testing.assert_allclose(got["line"], want, rtol=1e-12)
     assert got["zero"] == (0.0, 0.0)
+
+
+def test_standardize_features(spark, sf01):
+    v = _valid_pairs(sf01)
+    got = {r["example_id"]: r for r in pairs.standardize_features(spark, sf01).collect()}
+    assert len(got) == len(v)
+    for t, g in v.groupby("task"):
+        x = np.stack(g["features"].to_numpy())
+        mu, sd = x.mean(axis=0), x.std(axis=0)
+        z = np.where(sd == 0, 0.0, (x - mu) / np.where(sd == 0, 1.0, sd))
+        for i, eid in enumerate(g["example_id"]):
+            np.testing.assert_allclose(got[eid]["features"], z[i], rtol=1e-6, atol=1e-9)
+            assert got[eid]["label"] == g["label"].iloc[i]
+
+
+def test_pack_blocks(spark, sf001):
+    df = clean_rows(sf001)
+    df = df[df["series"].notna()]
+    got = {(r["series"], r["block"]): r for r in observations.pack_blocks(spark, sf001).collect()}
+    want = df.assign(block=df["obs_id"] % 10).groupby(["series", "block"])
+    assert len(got) == want.ngroups
+    for (s, b), g in want:
+        r = got[(s, b)]
+        g = g.sort_values("obs_id")
+        assert r["n_rows"] == len(g)
+        assert [e["obs_id"] for e in r["examples"]] == g["obs_id"].tolist()
+        assert [e["features"] for e in r["examples"]] == g[["v1", "v2"]].values.tolist()
+        assert [e["label"] for e in r["examples"]] == g["w"].tolist()

@@ -155,3 +155,18 @@ def test_normalized_chains_do_not_depend_on_stretches(spark, sf001, mode):
     assert set(one) == set(many) == set(grps)
     for g in grps:
         np.testing.assert_allclose(many[g], one[g], rtol=1e-12)
+
+
+def test_named_entry_points_match_fit(spark):
+    from stepfit.sources.generate import linear_examples
+    ex = linear_examples(spark, n=200, offset=1.0)
+    a = fitting.fit_sgd(ex, lr=2.5e-7, epochs=2).where("kind = 'final'").first()["weights"]
+    x = np.array([[i, i + 1.0] for i in range(1, 201)])
+    y = np.array([5.0 * i + 2 for i in range(1, 201)])
+    blocks = (np.arange(1, 201) - 1) % 10
+    order = np.lexsort((np.arange(1, 201), blocks))
+    want, _ = run_method("sgd", x[order], y[order], blocks[order], 2.5e-7, 2)
+    np.testing.assert_allclose(a, want, rtol=1e-9)
+    b = fitting.fit_batch(ex, lr=2.5e-7, epochs=20).where("kind = 'final'").first()["weights"]
+    want, _ = run_method("batch", x, y, blocks, 2.5e-7, 20)
+    np.testing.assert_allclose(b, want, rtol=1e-9)
