@@ -38,14 +38,23 @@ def latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return ck.select("run_id", "checkpoint_id", "epoch", "block", "step", "saved_at")
 
 
-def _run_examples(spark, data_dir, runs: list[dict]) -> DataFrame:
+def _sources(spark, data_dir) -> dict:
+    """Clean observations and valid example pairs, each computed once and shared by all runs."""
+    clean = clean_obs(spark, data_dir, extra=("series",)).select(
+        "series", F.col("obs_id").alias("key"), F.array("v1", "v2").alias("features"), F.col("w").alias("label"))
+    valid = valid_examples(read_example_pairs(spark, data_dir)).select(
+        "task", F.col("example_id").alias("key"), "features", "label")
+    return {"observations": clean.persist(StorageLevel.MEMORY_AND_DISK),
+            "example_pairs": valid.persist(StorageLevel.MEMORY_AND_DISK)}
+
+
+def _run_examples(spark, data_dir, runs: list[dict], sources: dict) -> DataFrame:
     """Training rows of every run, keyed by ``grp = run_id``, with per-run blocks."""
     parts = []
     obs_runs = [r for r in runs if r["source_norm"] == "observations"]
     pair_runs = [r for r in runs if r["source_norm"] == "example_pairs"]
     if obs_runs:
-        clean = clean_obs(spark, data_dir, extra=("series",)).select(
-            "series", F.col("obs_id").alias("key"), F.array("v1", "v2").alias("features"), F.col("w").alias("label"))
+        clean = sources["observations"]
         scoped = [r for r in obs_runs if r["scope"] is not None]
         unscoped = [r for r in obs_runs if r["scope"] is None]
         if scoped:
@@ -60,8 +69,7 @@ def _run_examples(spark, data_dir, runs: list[dict]) -> DataFrame:
             parts.append(clean.select(tag.alias("t"), "key", "features", "label").select(
                 "t.run_id", "t.nb", "key", "features", "label"))
     if pair_runs:
-        valid = valid_examples(read_example_pairs(spark, data_dir)).select(
-            "task", F.col("example_id").alias("key"), "features", "label")
+        valid = sources["example_pairs"]
         rs = spark.createDataFrame([(r["run_id"], r["scope"], r["n_blocks"]) for r in pair_runs],
                                    "run_id long, scope string, nb int")
         parts.append(valid.join(rs, valid["task"] == rs["scope"]).select("run_id", "nb", "key", "features", "label"))
@@ -88,20 +96,27 @@ def _params(r: dict, ck: dict | None) -> Params:
 
 
 def _train_runs(spark, data_dir, runs: list[dict], checkpoints: dict) -> DataFrame | None:
-    ex = _run_examples(spark, data_dir, runs)
-    if ex is None:
+    if not runs:
         return None
-    # Every method family reads the same run-keyed rows; de-duplicate and join them once.
+    sources = _sources(spark, data_dir)
+    others = [r for r in runs if r["method_norm"] not in ("batch", "minibatch", "adagrad")]
+    ex = _run_examples(spark, data_dir, others, sources) if others else None
+    if ex is None:
+        ex = spark.createDataFrame([], "grp string, key long, block int, features array<double>, label double")
+    # The per-row method families read the same run-keyed rows; join them once.
     ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
     by_method: dict = {}
     for r in runs:
         by_method.setdefault(r["method_norm"], []).append(r)
     results = []
+    shared = [r for r in runs if r["method_norm"] in ("batch", "minibatch", "adagrad")]
+    if shared:
+        results.append(_train_shared_moments(spark, data_dir, shared, checkpoints, sources))
     for method, rs in by_method.items():
         params = {str(r["run_id"]): _params(r, checkpoints.get(r["run_id"])) for r in rs}
         sub = ex.where(F.col("grp").isin(list(params)))
         if method in ("batch", "minibatch", "adagrad"):
-            results.append(train_moments(block_moments(sub), None, params))
+            continue
         elif method == "minibatch_resampled":
             cfg = spark.createDataFrame(
                 [(str(r["run_id"]), int(r["epochs"]), int(r["seed"] if r["seed"] is not None else 0),
@@ -122,13 +137,38 @@ def _train_runs(spark, data_dir, runs: list[dict], checkpoints: dict) -> DataFra
         elif method == "normalized":
             results.append(fit_serial(sub, None, params))
     results = [r for r in results if r is not None]
+    cached = [ex] + list(sources.values())
     if not results:
-        ex.unpersist()
+        for c in cached:
+            c.unpersist()
         return spark.createDataFrame([], RESULT_SCHEMA)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out, ex
+    return out, cached
+
+
+def _data_key(r: dict) -> tuple:
+    return (r["source_norm"], r["scope"], int(r["n_blocks"]))
+
+
+def _train_shared_moments(spark, data_dir, runs: list[dict], checkpoints: dict, sources: dict) -> DataFrame:
+    """Batch, mini-batch and Adagrad runs, with one moments scan per distinct training set.
+
+    Runs that read the same rows with the same block count differ only in their
+    settings, and their block moments are identical: each distinct
+    (source, scope, blocks) is aggregated once and the runs replay on it.
+    """
+    keys = sorted({_data_key(r) for r in runs}, key=repr)
+    index = {k: i for i, k in enumerate(keys)}
+    sets = [{"run_id": i, "source_norm": k[0], "scope": k[1], "n_blocks": k[2]} for k, i in index.items()]
+    ex = _run_examples(spark, data_dir, sets, sources)
+    moments = block_moments(ex)
+    owners = spark.createDataFrame([(str(index[_data_key(r)]), str(r["run_id"])) for r in runs],
+                                   "grp string, run string")
+    per_run = moments.join(owners, "grp").drop("grp").withColumnRenamed("run", "grp")
+    params = {str(r["run_id"]): _params(r, checkpoints.get(r["run_id"])) for r in runs}
+    return train_moments(per_run, None, params)
 
 
 def _valid_runs(spark, data_dir) -> list[dict]:
@@ -154,8 +194,8 @@ def _finish(trained, runs: list[dict], tag: str) -> DataFrame:
         res, cached = trained, None
     method_of = F.create_map(*[x for r in runs for x in (F.lit(str(r["run_id"])), F.lit(r["method_norm"]))])
     res = publish(res, f"run_results_{tag}")
-    if cached is not None:
-        cached.unpersist()
+    for c in cached or []:
+        c.unpersist()
     publish(res.where(F.col("kind") == "final").select(
         F.col("grp").cast("long").alias("run_id"), method_of[F.col("grp")].alias("method"), "weights", "n_rows",
         "status"), f"run_models_{tag}")

@@ -34,6 +34,8 @@ from stepfit.session import ensure_rdd_checkpoint_dir, ship_package
 EPS = 1e-8
 # Rows per sequentially folded chunk.
 CHUNK_ROWS = 2_000_000
+# Blocks per group assumed when sizing the block-averaged chains' partitions.
+BLOCKS_GUESS = 10
 
 
 def _chunk_fn(chain_by_block: bool):
@@ -154,8 +156,11 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
     # The count, the range-boundary sample and the chunk build all read the input: compute it once.
     examples = examples.select("grp", "block", "key", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     if n_partitions is None:
-        # Each stretch is folded by one task: size partitions so a task's share stays bounded.
-        n_partitions = max(1, math.ceil(examples.count() / CHUNK_ROWS))
+        # Each stretch is folded by one task: partitions keep a task's share bounded, and
+        # independent chains (groups, or groups x blocks) get their own tasks where possible.
+        chains = len(params) * (BLOCKS_GUESS if mode == "average" else 1)
+        n_partitions = max(math.ceil(examples.count() / CHUNK_ROWS),
+                           min(chains, sc.defaultParallelism), 1)
     src = ordered(examples, n_partitions=n_partitions)
     chunks = src.mapInArrow(_chunk_fn(mode == "average"),
                             "chain string, first_block int, first_key long, n long, blob binary").rdd
