@@ -23,12 +23,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 
 from stepfit.plans.affine import ordered
-from stepfit.plans.moments_plan import RESULT_SCHEMA, Params
+from stepfit.plans.moments_plan import RESULT_SCHEMA
 from stepfit.session import ensure_rdd_checkpoint_dir, ship_package
 
 EPS = 1e-8
@@ -49,7 +49,7 @@ def _chunk_fn(chain_by_block: bool):
             block.append(rb.column("block").to_numpy(zero_copy_only=False))
             key.append(rb.column("key").to_numpy(zero_copy_only=False))
             f = rb.column("features")
-            lens.append(pa.compute.list_value_length(f).to_numpy(zero_copy_only=False))
+            lens.append(pc.list_value_length(f).to_numpy(zero_copy_only=False))
             flat.append(f.flatten().to_numpy(zero_copy_only=False))
             y.append(rb.column("label").to_numpy(zero_copy_only=False))
         if not grp:

@@ -3,7 +3,6 @@
 import duckdb
 import numpy as np
 import pandas as pd
-import pytest
 
 from stepfit.jobs import runs
 from stepfit.jobs.sql import reference_queries
