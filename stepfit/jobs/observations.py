@@ -184,3 +184,38 @@ def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_series(_series_clean(spark, data_dir))
+
+
+# Central-difference step of the gradient check, relative to each weight's scale.
+CHECK_STEP = 1e-3
+
+
+def gradient_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per block: the mean analytic gradient at fixed weights next to a central finite
+    difference of the block's mean squared error, and their relative gap.
+
+    Everything is one aggregate per block: the loss at θ ± h·e_j is a summed
+    column per perturbation, so the check costs a single scan.
+    """
+    clean = clean_obs(spark, data_dir, extra=()).withColumn("block", blocks.block_of("obs_id"))
+    th = FIXED_WEIGHTS
+    hs = [CHECK_STEP * max(1.0, abs(t)) for t in th]
+    thetas = {}
+    for j, h in enumerate(hs):
+        for sign, tag in ((1.0, "p"), (-1.0, "m")):
+            v = list(th)
+            v[j] += sign * h
+            thetas[f"{tag}{j}"] = v
+    r = F.col("v1") * F.lit(th[0]) + F.col("v2") * F.lit(th[1]) - F.col("w")
+    aggs = [F.count(F.lit(1)).alias("n_rows"),
+            F.avg(F.lit(2.0) * r * F.col("v1")).alias("g0"), F.avg(F.lit(2.0) * r * F.col("v2")).alias("g1")]
+    sums = clean.groupBy("block").agg(*aggs, *gradients.loss_columns(["v1", "v2"], "w", thetas))
+    rows = []
+    for j, h in enumerate(hs):
+        fd = (F.col(f"p{j}") - F.col(f"m{j}")) / (F.col("n_rows") * F.lit(2.0 * h))
+        g = F.col(f"g{j}")
+        rows.append(F.struct(F.lit(j).alias("feature_index"), g.alias("analytic"), fd.alias("finite_difference"),
+                             (F.abs(g - fd) / F.greatest(F.abs(g), F.abs(fd), F.lit(1e-300))).alias("rel_gap")))
+    return sums.select("block", "n_rows", F.explode(F.array(*rows)).alias("e")).select(
+        "block", F.col("e.feature_index").cast("int").alias("feature_index"), "n_rows", "e.analytic",
+        "e.finite_difference", "e.rel_gap")

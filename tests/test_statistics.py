@@ -286,3 +286,15 @@ def test_pack_blocks(spark, sf001):
         assert [e["obs_id"] for e in r["examples"]] == g["obs_id"].tolist()
         assert [e["features"] for e in r["examples"]] == g[["v1", "v2"]].values.tolist()
         assert [e["label"] for e in r["examples"]] == g["w"].tolist()
+
+
+def test_gradient_check_agrees_with_finite_differences(spark, sf01, clean01):
+    rows = observations.gradient_check(spark, sf01).collect()
+    assert len(rows) == 2 * clean01.assign(b=clean01["obs_id"] % 10)["b"].nunique()
+    for r in rows:
+        g = clean01[clean01["obs_id"] % 10 == r["block"]]
+        x, y = g[["v1", "v2"]].to_numpy(), g["w"].to_numpy()
+        want = 2 * (x @ np.array(observations.FIXED_WEIGHTS) - y) @ x / len(y)
+        np.testing.assert_allclose(r["analytic"], want[r["feature_index"]], rtol=1e-9)
+        # The loss is quadratic, so the central difference is exact up to rounding.
+        assert r["rel_gap"] < 1e-5
