@@ -61,12 +61,14 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes ``stepfit`` importable in executor Python workers (once per application).
 
-    Arrow/pandas stages pickle functions that refer to this package; the
-    package is zipped on the driver and distributed with ``addPyFile``.
+    Arrow/pandas stages pickle functions that refer to this package.  The
+    package is zipped in memory, written under the shared checkpoint folder with
+    the Hadoop FileSystem API, and distributed with ``addPyFile``.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    import io
     import os
     import zipfile
 
@@ -74,12 +76,18 @@ def ship_package(spark: SparkSession) -> None:
 
     pkg = os.path.dirname(os.path.abspath(stepfit.__file__))
     base = os.path.dirname(pkg)
-    path = os.path.join(tempfile.mkdtemp(prefix="stepfit-pyfiles-"), "stepfit.zip")
-    with zipfile.ZipFile(path, "w") as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
         for dirpath, _, files in os.walk(pkg):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, f)
                     z.write(full, os.path.relpath(full, base))
-    sc.addPyFile(path)
+    target = f"{scratch_dir(spark, 'pyfiles')}/stepfit.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
