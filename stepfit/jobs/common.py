@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepfit.operators.cleaning import clean_observations, valid_examples
 from stepfit.session import table_root
-from stepfit.sources.store import write_and_read
+from stepfit.sources.store import upsert, write_and_read
 from stepfit.sources.tables import read_example_pairs, read_observations
 
 
@@ -16,6 +16,11 @@ def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     return write_and_read(df, root or table_root(df.sparkSession), name)
 
 
+def upsert_models(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Upserts model rows keyed by (scope, method) into table ``name``."""
+    return upsert(df, root or table_root(df.sparkSession), name, ["scope", "method"])
+
+
 def clean_obs(spark: SparkSession, data_dir: str, extra=("series", "recorded_at")) -> DataFrame:
     return clean_observations(read_observations(spark, data_dir), tuple(extra))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfit.functions.sampling import poisson_cdf_table, poisson_inverse, seeded_uniform
-from stepfit.jobs.common import clean_obs, publish
+from stepfit.jobs.common import clean_obs, publish, upsert_models
 from stepfit.operators import approx, blocks, gradients, moments
 from stepfit.operators.cleaning import rejected_observations, validation_summary as _validation_summary
 from stepfit.plans.examples import from_observations
@@ -174,7 +174,7 @@ def fit_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = out.select(F.col("series").alias("scope"), F.lit("least_squares").alias("method"),
                      F.array("weight_v1", "weight_v2").alias("weights"), "n_rows", F.lit("ok").alias("status"),
                      F.current_timestamp().alias("trained_at"))
-    publish(reg, "series_models")
+    upsert_models(reg, "series_models")
     return out
 
 

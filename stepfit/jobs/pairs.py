@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfit.jobs.common import publish
+from stepfit.jobs.common import publish, upsert_models
 from stepfit.operators import examples as ex_ops
 from stepfit.operators.cleaning import rejected_examples, task_dimensions, valid_examples
 from stepfit.plans import fit as fitting
@@ -74,8 +74,9 @@ def fit_task_models(spark: SparkSession, data_dir: str) -> DataFrame:
     mse = valid.join(fit.select("task", "weights"), "task").groupBy("task").agg(
         F.avg((pred - F.col("label")) ** 2).alias("mse"))
     out = fit.join(mse, "task").select("task", "n_rows", "weights", "mse")
-    publish(out.select(F.col("task").alias("scope"), F.lit("least_squares").alias("method"), "weights", "n_rows",
-                       F.lit("ok").alias("status"), F.current_timestamp().alias("trained_at")), "task_models")
+    upsert_models(out.select(F.col("task").alias("scope"), F.lit("least_squares").alias("method"), "weights",
+                             "n_rows", F.lit("ok").alias("status"), F.current_timestamp().alias("trained_at")),
+                  "task_models")
     return out
 
 
@@ -86,7 +87,8 @@ def train_batch_per_task(spark: SparkSession, data_dir: str, epochs: int = 20) -
                         Params(method="batch", lr=None, epochs=epochs, lr_rule="half_over_mean_sq_norm"))
     res = publish(res, "fit_batch_per_task")
     final = res.where(F.col("kind") == "final")
-    publish(fitting.models(final, "batch").withColumnRenamed("grp", "scope"), "task_models")
+    upsert_models(fitting.models(final, "batch").withColumnRenamed("grp", "scope")
+                  .withColumn("trained_at", F.current_timestamp()), "task_models")
     return fitting.long_weights(final, ["grp", "n_rows", "state"]).select(
         F.col("grp").alias("task"), "feature_index", "weight", "n_rows", F.col("state")[0].alias("lr"))
 

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfit.jobs.common import clean_obs, publish
+from stepfit.jobs.common import clean_obs, publish, upsert_models
 from stepfit.operators import gradients
 from stepfit.operators.registry import current_series_models
 from stepfit.plans import fit as fitting
@@ -152,8 +152,8 @@ def train_sgd_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     res = publish(fitting.fit(from_observations(clean, grp="series"), "sgd", 2,
                               Params(method="sgd", lr=lr, epochs=epochs)), "fit_sgd_per_series")
     final = res.where(F.col("kind") == "final")
-    publish(final.select(F.col("grp").alias("scope"), F.lit("sgd").alias("method"), "weights", "n_rows", "status",
-                         F.current_timestamp().alias("trained_at")), "series_models")
+    upsert_models(final.select(F.col("grp").alias("scope"), F.lit("sgd").alias("method"), "weights", "n_rows",
+                               "status", F.current_timestamp().alias("trained_at")), "series_models")
     return fitting.long_weights(final, ["grp", "n_rows"]).select(
         F.col("grp").alias("series"), "feature_index", "weight", "n_rows")
 

@@ -55,3 +55,14 @@ def write_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write a new version and return a DataFrame over exactly what was written."""
     path = write_version(df, root, name)
     return df.sparkSession.read.parquet(path)
+
+
+def upsert(df: DataFrame, root: str, name: str, keys: list[str]) -> DataFrame:
+    """New version of ``name``: the latest version's rows whose ``keys`` are not in ``df``, plus ``df``.
+
+    Meant for model-sized tables (registries, one row per scope and method).
+    """
+    spark = df.sparkSession
+    prev = read_latest(spark, root, name)
+    merged = df if prev is None else prev.select(*df.columns).join(df.select(*keys), keys, "left_anti").unionByName(df)
+    return write_and_read(merged, root, name)
