@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 from stepfit.session import ship_package
 
 EPS = 1e-8
+# Up to this many features, block moments are plain Spark sums; beyond it NumPy on Arrow batches.
+JVM_MOMENTS_MAX_D = 4
 
 MOMENT_METHODS = ("batch", "minibatch", "minibatch_resampled", "adagrad")
 
@@ -159,6 +161,8 @@ def block_moments(examples: DataFrame, d: int | None = None, weight_col: str | N
     src = examples.select(
         "grp", (F.col(epoch_col) if epoch_col else F.lit(0)).cast("int").alias("epoch"), "block",
         (F.col(weight_col) if weight_col else F.lit(1.0)).cast("double").alias("wgt"), "features", "label")
+    if d is not None and d <= JVM_MOMENTS_MAX_D:
+        return _jvm_moments(src, d)
     schema = "grp string, epoch int, block int, m array<double>"
     ship_package(examples.sparkSession)
     partial = src.mapInArrow(_partial_moments_fn(), schema)
@@ -166,6 +170,28 @@ def block_moments(examples: DataFrame, d: int | None = None, weight_col: str | N
     return long.groupBy("grp", "epoch", "block", "idx").agg(F.sum("value").alias("value"))
 
 
+def _jvm_moments(src: DataFrame, d: int) -> DataFrame:
+    """Moments of a known, small dimension as plain Spark sums (codegen, no Python)."""
+    f, w, y = F.col("features"), F.col("wgt"), F.col("label")
+    sums = {}
+    for i in range(d):
+        for j in range(i, d):
+            sums[(i, j)] = F.sum(w * f[i] * f[j]).alias(f"c{i}_{j}")
+    aggs = list(sums.values()) + [F.sum(w * f[i] * y).alias(f"b{i}") for i in range(d)] + [
+        F.sum(w).alias("n"), F.sum(w * y * y).alias("yy")]
+    agg = src.groupBy("grp", "epoch", "block").agg(*aggs)
+    entries = []
+    for i in range(d):
+        for j in range(d):
+            a, b = min(i, j), max(i, j)
+            entries.append(F.struct(F.lit(i * d + j).alias("idx"), F.col(f"c{a}_{b}").alias("value")))
+    entries += [F.struct(F.lit(d * d + i).alias("idx"), F.col(f"b{i}").alias("value")) for i in range(d)]
+    entries += [F.struct(F.lit(d * d + d).alias("idx"), F.col("n").alias("value")),
+                F.struct(F.lit(d * d + d + 1).alias("idx"), F.col("yy").alias("value"))]
+    return agg.select("grp", "epoch", "block", F.explode(F.array(*entries)).alias("e")).select(
+        "grp", "epoch", "block", F.col("e.idx").cast("int").alias("idx"), F.col("e.value").alias("value"))
+
+
 def _finite(w) -> bool:
     return bool(np.all(np.isfinite(w)))
 
