@@ -162,8 +162,13 @@ def _train_shared_moments(spark, data_dir, runs: list[dict], checkpoints: dict,
     keys = sorted({_data_key(r) for r in runs}, key=repr)
     index = {k: i for i, k in enumerate(keys)}
     sets = [{"run_id": i, "source_norm": k[0], "scope": k[1], "n_blocks": k[2]} for k, i in index.items()]
-    ex = _run_examples(spark, data_dir, sets, sources)
-    moments = block_moments(ex)
+    # Observation runs have two features (JVM sums); example-pair tasks vary (NumPy on Arrow).
+    parts = []
+    for src, d in (("observations", 2), ("example_pairs", None)):
+        chosen = [x for x in sets if x["source_norm"] == src]
+        if chosen:
+            parts.append(block_moments(_run_examples(spark, data_dir, chosen, sources), d))
+    moments = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     owners = spark.createDataFrame([(str(index[_data_key(r)]), str(r["run_id"])) for r in runs],
                                    "grp string, run string")
     per_run = moments.join(owners, "grp").drop("grp").withColumnRenamed("run", "grp")
