@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stepfit.operators.cleaning import clean_observations, valid_examples
 from stepfit.session import table_root
@@ -27,7 +26,3 @@ def clean_obs(spark: SparkSession, data_dir: str, extra=("series", "recorded_at"
 
 def valid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_examples(read_example_pairs(spark, data_dir))
-
-
-def round_off(c, digits: int = 12):
-    return F.round(c, digits)

@@ -27,7 +27,7 @@ def clean_rows(data_dir):
 
 def run_method(method, x, y, blocks, lr, epochs, gamma=0.9, theta=None, draws=None, state=None,
                start_epoch=1, after_block=None):
-    """Serial reference of every descent rule; rows must already be in visiting order.
+    """Serial, row-by-row version of every descent rule; rows must already be in visiting order.
 
     ``state`` is momentum's velocity or Adagrad's history; ``start_epoch`` and
     ``after_block`` resume after a saved position (batch resumes at the next epoch).
