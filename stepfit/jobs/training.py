@@ -15,6 +15,7 @@ from stepfit.jobs.common import clean_obs, publish, upsert_models
 from stepfit.operators import gradients
 from stepfit.operators.registry import current_series_models
 from stepfit.plans import fit as fitting
+from stepfit.plans.affine import fit_affine
 from stepfit.plans.examples import from_observations
 from stepfit.plans.moments_plan import Params
 from stepfit.sources.tables import read_table
@@ -48,7 +49,16 @@ def train_observations(spark: SparkSession, data_dir: str, method: str, lr: floa
     dlr, dep = DEFAULTS[method]
     lr, epochs = lr if lr is not None else dlr, epochs if epochs is not None else dep
     ex = from_observations(clean_obs(spark, data_dir, extra=()))
-    res = publish(_train(ex, method, lr, epochs), f"fit_{method}")
+    if method in ("sgd", "momentum"):
+        # Per-row methods also record the weights after every single update.
+        def write_rows(rows):
+            publish(rows.drop("grp").withColumn("method", F.lit(method)), "weight_traces_rows")
+
+        fitted = fit_affine(ex, method, 2, Params(method=method, lr=lr, epochs=epochs, gamma=MOMENTUM_GAMMA),
+                            row_trace=write_rows)
+        res = publish(fitted, f"fit_{method}")
+    else:
+        res = publish(_train(ex, method, lr, epochs), f"fit_{method}")
     publish(fitting.models(res, method).drop("grp"), "models_trained")
     publish(fitting.traces(res, method).drop("grp"), "weight_traces")
     final = res.where(F.col("kind") == "final")
@@ -165,7 +175,6 @@ def refit_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     without clean rows keeps its weights.  The refitted weights are added to
     the registry as new versions.
     """
-    from stepfit.plans.affine import fit_affine
     lr = DEFAULTS["sgd"][0]
     cur = current_series_models(read_table(spark, data_dir, "models"))
     clean = clean_obs(spark, data_dir, extra=("series",)).where(F.col("series").isNotNull())

@@ -26,6 +26,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,11 +158,13 @@ def replay_affine(pdf: pd.DataFrame, method: str, d: int, p: Params) -> list[tup
     d = D - 1 if method == "sgd" else (D - 1) // 2
     S = D - 1
     pdf = pdf.sort_values(["block", "first_ts", "first_key"])
-    block_maps, block_n = {}, {}
+    block_maps, block_n, stretches = {}, {}, {}
     for blk, g in pdf.groupby("block", sort=True):
         ms = np.stack([np.asarray(m, dtype=np.float64).reshape(D, D) for m in g["m"]])
         block_maps[int(blk)] = compose_in_order(ms)
         block_n[int(blk)] = int(g["n"].sum())
+        stretches[int(blk)] = list(zip(g["first_key"].tolist(), g["first_ts"].tolist(), list(ms)))
+    record = bool(p.extra.get("row_trace"))
     total = sum(block_n.values())
     if total == 0:
         return []
@@ -186,6 +189,12 @@ def replay_affine(pdf: pd.DataFrame, method: str, d: int, p: Params) -> list[tup
         for blk in sorted(block_maps):
             if e == p.start_epoch and p.after_block is not None and blk <= p.after_block:
                 continue
+            if record:
+                # The state entering each stretch lets a second pass expand it row by row.
+                t = s.copy()
+                for fk, fts, m in stretches[blk]:
+                    rows.append((grp, "stretch", e, blk, int(fk), t.tolist(), [float(fts)], None, None))
+                    t = m @ t
             s = block_maps[blk] @ s
             step += block_n[blk]
             rows.append((grp, "trace", e, blk, step, s[:d].tolist(),
@@ -209,11 +218,15 @@ def train_affine(summaries: DataFrame, method: str, d: int, params) -> DataFrame
 
 
 def fit_affine(examples: DataFrame, method: str, d: int, params, eta=None, gamma=None,
-               init: DataFrame | None = None) -> DataFrame:
+               init: DataFrame | None = None, row_trace=None) -> DataFrame:
     """SGD / momentum end to end.  ``eta``/``gamma`` default to the (single) Params' values.
 
     ``init`` (``grp, init``) gives per-group starting weights as a table, so warm
-    starts for many groups never travel through the driver.
+    starts for many groups never travel through the driver.  ``row_trace``, a
+    function taking a DataFrame (e.g. a table writer), receives the weights after
+    every single row update (``grp, epoch, block, key, weights``), expanded in
+    parallel from each stretch's starting state: as many rows as data rows
+    times epochs.
     """
     ex = examples
     if isinstance(params, Params):
@@ -228,7 +241,79 @@ def fit_affine(examples: DataFrame, method: str, d: int, params, eta=None, gamma
         ex = ex.withColumn("eta", lr_of)
     if "gamma" not in ex.columns:
         ex = ex.withColumn("gamma", gamma_of if method == "momentum" else F.lit(0.0))
-    summaries = affine_summaries(ex, method, d)
+    if not row_trace:
+        summaries = affine_summaries(ex, method, d)
+        if init is not None:
+            summaries = summaries.join(init.select("grp", "init"), "grp", "left")
+        return train_affine(summaries, method, d, params)
+    # Both passes must see the same ordered partitions, so the ordered rows are kept once.
+    src = ordered(ex.select("grp", "block", F.lit(0).cast("long").alias("ts"), "key", "features", "label", "eta",
+                            "gamma"), cols=("grp", "block", "ts", "key")).persist(StorageLevel.MEMORY_AND_DISK)
+    summaries = src.mapInArrow(_summaries_fn(method),
+                               "grp string, block int, first_key long, first_ts long, n long, m array<double>")
     if init is not None:
         summaries = summaries.join(init.select("grp", "init"), "grp", "left")
-    return train_affine(summaries, method, d, params)
+    if isinstance(params, Params):
+        params = Params(**{**params.__dict__, "extra": {**params.extra, "row_trace": True}})
+    else:
+        params = {g: Params(**{**p.__dict__, "extra": {**p.extra, "row_trace": True}}) for g, p in params.items()}
+    res = train_affine(summaries, method, d, params).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stretch start states: stretches x epochs rows, bounded by the partitioning, not by rows.
+    starts = {(r["grp"], int(r["block"]), int(r["step"])): [] for r in
+              res.where(F.col("kind") == "stretch").select("grp", "block", "step").collect()}
+    for r in res.where(F.col("kind") == "stretch").select("grp", "epoch", "block", "step", "weights").collect():
+        starts[(r["grp"], int(r["block"]), int(r["step"]))].append((int(r["epoch"]), list(r["weights"])))
+    bc = ex.sparkSession.sparkContext.broadcast(starts)
+    rows = src.mapInArrow(_row_trace_fn(method, bc), "grp string, epoch int, block int, key long, "
+                                                     "weights array<double>")
+    # The sink consumes the rows while the ordered partitions are still the persisted ones.
+    row_trace(rows)
+    src.unpersist()
+    bc.unpersist()
+    return res.where(F.col("kind") != "stretch")
+
+
+def _row_trace_fn(method: str, starts_bc):
+    def fn(batches):
+        starts = starts_bc.value
+        pending = None  # (grp, block, first_key) of the run in progress, its rows and states
+        buf = {"x": [], "y": [], "key": [], "eta": None, "gamma": None}
+
+        def emit(run, buf):
+            out_g, out_e, out_b, out_k, out_w = [], [], [], [], []
+            g, b, fk = run
+            x, y, keys = np.array(buf["x"]), np.array(buf["y"]), buf["key"]
+            eta, gam = buf["eta"], buf["gamma"]
+            d = x.shape[1]
+            for epoch, state in starts.get(run, []):
+                st = np.asarray(state, dtype=np.float64)
+                th, v = st[:d].copy(), (st[d:2 * d].copy() if method == "momentum" else None)
+                for i in range(len(keys)):
+                    gr = 2.0 * (x[i] @ th - y[i]) * x[i]
+                    if method == "momentum":
+                        v = gam * v + eta * gr
+                        th = th - v
+                    else:
+                        th = th - eta * gr
+                    out_g.append(g); out_e.append(epoch); out_b.append(b); out_k.append(int(keys[i]))
+                    out_w.append(th.tolist())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(out_g, pa.string()), pa.array(out_e, pa.int32()), pa.array(out_b, pa.int32()),
+                 pa.array(out_k, pa.int64()), pa.array(out_w, pa.list_(pa.float64()))],
+                names=["grp", "epoch", "block", "key", "weights"])
+
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            cols = {c: rb.column(c).to_pylist() for c in ("grp", "block", "key", "features", "label", "eta", "gamma")}
+            for i in range(rb.num_rows):
+                run_id = (cols["grp"][i], int(cols["block"][i]))
+                if pending is None or run_id != pending[:2]:
+                    if pending is not None:
+                        yield emit(pending, buf)
+                    pending = (run_id[0], run_id[1], int(cols["key"][i]))
+                    buf = {"x": [], "y": [], "key": [], "eta": cols["eta"][i], "gamma": cols["gamma"][i]}
+                buf["x"].append(cols["features"][i]); buf["y"].append(cols["label"][i]); buf["key"].append(cols["key"][i])
+        if pending is not None:
+            yield emit(pending, buf)
+    return fn

@@ -170,3 +170,28 @@ def test_named_entry_points_match_fit(spark):
     b = fitting.fit_batch(ex, lr=2.5e-7, epochs=20).where("kind = 'final'").first()["weights"]
     want, _ = run_method("batch", x, y, blocks, 2.5e-7, 20)
     np.testing.assert_allclose(b, want, rtol=1e-9)
+
+
+@pytest.mark.parametrize("method", ["sgd", "momentum"])
+def test_row_trace_matches_serial_pass(spark, sf001, method):
+    from stepfit.jobs.common import clean_obs
+    from stepfit.plans.affine import fit_affine
+    from stepfit.plans.examples import from_observations
+    df = clean_rows(sf001)
+    x, y, ids = df[["v1", "v2"]].to_numpy(), df["w"].to_numpy(), df["obs_id"].to_numpy()
+    ex = from_observations(clean_obs(spark, sf001, extra=()))
+    collected = []
+    fit_affine(ex.repartition(5), method, 2, Params(method=method, lr=2.5e-7, epochs=2, gamma=0.9),
+               row_trace=lambda rows: collected.extend(rows.collect()))
+    got = {(r["epoch"], r["key"]): r["weights"] for r in collected}
+    assert len(got) == 2 * len(ids)
+    th, v = np.zeros(2), np.zeros(2)
+    for e in (1, 2):
+        for xi, yi, k in zip(x, y, ids):
+            g = 2 * (xi @ th - yi) * xi
+            if method == "momentum":
+                v = 0.9 * v + 2.5e-7 * g
+                th = th - v
+            else:
+                th = th - 2.5e-7 * g
+            np.testing.assert_allclose(got[(e, int(k))], th, rtol=1e-7, atol=1e-12)
