@@ -259,10 +259,10 @@ def fit_affine(examples: DataFrame, method: str, d: int, params, eta=None, gamma
         params = {g: Params(**{**p.__dict__, "extra": {**p.extra, "row_trace": True}}) for g, p in params.items()}
     res = train_affine(summaries, method, d, params).persist(StorageLevel.MEMORY_AND_DISK)
     # Stretch start states: stretches x epochs rows, bounded by the partitioning, not by rows.
-    starts = {(r["grp"], int(r["block"]), int(r["step"])): [] for r in
-              res.where(F.col("kind") == "stretch").select("grp", "block", "step").collect()}
+    starts: dict = {}
     for r in res.where(F.col("kind") == "stretch").select("grp", "epoch", "block", "step", "weights").collect():
-        starts[(r["grp"], int(r["block"]), int(r["step"]))].append((int(r["epoch"]), list(r["weights"])))
+        starts.setdefault((r["grp"], int(r["block"]), int(r["step"])), []).append(
+            (int(r["epoch"]), list(r["weights"])))
     bc = ex.sparkSession.sparkContext.broadcast(starts)
     rows = src.mapInArrow(_row_trace_fn(method, bc), "grp string, epoch int, block int, key long, "
                                                      "weights array<double>")
