@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +46,12 @@ def _split_answer(text: str) -> tuple[str, str]:
     return (" ".join(sentences[:-1]), sentences[-1]) if len(sentences) > 1 else (text, "")
 
 
+def _words(column: pa.Array) -> Texts:
+    return Texts(pc.utf8_lower(column), _SEPARATOR)
+
+
 def _codes(text: str) -> np.ndarray:
-    return Texts(pa.array([text]), _SEPARATOR, lower=True).hashes()
+    return _words(pa.array([text])).hashes()
 
 
 class ItemIndex:
@@ -106,16 +111,23 @@ class ItemIndex:
         hit, at = hit[good], at[good]
         owner = texts.text_of_word[hit]
         passage = (hit - texts.first[owner]) // PART_WORDS
-        owner, passage, at = (np.concatenate(x) for x in ((owner, owner), (passage, passage - 1), (at, at)))
-        use = passage >= np.where(texts.n_words[owner] > PART_WORDS, 0, -1)
-        row = np.unique(np.stack([owner[use], np.maximum(passage[use], 0), at[use]], axis=1), axis=0)
-        size = self.begin[row[:, 2] + 1] - self.begin[row[:, 2]]
-        offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        entry = np.repeat(self.begin[row[:, 2]], size) + offset
-        key = np.stack([np.repeat(row[:, 0], size), np.repeat(row[:, 1], size), self.block[entry]], axis=1)
-        pairs, group = np.unique(key, axis=0, return_inverse=True)
-        bound = np.bincount(group.ravel(), self.bound[entry], minlength=len(pairs))
-        return pairs[bound + self.rest[pairs[:, 2]] >= RETRIEVE] if len(pairs) else pairs
+        owner, passage, at = (np.concatenate(x) for x in ((owner, owner), (passage, np.maximum(passage - 1, 0)), (at, at)))
+        # Passages are numbered through all texts, and each of a passage's words counts once.
+        before = np.append(0, np.cumsum(texts.n_words // PART_WORDS + 1))
+        row = np.unique((before[owner] + passage) * len(self.begin) + at)
+        passage, at = np.divmod(row, len(self.begin))
+        size = self.begin[at + 1] - self.begin[at]
+        entry = np.repeat(self.begin[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        key = np.repeat(passage, size) * len(self.rest) + self.block[entry]
+        order = np.argsort(key)
+        key = key[order]
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else key
+        bound = np.add.reduceat(self.bound[entry[order]], start) if len(key) else self.bound[:0]
+        passage, block = np.divmod(key[start], max(1, len(self.rest)))
+        near = bound + self.rest[block] >= RETRIEVE - 1e-9
+        passage, block = passage[near], block[near]
+        owner = np.searchsorted(before, passage, side="right") - 1
+        return np.stack([owner, passage - before[owner], block], axis=1)
 
     def leaks(self, texts: Texts) -> list[tuple[int, int, float, float]]:
         """Text number, item, BM25 share and repeated share of each leak found."""
@@ -158,7 +170,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def query(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in passes(batches):
-                found = index.value.leaks(Texts(batch.column("text"), _SEPARATOR, lower=True))
+                found = index.value.leaks(_words(batch.column("text")))
                 owner, item, score, share = zip(*found, strict=True) if found else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(item, pa.int64()),

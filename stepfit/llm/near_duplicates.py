@@ -7,16 +7,20 @@ the shingle that hit it first.  Two texts then agree in a register with the
 probability Jaccard similarity of their weighted shingles.  A shingle stops as soon
 as its next arrival is later than every register's first one.
 
-Texts that agree in a whole band of registers are candidates.  A candidate pair is a
-link if the plain Jaccard similarity of its shingle sets reaches the threshold, and
-connected links form a class.
+Texts that agree in a whole band of registers share a bucket.  A pair is a link if the
+plain Jaccard similarity of its shingle sets reaches the threshold, and connected links
+form a class.  Buckets are not turned into all their pairs: members first meet the most
+central one, and where a bucket still holds several classes, its members meet those with
+which they share one of their rarest shingles, as two similar sets must.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepfit.llm.components import connected_components
@@ -28,7 +32,9 @@ SIMILARITY = 0.8
 #: 30 bands of 6 registers miss a pair of similarity 0.8 once in 9,000 times.
 BANDS, ROWS = 30, 6
 #: Rounds in which a bucket compares its members with one leader only.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
+#: Sets within this factor of each other's size share a size class.
+SIZE_STEP = 1.05
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -144,16 +150,53 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .mapInArrow(_similar(similarity), "a binary, b binary"))
 
 
+def _spread(batches):
+    for batch in batches:
+        sets = [np.frombuffer(v.as_buffer(), np.int32) for v in batch.column("shingles")]
+        size = np.array([len(x) for x in sets], np.int32)
+        row = pa.array(np.repeat(np.arange(len(sets)), size))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node").take(row), batch.column("part").take(row), pa.array(np.repeat(size, size)),
+             pa.array(np.concatenate([*sets, np.zeros(0, np.int32)]))], ["node", "part", "size", "shingle"])
+
+
+def _rare_pairs(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (node, part) in different parts that can reach the similarity.
+
+    With every set in the same order, rarest shingle first, two sets that share at least
+    ``need`` shingles share one among the first ``size - need + 1`` of each.  The larger
+    set looks up smaller ones by size class, because ``need`` depends on both sizes.
+    """
+    share = similarity / (1 + similarity)
+    rows = keep(nodes.join(sets, "node").select("node", "part", "shingles")
+                .mapInArrow(_spread, "node binary, part binary, size int, shingle int"), "spread")
+    often = rows.groupBy("shingle").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("node").orderBy("n", "shingle")
+    rows = rows.join(often, "shingle").withColumn("place", F.row_number().over(order)).where("n > 1")
+    rows = keep(rows.where(F.col("place") <= F.col("size") * (1 - similarity) + 1.001), "spread")
+
+    def size_class(size):
+        return F.floor(F.log(size) / math.log(SIZE_STEP) + 1e-6)
+
+    small = (rows.where(F.col("place") <= F.col("size") * (1 - 2 * share) + 1.001)
+             .select("shingle", size_class(F.col("size")).alias("class"), F.col("node").alias("b"),
+                     F.col("part").alias("b_part"), F.col("size").alias("b_size")))
+    least = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("class")) - 0.001, F.col("size") * similarity)
+    large = (rows.withColumn("class", F.explode(F.sequence(
+                size_class(F.greatest(F.lit(1.0), F.col("size") * similarity)), size_class(F.col("size")))))
+             .where(F.col("place") <= F.col("size") - share * (F.col("size") + least) + 1.001)
+             .select("shingle", "class", F.col("node").alias("a"), "part", "size"))
+    met = large.join(small, ["shingle", "class"]).where("part <> b_part and b_size <= size")
+    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
 def near_duplicate_classes(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY,
                            bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``class_id`` is the smallest doc_id of its class.
 
     Texts with the same words are one class, and so are all texts without words (null,
     empty or white space).  Exact copies are put together before banding, so a group of
-    many copies counts once.  Within a bucket, members are compared with one leader per
-    round; members of different components that are left after ``LEADER_ROUNDS`` rounds
-    are compared with each other, so no candidate pair between different components is
-    skipped.  A repeated doc_id gives repeated rows; a null doc_id stays null and names
+    many copies counts once.  A repeated doc_id gives repeated rows; a null doc_id stays null and names
     no class unless its whole class has none.  Other columns of ``docs`` are ignored.
     """
     docs = docs.select("doc_id", "text")
@@ -162,9 +205,11 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = SHINGLE, similarity:
     nodes = sketches.where(F.size("bands") > 0).groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     entries = nodes.select("node", F.explode("bands").alias("bucket")).where("bucket <> 0")
-    shared = (entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     buckets = keep(entries.join(shared, "bucket"), "buckets")
+    # An original shares buckets with more of its copies than they do with each other.
+    weight = buckets.groupBy("node").agg(F.sum("members").alias("weight"))
+    buckets = keep(buckets.join(weight, "node").select("bucket", "node", "weight"), "buckets")
 
     # Shingle sets of the texts that have a candidate, one text per node.
     wanted = (sketches.select("doc_id", "node").join(buckets.select("node").distinct(), "node")
@@ -175,23 +220,22 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = SHINGLE, similarity:
 
     links, parts = None, None
     for turn in range(LEADER_ROUNDS + 1):
-        open_ = buckets if parts is None else buckets.join(parts, "node", "left")
-        open_ = open_.withColumn("part", F.col("node") if parts is None else F.coalesce("component", "node"))
-        open_ = open_.select("bucket", "node", "part")
-        if turn:
-            split = open_.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-            open_ = keep(open_.join(split.select("bucket"), "bucket"), "open")
+        if parts is None:
+            open_ = buckets.withColumn("part", F.col("node"))
+        else:
+            known = buckets.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+            split = known.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+            open_ = keep(known.join(split.where("low < high").select("bucket"), "bucket"), "open")
             if open_.isEmpty():
                 break
         if turn < LEADER_ROUNDS:
-            leader = open_.groupBy("bucket").agg(F.min("node").alias("b"), F.min_by("part", "node").alias("b_part"))
-            pairs = open_.join(leader, "bucket").where("part <> b_part").select(F.col("node").alias("a"), "b")
+            leader = open_.groupBy("bucket").agg(F.max(F.struct("weight", "node", "part")).alias("top"))
+            met = open_.join(leader, "bucket")
+            pairs = met.where("part <> top.part").select(F.col("node").alias("a"), F.col("top.node").alias("b"))
             # A leader has met everyone else in its bucket and leaves it.
-            buckets = keep(open_.join(leader, (open_.bucket == leader.bucket) & (open_.node == leader.b), "left_anti")
-                           .select("bucket", "node"), "buckets")
+            buckets = keep(met.where("node <> top.node").select("bucket", "node", "weight"), "buckets")
         else:
-            other = open_.select("bucket", F.col("node").alias("b"), F.col("part").alias("b_part"))
-            pairs = open_.join(other, "bucket").where("node > b and part <> b_part").select(F.col("node").alias("a"), "b")
+            pairs = _rare_pairs(open_.select("node", "part").distinct(), sets, similarity)
         found = keep(_links(pairs.distinct(), sets, similarity), "links")
         links = found if links is None else links.union(found)
         parts = connected_components(links)
