@@ -62,7 +62,9 @@ def vec_normalize(a, eps: float = NORM_EPSILON) -> Column:
     """``a / sqrt(a·a + eps)``, the epsilon inside the root; null if any element is null."""
     a = _c(a)
     norm = F.sqrt(vec_norm_sq(a) + F.lit(eps))
-    return F.when(~F.exists(a, lambda p: p.isNull()), F.transform(a, lambda p: p / norm))
+    # The norm is bound as the only element of an outer array, so it is computed once per vector.
+    scaled = F.transform(F.array(norm), lambda n: F.transform(a, lambda p: p / n))[0]
+    return F.when(~F.exists(a, lambda p: p.isNull()), scaled)
 
 
 def lit_vector(values) -> Column:

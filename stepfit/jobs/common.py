@@ -15,6 +15,11 @@ def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     return write_and_read(df, root or table_root(df.sparkSession), name)
 
 
+def upsert_rows(df: DataFrame, name: str, keys: list[str], root: str | None = None) -> DataFrame:
+    """Replaces the rows of table ``name`` that share their ``keys`` with ``df``; keeps all others."""
+    return upsert(df, root or table_root(df.sparkSession), name, keys)
+
+
 def upsert_models(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Upserts model rows keyed by (scope, method) into table ``name``."""
     return upsert(df, root or table_root(df.sparkSession), name, ["scope", "method"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfit.jobs.common import clean_obs, publish
+from stepfit.jobs.common import clean_obs, publish, upsert_models
 from stepfit.operators import registry as reg
 from stepfit.operators.approx import quantiles
 from stepfit.sources.tables import read_table
@@ -16,8 +16,10 @@ def _models(spark, data_dir):
 
 
 def current_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current version per (scope, method); written as a new version of the registry table."""
-    return publish(reg.current_versions(_models(spark, data_dir)), "model_registry")
+    """One current version per (scope, method), upserted into the registry table."""
+    current = publish(reg.current_versions(_models(spark, data_dir)), "current_models")
+    upsert_models(current, "model_registry")
+    return current
 
 
 def model_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ order with rows by ascending obs_id.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stepfit.jobs.common import clean_obs, publish, upsert_models
+from stepfit.jobs.common import clean_obs, publish, upsert_models, upsert_rows
 from stepfit.operators import gradients
 from stepfit.operators.registry import current_series_models
 from stepfit.plans import fit as fitting
@@ -52,15 +52,15 @@ def train_observations(spark: SparkSession, data_dir: str, method: str, lr: floa
     if method in ("sgd", "momentum"):
         # Per-row methods also record the weights after every single update.
         def write_rows(rows):
-            publish(rows.drop("grp").withColumn("method", F.lit(method)), "weight_traces_rows")
+            upsert_rows(rows.drop("grp").withColumn("method", F.lit(method)), "weight_traces_rows", ["method"])
 
         fitted = fit_affine(ex, method, 2, Params(method=method, lr=lr, epochs=epochs, gamma=MOMENTUM_GAMMA),
                             row_trace=write_rows)
         res = publish(fitted, f"fit_{method}")
     else:
         res = publish(_train(ex, method, lr, epochs), f"fit_{method}")
-    publish(fitting.models(res, method).drop("grp"), "models_trained")
-    publish(fitting.traces(res, method).drop("grp"), "weight_traces")
+    upsert_rows(fitting.models(res, method).drop("grp"), "models_trained", ["method"])
+    upsert_rows(fitting.traces(res, method).drop("grp"), "weight_traces", ["method"])
     final = res.where(F.col("kind") == "final")
     return fitting.long_weights(final, ["status"]).select("feature_index", "weight", "status")
 
@@ -173,7 +173,7 @@ def refit_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The current models are joined to the step summaries as a table; a series
     without clean rows keeps its weights.  The refitted weights are added to
-    the registry as new versions.
+    the table ``model_versions``.
     """
     lr = DEFAULTS["sgd"][0]
     cur = current_series_models(read_table(spark, data_dir, "models"))
@@ -181,11 +181,19 @@ def refit_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = from_observations(clean.join(cur.select(F.col("scope").alias("series")), "series", "left_semi"), grp="series")
     init = cur.select(F.col("scope").alias("grp"), F.col("weights").alias("init"))
     res = fit_affine(ex, "sgd", 2, Params(method="sgd", lr=lr, epochs=1), init=init)
-    fitted = res.where(F.col("kind") == "final").select(F.col("grp").alias("scope"), F.col("weights").alias("fitted"))
-    out = cur.join(fitted, "scope", "left").select(
-        F.col("scope").alias("series"), "model_id", F.coalesce("fitted", "weights").alias("weights"))
+    fitted = res.where(F.col("kind") == "final").select(
+        F.col("grp").alias("scope"), F.col("weights").alias("fitted"), F.col("n_rows").alias("fitted_rows"),
+        F.col("status").alias("fitted_status"))
+    out = cur.select("scope", "model_id", "weights").join(fitted, "scope", "left").select(
+        F.col("scope").alias("series"), "model_id", F.coalesce("fitted", "weights").alias("weights"),
+        "fitted_rows", "fitted_status")
     out = publish(out, "refit_from_registry")
-    publish(out.select(F.col("series").alias("scope"), F.lit("sgd_refit").alias("method"), "weights",
-                       F.col("model_id").alias("parent_model_id"), F.current_timestamp().alias("trained_at")),
-            "model_versions_added")
+    # Full versions, in the columns of ``models``.  There is one row per series, so one task can number them.
+    last = read_table(spark, data_dir, "models").agg(F.coalesce(F.max("model_id"), F.lit(0))).first()[0]
+    new = out.where("fitted_status is not null")
+    upsert_models(new.select(
+        (F.lit(last) + F.row_number().over(Window.orderBy("series"))).cast("bigint").alias("model_id"),
+        F.col("series").alias("scope"), F.lit("sgd_refit").alias("method"), "weights",
+        F.col("fitted_rows").cast("bigint").alias("n_rows"), F.col("fitted_status").alias("status"),
+        F.current_timestamp().alias("trained_at")), "model_versions")
     return fitting.long_weights(out, ["series", "model_id"]).select("series", "feature_index", "model_id", "weight")

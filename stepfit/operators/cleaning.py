@@ -36,9 +36,11 @@ def clean_observations(obs: DataFrame, extra: tuple[str, ...] = ("series", "reco
     ``series`` (when kept) is normalised with :func:`normalize_series`.
     """
     fields = ["ingested_at", "v1", "v2", "w"] + [c for c in extra if c not in ("ingested_at", "v1", "v2", "w")]
+    # Of copies that differ only in their series, one that has a series wins.
+    keys = [k for f in fields for k in ([F.col(f).isNull().alias("no_series"), f] if f == "series" else [f])]
     best = (obs.where(valid_observation())
             .groupBy("obs_id")
-            .agg(F.min(F.struct(*fields)).alias("r")))
+            .agg(F.min(F.struct(*keys)).alias("r")))
     cols = [F.col("obs_id")]
     for f in ("v1", "v2", "w"):
         cols.append(F.col(f"r.{f}").alias(f))

@@ -40,9 +40,14 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark))
 
 
+_LAST_STAMP = 0
+
+
 def run_stamp() -> str:
-    """A sortable, unique name for one run's output folder."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
+    """A unique name for one run's output folder; names sort in the order in which they were made."""
+    global _LAST_STAMP
+    _LAST_STAMP = max(time.time_ns(), _LAST_STAMP + 1)
+    return f"{_LAST_STAMP:020d}-{uuid.uuid4().hex[:10]}"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

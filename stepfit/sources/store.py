@@ -10,8 +10,12 @@ left behind, and a job that dies halfway never exposes a half-written version
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stepfit.session import run_stamp
+from stepfit.session import run_stamp, scratch_dir
+
+#: Groups whose weights are sent to every executor, at most; a row has a few numbers and a key.
+BROADCAST_GROUPS = 100_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,6 +61,17 @@ def write_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Joins ``rows`` with a table of one row per group, without moving the rows if that table is small.
+
+    The groups are written first and their number is checked.  Up to ``BROADCAST_GROUPS`` of
+    them are broadcast, so a group with a large share of the rows stays spread over all tasks;
+    beyond that, Spark chooses the join and splits skewed groups.
+    """
+    groups = write_and_read(groups, scratch_dir(rows.sparkSession, "groups"), "groups")
+    return rows.join(F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups, keys)
+
+
 def upsert(df: DataFrame, root: str, name: str, keys: list[str]) -> DataFrame:
     """New version of ``name``: the latest version's rows whose ``keys`` are not in ``df``, plus ``df``.
 
