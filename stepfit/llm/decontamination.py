@@ -32,7 +32,7 @@ RETRIEVE = 0.6
 OVERLAP, SHINGLE = 0.8, 5
 #: Items of one index, which is broadcast; more items make more indexes, queried one after another.
 INDEX_ITEMS = 5000
-BLOCK = 8
+BLOCK = 4
 K1, B = 1.2, 0.75
 
 #: Everything but digits, letters and bytes of other characters separates words here.
@@ -67,7 +67,7 @@ class ItemIndex:
         counts = [Counter(codes.tolist()) for _, codes in parts]
         held = Counter(code for count in counts for code in count)
         mean = sum(len(codes) for _, codes in parts) / max(1, len(parts))
-        self.entries: list[tuple[np.ndarray, np.ndarray]] = []
+        self.entries: list[list[tuple[int, float]]] = []
         bound: dict[tuple[int, int], float] = {}
         self.rest = np.zeros(-(-len(parts) // BLOCK))
         for i, count in enumerate(counts):
@@ -75,7 +75,7 @@ class ItemIndex:
             n, df = np.array(list(count.values()), float), np.array([held[c] for c in count], float)
             weight = np.log(1 + (len(parts) - df + 0.5) / (df + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * n.sum() / mean))
             weight /= weight.sum()
-            self.entries.append((code, weight))
+            self.entries.append(list(zip(code.tolist(), weight.tolist(), strict=True)))
             # The heaviest words, up to 0.9 of the score, drive the search; the rest is added to the bound.
             order = np.argsort(-weight)
             heavy = order[:int(np.searchsorted(np.cumsum(weight[order]), 0.9)) + 1]
@@ -114,7 +114,9 @@ class ItemIndex:
         owner, passage, at = (np.concatenate(x) for x in ((owner, owner), (passage, np.maximum(passage - 1, 0)), (at, at)))
         # Passages are numbered through all texts, and each of a passage's words counts once.
         before = np.append(0, np.cumsum(texts.n_words // PART_WORDS + 1))
-        row = np.unique((before[owner] + passage) * len(self.begin) + at)
+        row = (before[owner] + passage) * len(self.begin) + at
+        row.sort()
+        row = row[np.append(True, row[1:] != row[:-1])] if len(row) else row
         passage, at = np.divmod(row, len(self.begin))
         size = self.begin[at + 1] - self.begin[at]
         entry = np.repeat(self.begin[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -134,10 +136,9 @@ class ItemIndex:
         hashes, found = texts.hashes(), {}
         for owner, passage, block in self.candidates(texts, hashes).tolist():
             first, last = texts.first[owner], texts.first[owner + 1]
-            words = hashes[first + passage * PART_WORDS:min(last, first + (passage + 2) * PART_WORDS)]
+            words = set(hashes[first + passage * PART_WORDS:min(last, first + (passage + 2) * PART_WORDS)].tolist())
             for i in range(block * BLOCK, min(len(self.entries), (block + 1) * BLOCK)):
-                code, weight = self.entries[i]
-                score = float(weight[np.isin(code, words)].sum())
+                score = sum(weight for code, weight in self.entries[i] if code in words)
                 if score >= RETRIEVE and score > found.get((owner, self.item[i]), (0.0, 0.0))[0]:
                     share = self._repeated(self.item[i], hashes[first:last])
                     if share >= OVERLAP:
