@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stepfit.llm.tables import read
+from stepfit.llm.tables import keep, read
 
 #: Elements without content of their own that only break a line of text or not at all.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -40,6 +40,8 @@ _SPACE = re.compile(r"\s+")
 
 #: Share of a host's pages that a class needs, and of the running text that the main slot needs.
 SUPPORT, HOLDS = 0.6, 0.9
+#: Hosts whose slots are sent to every executor, at most; beyond that Spark chooses the join.
+HOSTS = 100_000
 
 
 def elements(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
@@ -138,7 +140,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    slots = page_templates(rows.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html"))
+    slots = keep(page_templates(rows.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")), "templates")
+    slots = F.broadcast(slots) if slots.count() <= HOSTS else slots
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
