@@ -1,16 +1,22 @@
 """Jobs that train the runs requested in ``training_runs``.
 
-Run requests are configuration (the table stays small), so their validated
-settings are read on the driver; the training data never is.  All runs of one
-method family train together in one distributed job: the run id becomes the
-group key, so e.g. every SGD run shares one ordered pass.
+The driver reads the settings of a bounded group of runs at a time, and never the
+training data.  All runs of one method family in a group train together in one
+distributed job: the run id becomes the group key, so e.g. every SGD run shares one
+ordered pass.  Trained families are saved at once, so a stopped job goes on from there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from hashlib import sha256
+from itertools import islice
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stepfit.functions.sampling import poisson_inverse_by_mean, seeded_uniform
 from stepfit.jobs.common import clean_obs, publish
@@ -21,10 +27,14 @@ from stepfit.plans import fit as fitting
 from stepfit.plans.affine import affine_summaries, train_affine
 from stepfit.plans.moments_plan import RESULT_SCHEMA, Params, block_moments, train_moments
 from stepfit.plans.serial import fit_serial
+from stepfit.session import table_root
+from stepfit.sources.store import list_versions, modified, write_version
 from stepfit.sources.tables import read_example_pairs, read_table
 
-# Runs per job above which the configuration would no longer be "small".
-MAX_RUNS = 100000
+#: Runs whose settings the driver holds at a time; every such group is trained and saved before the next.
+RUNS_AT_ONCE = 1000
+#: Methods whose runs train together; those of the first family share their block moments.
+FAMILIES = (("batch", "minibatch", "adagrad"), ("minibatch_resampled",), ("sgd",), ("momentum",), ("normalized",))
 
 
 def validate_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +92,9 @@ def _run_examples(spark, data_dir, runs: list[dict], sources: dict) -> DataFrame
         "block"), "features", "label")
 
 
-def _params(r: dict, ck: dict | None) -> Params:
+def _params(r: dict) -> Params:
+    """Settings of a run, which starts from its ``checkpoint`` if it has one."""
+    ck = r.get("checkpoint")
     p = Params(method=r["method_norm"], lr=float(r["lr"]), epochs=int(r["epochs"]),
                gamma=float(r["gamma"]) if r["gamma"] is not None else 0.0)
     if ck is not None:
@@ -95,64 +107,55 @@ def _params(r: dict, ck: dict | None) -> Params:
     return p
 
 
-def _train_runs(spark, data_dir, runs: list[dict], checkpoints: dict) -> DataFrame | None:
-    if not runs:
-        return None
-    sources = _sources(spark, data_dir)
-    others = [r for r in runs if r["method_norm"] not in ("batch", "minibatch", "adagrad")]
-    ex = _run_examples(spark, data_dir, others, sources) if others else None
-    if ex is None:
-        ex = spark.createDataFrame([], "grp string, key long, block int, features array<double>, label double")
-    # The per-row method families read the same run-keyed rows; join them once.
-    ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
-    by_method: dict = {}
-    for r in runs:
-        by_method.setdefault(r["method_norm"], []).append(r)
-    results = []
-    shared = [r for r in runs if r["method_norm"] in ("batch", "minibatch", "adagrad")]
-    if shared:
-        results.append(_train_shared_moments(spark, data_dir, shared, checkpoints, sources))
-    for method, rs in by_method.items():
-        params = {str(r["run_id"]): _params(r, checkpoints.get(r["run_id"])) for r in rs}
-        sub = ex.where(F.col("grp").isin(list(params)))
-        if method in ("batch", "minibatch", "adagrad"):
-            continue
-        elif method == "minibatch_resampled":
-            cfg = spark.createDataFrame(
-                [(str(r["run_id"]), int(r["epochs"]), int(r["seed"] if r["seed"] is not None else 0),
-                  float(r["fraction"])) for r in rs],
-                "grp string, epochs int, seed long, fraction double")
-            x = sub.join(cfg, "grp").select("*", F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
-            x = x.withColumn("_u", seeded_uniform(F.col("seed"), F.col("epoch"), F.col("key")))
-            draws = poisson_inverse_by_mean(F.col("_u"), F.col("fraction"), [float(r["fraction"]) for r in rs])
-            x = x.withColumn("draws", draws).where(F.col("draws") > 0).drop("_u")
-            n_rows = sub.groupBy("grp").agg(F.count(F.lit(1)).alias("n_rows"))
-            results.append(train_moments(block_moments(x, weight_col="draws", epoch_col="epoch"), None, params,
-                                         n_rows=n_rows))
-        elif method in ("sgd", "momentum"):
-            cfg = spark.createDataFrame([(str(r["run_id"]), float(r["lr"]),
-                                          float(r["gamma"]) if method == "momentum" else 0.0) for r in rs],
-                                        "grp string, eta double, gamma double")
-            results.append(train_affine(affine_summaries(sub.join(cfg, "grp"), method, None), method, None, params))
-        elif method == "normalized":
-            results.append(fit_serial(sub, None, params))
-    results = [r for r in results if r is not None]
-    cached = [ex] + list(sources.values())
-    if not results:
-        for c in cached:
-            c.unpersist()
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out, cached
+def _moments(spark, data_dir, runs: list[dict], sources: dict, expand=None, **columns) -> DataFrame:
+    """Block moments of the runs' rows, after ``expand`` if given."""
+    # Observation runs have two features (JVM sums); example-pair tasks vary (NumPy on Arrow).
+    parts = []
+    for src, d in (("observations", 2), ("example_pairs", None)):
+        chosen = [r for r in runs if r["source_norm"] == src]
+        if chosen:
+            ex = _run_examples(spark, data_dir, chosen, sources)
+            parts.append(block_moments(expand(ex) if expand else ex, d, **columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _train_resampled(spark, data_dir, runs: list[dict], params: dict, sources: dict) -> DataFrame:
+    cfg = spark.createDataFrame(
+        [(str(r["run_id"]), int(r["epochs"]), int(r["seed"] if r["seed"] is not None else 0), float(r["fraction"]))
+         for r in runs], "grp string, epochs int, seed long, fraction double")
+
+    def drawn(ex: DataFrame) -> DataFrame:
+        x = ex.join(F.broadcast(cfg), "grp").select("*", F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
+        x = x.withColumn("_u", seeded_uniform(F.col("seed"), F.col("epoch"), F.col("key")))
+        draws = poisson_inverse_by_mean(F.col("_u"), F.col("fraction"), [float(r["fraction"]) for r in runs])
+        return x.withColumn("draws", draws).where(F.col("draws") > 0).drop("_u")
+
+    n_rows = _run_examples(spark, data_dir, runs, sources).groupBy("grp").agg(F.count(F.lit(1)).alias("n_rows"))
+    moments = _moments(spark, data_dir, runs, sources, drawn, weight_col="draws", epoch_col="epoch")
+    return train_moments(moments, None, params, n_rows=n_rows)
+
+
+def _train_family(spark, data_dir, runs: list[dict], sources: dict) -> DataFrame:
+    """Trains runs of one entry of ``FAMILIES``."""
+    method = runs[0]["method_norm"]
+    if method in FAMILIES[0]:
+        return _train_shared_moments(spark, data_dir, runs, sources)
+    params = {str(r["run_id"]): _params(r) for r in runs}
+    if method == "minibatch_resampled":
+        return _train_resampled(spark, data_dir, runs, params, sources)
+    ex = _run_examples(spark, data_dir, runs, sources)
+    if method == "normalized":
+        return fit_serial(ex, None, params)
+    cfg = spark.createDataFrame([(g, float(p.lr), p.gamma if method == "momentum" else 0.0) for g, p in params.items()],
+                                "grp string, eta double, gamma double")
+    return train_affine(affine_summaries(ex.join(F.broadcast(cfg), "grp"), method, None), method, None, params)
 
 
 def _data_key(r: dict) -> tuple:
     return (r["source_norm"], r["scope"], int(r["n_blocks"]))
 
 
-def _train_shared_moments(spark, data_dir, runs: list[dict], checkpoints: dict, sources: dict) -> DataFrame:
+def _train_shared_moments(spark, data_dir, runs: list[dict], sources: dict) -> DataFrame:
     """Batch, mini-batch and Adagrad runs, with one moments scan per distinct training set.
 
     Runs that read the same rows with the same block count differ only in their
@@ -162,70 +165,75 @@ def _train_shared_moments(spark, data_dir, runs: list[dict], checkpoints: dict,
     keys = sorted({_data_key(r) for r in runs}, key=repr)
     index = {k: i for i, k in enumerate(keys)}
     sets = [{"run_id": i, "source_norm": k[0], "scope": k[1], "n_blocks": k[2]} for k, i in index.items()]
-    # Observation runs have two features (JVM sums); example-pair tasks vary (NumPy on Arrow).
-    parts = []
-    for src, d in (("observations", 2), ("example_pairs", None)):
-        chosen = [x for x in sets if x["source_norm"] == src]
-        if chosen:
-            parts.append(block_moments(_run_examples(spark, data_dir, chosen, sources), d))
-    moments = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     owners = spark.createDataFrame([(str(index[_data_key(r)]), str(r["run_id"])) for r in runs],
                                    "grp string, run string")
-    per_run = moments.join(owners, "grp").drop("grp").withColumnRenamed("run", "grp")
-    params = {str(r["run_id"]): _params(r, checkpoints.get(r["run_id"])) for r in runs}
-    return train_moments(per_run, None, params)
-
-
-def _valid_runs(spark, data_dir) -> list[dict]:
-    runs = validate(read_table(spark, data_dir, "training_runs")).where("valid")
-    rows = runs.limit(MAX_RUNS + 1).collect()
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} training runs in one request table")
-    out = []
-    for r in rows:
-        d = r.asDict()
-        d["n_blocks"] = d["n_blocks"] if d["n_blocks"] is not None else 10
-        out.append(d)
-    return out
-
-
-def _finish(trained, runs: list[dict], tag: str) -> DataFrame:
-    if trained is None or not runs:
-        spark = SparkSession.getActiveSession()
-        return spark.createDataFrame([], "run_id long, feature_index int, weight double, status string")
-    if isinstance(trained, tuple):
-        res, cached = trained
-    else:
-        res, cached = trained, None
-    method_of = F.create_map(*[x for r in runs for x in (F.lit(str(r["run_id"])), F.lit(r["method_norm"]))])
-    res = publish(res, f"run_results_{tag}")
-    for c in cached or []:
-        c.unpersist()
-    publish(res.where(F.col("kind") == "final").select(
-        F.col("grp").cast("long").alias("run_id"), method_of[F.col("grp")].alias("method"), "weights", "n_rows",
-        "status"), f"run_models_{tag}")
-    publish(res.where(F.col("kind") == "trace").select(
-        F.col("grp").cast("long").alias("run_id"), "epoch", "block", "step", "weights", "state"),
-        f"run_checkpoints_{tag}")
-    final = res.where(F.col("kind") == "final")
-    return fitting.long_weights(final, ["grp", "status"]).select(
-        F.col("grp").cast("long").alias("run_id"), "feature_index", "weight", "status")
+    per_run = (_moments(spark, data_dir, sets, sources).join(owners, "grp").drop("grp")
+               .withColumnRenamed("run", "grp"))
+    return train_moments(per_run, None, {str(r["run_id"]): _params(r) for r in runs})
+
+
+def _groups(requests: DataFrame) -> Iterator[list[dict]]:
+    """The requests in groups of at most ``RUNS_AT_ONCE``, by run id."""
+    rows = requests.orderBy("run_id").toLocalIterator()
+    while chunk := [r.asDict() for r in islice(rows, RUNS_AT_ONCE)]:
+        for r in chunk:
+            r["n_blocks"] = r["n_blocks"] if r["n_blocks"] is not None else 10
+        yield chunk
+
+
+def _newest(spark, name: str) -> str:
+    """Name of the newest version of a table, or an empty string; later versions have larger names."""
+    return ([""] + list_versions(spark, table_root(spark), name))[-1].rsplit("/", 1)[-1]
+
+
+def _train_and_save(spark, data_dir, requests: DataFrame, tag: str) -> DataFrame:
+    """Trains the requested runs and publishes ``run_checkpoints_<tag>`` and ``run_models_<tag>``.
+
+    Each method family is saved as soon as it is trained.  If the job is stopped, the next
+    call with the same requests on the same input files takes saved families as they are
+    and trains the others.  After a job has published its models, the next one starts anew.
+    """
+    root, finished = table_root(spark), _newest(spark, f"run_models_{tag}")
+    inputs = [modified(spark, f"{data_dir.rstrip('/')}/{t}.parquet") for t in ("observations", "example_pairs")]
+    sources, paths = None, []
+    for group in _groups(requests):
+        for family in FAMILIES:
+            runs = [r for r in group if r["method_norm"] in family]
+            if not runs:
+                continue
+            name = f"run_progress_{tag}/{sha256(repr((data_dir, inputs, runs)).encode()).hexdigest()}"
+            if _newest(spark, name) <= finished:
+                sources = sources or _sources(spark, data_dir)
+                method_of = F.create_map(*[F.lit(x) for r in runs for x in (str(r["run_id"]), r["method_norm"])])
+                trained = _train_family(spark, data_dir, runs, sources)
+                write_version(trained.withColumn("method", method_of[F.col("grp")]), root, name)
+            paths.append(list_versions(spark, root, name)[-1])
+    for cached in (sources or {}).values():
+        cached.unpersist()
+    schema = T.StructType([*RESULT_SCHEMA.fields, T.StructField("method", T.StringType())])
+    res = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    res = res.withColumn("run_id", F.col("grp").cast("long"))
+    publish(res.where("kind = 'trace'").select("run_id", "epoch", "block", "step", "weights", "state"),
+            f"run_checkpoints_{tag}")
+    final = res.where("kind = 'final'")
+    publish(final.select("run_id", "method", "weights", "n_rows", "status"), f"run_models_{tag}")
+    return fitting.long_weights(final, ["run_id", "status"]).select("run_id", "feature_index", "weight", "status")
+
+
+def _valid_runs(spark, data_dir) -> DataFrame:
+    return validate(read_table(spark, data_dir, "training_runs")).where("valid")
 
 
 def run_configured_trainings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains every valid requested run from zero; publishes models, traces and rejected runs."""
     publish(validate(read_table(spark, data_dir, "training_runs")).where(~F.col("valid")), "rejected_runs")
-    runs = _valid_runs(spark, data_dir)
-    return _finish(_train_runs(spark, data_dir, runs, {}), runs, "configured")
+    return _train_and_save(spark, data_dir, _valid_runs(spark, data_dir), "configured")
 
 
 def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continues every valid run that has a usable checkpoint from that checkpoint."""
-    runs = _valid_runs(spark, data_dir)
     dims = task_dimensions(read_example_pairs(spark, data_dir))
-    ck = latest_usable_checkpoints(read_table(spark, data_dir, "checkpoints"),
-                                   read_table(spark, data_dir, "training_runs"), dims)
-    valid_ids = [r["run_id"] for r in runs]
-    cks = {r["run_id"]: r.asDict() for r in ck.where(F.col("run_id").isin(valid_ids)).collect()} if valid_ids else {}
-    runs = [r for r in runs if r["run_id"] in cks]
-    return _finish(_train_runs(spark, data_dir, runs, cks), runs, "resumed")
+    latest = latest_usable_checkpoints(read_table(spark, data_dir, "checkpoints"),
+                                       read_table(spark, data_dir, "training_runs"), dims)
+    latest = latest.select("run_id", F.struct("epoch", "block", "step", "weights", "velocity", "accum").alias("checkpoint"))
+    return _train_and_save(spark, data_dir, _valid_runs(spark, data_dir).join(latest, "run_id"), "resumed")

@@ -24,6 +24,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def modified(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Time of the last change of a file or folder and the bytes in it."""
+    fs, at = _fs(spark, path)
+    return fs.getFileStatus(at).getModificationTime(), fs.getContentSummary(at).getLength()
+
+
 def list_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
     fs, base = _fs(spark, f"{root}/{name}")

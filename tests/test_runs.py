@@ -3,6 +3,7 @@
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
 from stepfit.jobs import runs
 from stepfit.jobs.sql import reference_queries
@@ -109,3 +110,30 @@ def test_resumed_runs(spark, sf001):
             np.testing.assert_allclose(w, want, rtol=rel, atol=1e-9)
             checked += 1
     assert checked > 3
+
+
+def test_a_stopped_job_keeps_finished_families(spark, sf001, monkeypatch):
+    trained = []
+    train = runs._train_family
+
+    def stops_at(method):
+        def run(spark, data_dir, requests, sources):
+            if requests[0]["method_norm"] == method:
+                raise RuntimeError("stopped")
+            trained.append({r["run_id"] for r in requests})
+            return train(spark, data_dir, requests, sources)
+        return run
+
+    few = runs._valid_runs(spark, sf001).where("method_norm in ('batch', 'minibatch', 'sgd')")
+    monkeypatch.setattr(runs, "_train_family", stops_at("sgd"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        runs._train_and_save(spark, sf001, few, "restarted")
+    monkeypatch.setattr(runs, "_train_family", stops_at(None))
+    first = runs._train_and_save(spark, sf001, few, "restarted").collect()
+    assert len(trained) == 2 and not trained[0] & trained[1]
+    # A finished job starts anew, here with the requests in several groups.
+    monkeypatch.setattr(runs, "RUNS_AT_ONCE", 2)
+    again = runs._train_and_save(spark, sf001, few, "restarted").collect()
+    assert len(trained) > 3
+    assert {(r.run_id, r.feature_index): r.weight for r in again} == pytest.approx(
+        {(r.run_id, r.feature_index): r.weight for r in first}, nan_ok=True)
