@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from stepfit.operators.cleaning import clean_observations, valid_examples
 from stepfit.session import table_root
-from stepfit.sources.store import upsert, write_and_read
+from stepfit.sources.store import read_latest, upsert, write_and_read
 from stepfit.sources.tables import read_example_pairs, read_observations
 
 
@@ -25,6 +26,25 @@ def upsert_models(df: DataFrame, name: str, root: str | None = None) -> DataFram
     return upsert(df, root or table_root(df.sparkSession), name, ["scope", "method"])
 
 
+def add_model_versions(new: DataFrame, models: DataFrame) -> DataFrame:
+    """Adds fitted models to the registry as new versions and returns the table of added versions.
+
+    ``new`` has ``scope, method, weights, n_rows, status``.  Versions get ids above those of
+    ``models`` and of all versions added before; every earlier version stays as it is.  There
+    is about one row per scope, so one task can number them.
+    """
+    spark = new.sparkSession
+    ids, earlier = models.select("model_id"), read_latest(spark, table_root(spark), "model_versions")
+    if earlier is not None:
+        ids = ids.unionByName(earlier.select("model_id"))
+    last = ids.agg(F.coalesce(F.max("model_id"), F.lit(0))).first()[0]
+    number = F.row_number().over(Window.orderBy("scope", "method"))
+    return upsert_rows(new.select(
+        (F.lit(last) + number).cast("bigint").alias("model_id"), "scope", "method", "weights",
+        F.col("n_rows").cast("bigint").alias("n_rows"), "status", F.current_timestamp().alias("trained_at")),
+        "model_versions", ["model_id"])
+
+
 def clean_obs(spark: SparkSession, data_dir: str, extra=("series", "recorded_at")) -> DataFrame:
     return clean_observations(read_observations(spark, data_dir), tuple(extra))
 

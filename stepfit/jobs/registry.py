@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stepfit.jobs.common import clean_obs, publish, upsert_models
 from stepfit.operators import registry as reg
 from stepfit.operators.approx import quantiles
+from stepfit.sources.store import join_groups
 from stepfit.sources.tables import read_table
 
 
@@ -48,3 +49,19 @@ def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _scored(spark, data_dir).withColumn("a", F.abs("residual"))
     q = quantiles(s, ["series"], "a", [0.5, 0.9, 0.99], ["q50", "q90", "q99"])
     return q.select("series", F.col("n").alias("n_rows"), "q50", "q90", "q99")
+
+
+def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each model version on the rows recorded while it was in force.
+
+    No version is judged on rows older than itself, and each row counts for one version at
+    most.  The versions are a small table joined by series; the time condition is part of
+    that join, so a row never multiplies by the versions of its series.
+    """
+    clean = clean_obs(spark, data_dir).where("series is not null and recorded_at is not null")
+    versions = reg.models_in_force(_models(spark, data_dir)).withColumnRenamed("scope", "series")
+    judged = join_groups(clean, versions, ["series"]).where(
+        "recorded_at >= since and (until is null or recorded_at < until)")
+    r = F.col("v1") * F.col("weights")[0] + F.col("v2") * F.col("weights")[1] - F.col("w")
+    return judged.select("model_id", "series", r.alias("r")).groupBy("model_id", "series").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("r").alias("mean_residual"), F.avg(F.col("r") * F.col("r")).alias("mse"))

@@ -8,10 +8,10 @@ order with rows by ascending obs_id.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfit.jobs.common import clean_obs, publish, upsert_models, upsert_rows
+from stepfit.jobs.common import add_model_versions, clean_obs, publish, upsert_models, upsert_rows
 from stepfit.operators import gradients
 from stepfit.operators.registry import current_series_models
 from stepfit.plans import fit as fitting
@@ -188,12 +188,7 @@ def refit_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("scope").alias("series"), "model_id", F.coalesce("fitted", "weights").alias("weights"),
         "fitted_rows", "fitted_status")
     out = publish(out, "refit_from_registry")
-    # Full versions, in the columns of ``models``.  There is one row per series, so one task can number them.
-    last = read_table(spark, data_dir, "models").agg(F.coalesce(F.max("model_id"), F.lit(0))).first()[0]
-    new = out.where("fitted_status is not null")
-    upsert_models(new.select(
-        (F.lit(last) + F.row_number().over(Window.orderBy("series"))).cast("bigint").alias("model_id"),
+    add_model_versions(out.where("fitted_status is not null").select(
         F.col("series").alias("scope"), F.lit("sgd_refit").alias("method"), "weights",
-        F.col("fitted_rows").cast("bigint").alias("n_rows"), F.col("fitted_status").alias("status"),
-        F.current_timestamp().alias("trained_at")), "model_versions")
+        F.col("fitted_rows").alias("n_rows"), F.col("fitted_status").alias("status")), read_table(spark, data_dir, "models"))
     return fitting.long_weights(out, ["series", "model_id"]).select("series", "feature_index", "model_id", "weight")

@@ -2,8 +2,8 @@
 
 Observations: a row is trainable when v1, v2 and w are all non-null and finite.
 Among trainable rows sharing an ``obs_id`` the one with the earliest
-``ingested_at`` wins, ties to the smallest (v1, v2, w).  The choice is a
-``min`` over a struct, which Spark aggregates partially on the map side, so the
+``ingested_at`` wins, ties to the smallest (v1, v2, w, series, recorded_at) with
+nulls last.  The choice is a ``min`` over a struct, which Spark aggregates partially on the map side, so the
 only shuffle is one hash exchange on ``obs_id`` (whose groups are tiny: a key
 repeats only when a row was copied or re-sent).
 
@@ -36,8 +36,10 @@ def clean_observations(obs: DataFrame, extra: tuple[str, ...] = ("series", "reco
     ``series`` (when kept) is normalised with :func:`normalize_series`.
     """
     fields = ["ingested_at", "v1", "v2", "w"] + [c for c in extra if c not in ("ingested_at", "v1", "v2", "w")]
-    # Of copies that differ only in their series, one that has a series wins.
-    keys = [k for f in fields for k in ([F.col(f).isNull().alias("no_series"), f] if f == "series" else [f])]
+    # Structs sort nulls first, so a flag before each column that can be null puts those last.
+    keys = [k for f in fields for k in ([F.col(f).isNull().alias(f"no_{f}"), f] if f in extra else [f])]
+    if "series" in extra:
+        obs = obs.withColumn("series", normalize_series(F.col("series")))
     best = (obs.where(valid_observation())
             .groupBy("obs_id")
             .agg(F.min(F.struct(*keys)).alias("r")))
@@ -47,8 +49,7 @@ def clean_observations(obs: DataFrame, extra: tuple[str, ...] = ("series", "reco
     for f in fields:
         if f in ("v1", "v2", "w"):
             continue
-        c = F.col(f"r.{f}")
-        cols.append((normalize_series(c) if f == "series" else c).alias(f))
+        cols.append(F.col(f"r.{f}").alias(f))
     return best.select(*cols)
 
 

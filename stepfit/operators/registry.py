@@ -11,7 +11,7 @@ skew-splitting shuffle join).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepfit.functions.vectors import all_finite
@@ -42,6 +42,19 @@ def current_series_models(models: DataFrame) -> DataFrame:
         "scope", "model_id", "weights")
 
 
+def models_in_force(models: DataFrame) -> DataFrame:
+    """Usable two-weight versions with their time in force: ``scope, model_id, weights, since, until``.
+
+    A version is in force from its ``trained_at`` until the next version of its scope, of any
+    method; ``until`` is null for the last one.  Of versions trained at the same moment, the
+    largest ``model_id`` counts.
+    """
+    picked = usable(models, 2).groupBy("scope", F.col("trained_at").alias("since")).agg(
+        F.max_by(F.struct("model_id", "weights"), "model_id").alias("m"))
+    following = F.lead("since").over(Window.partitionBy("scope").orderBy("since"))
+    return picked.select("scope", "m.model_id", "m.weights", "since", following.alias("until"))
+
+
 def current_usable_per_method(models: DataFrame) -> DataFrame:
     return _latest(usable(models), ["scope", "method"], ["model_id", "weights", "trained_at"]).select(
         "scope", "method", "model_id", "weights")
