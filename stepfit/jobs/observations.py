@@ -16,6 +16,7 @@ from stepfit.jobs.common import clean_obs, publish, upsert_models
 from stepfit.operators import approx, blocks, gradients, moments
 from stepfit.operators.cleaning import rejected_observations, validation_summary as _validation_summary
 from stepfit.plans.examples import from_observations
+from stepfit.plans.sweep import momentum_weights
 from stepfit.sources.tables import read_observations
 
 # Weights at which the fixed-weight diagnostics are evaluated.
@@ -147,6 +148,21 @@ def learning_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments.learning_rate_sweep(_series_clean(spark, data_dir), ["series"], SWEEP_LRS, 20)
 
 
+# Learning rates and momentum factors swept per series.
+MOMENTUM_LRS = [2.5e-8, 1e-7, 2.5e-7, 1e-6]
+MOMENTUM_GAMMAS = [0.0, 0.5, 0.9, 0.99]
+
+
+def momentum_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, learning rate and momentum factor: final loss after three epochs, null if diverged."""
+    clean = _series_clean(spark, data_dir, extra=("recorded_at",))
+    grid = [(lr, gamma) for lr in MOMENTUM_LRS for gamma in MOMENTUM_GAMMAS]
+    sets = momentum_weights(from_observations(clean, grp="series"), grid, epochs=3, d=2)
+    losses = moments.final_losses(clean, sets.select(F.col("grp").alias("series"), F.col("weights").alias("sets")),
+                                  ["series"], [{"lr": lr, "gamma": gamma} for lr, gamma in grid])
+    return losses.withColumn("mse", F.when(F.col("status") == "ok", F.col("mse")))
+
+
 # Weight grid of the loss landscape: theta_v1 in 0..5 and theta_v2 in -1..3, step 0.5.
 GRID_V1 = [i * 0.5 for i in range(11)]
 GRID_V2 = [-1.0 + i * 0.5 for i in range(9)]

@@ -38,7 +38,7 @@ def state_dim(method: str, d: int) -> int:
     return 2 * d if method == "momentum" else d
 
 
-def _row_maps(method: str, x: np.ndarray, y: np.ndarray, eta: np.ndarray, gamma: np.ndarray) -> np.ndarray:
+def step_maps(method: str, x: np.ndarray, y: np.ndarray, eta: np.ndarray, gamma: np.ndarray) -> np.ndarray:
     """Homogeneous step matrices, shape (n, D, D), for rows in order."""
     n, d = x.shape
     two_eta = 2.0 * eta
@@ -111,7 +111,7 @@ def _summaries_fn(method: str):
                 parts = []
                 for lo in range(0, e - s, rows_per_chunk):
                     hi = min(e - s, lo + rows_per_chunk)
-                    parts.append(compose_in_order(_row_maps(method, x[lo:hi], y[s + lo:s + hi], eta[s + lo:s + hi],
+                    parts.append(compose_in_order(step_maps(method, x[lo:hi], y[s + lo:s + hi], eta[s + lo:s + hi],
                                                             gam[s + lo:s + hi])))
                 m = compose_in_order(np.stack(parts))
                 if k == cur_key:
