@@ -29,7 +29,8 @@ def upsert_models(df: DataFrame, name: str, root: str | None = None) -> DataFram
 def add_model_versions(new: DataFrame, models: DataFrame) -> DataFrame:
     """Adds fitted models to the registry as new versions and returns the table of added versions.
 
-    ``new`` has ``scope, method, weights, n_rows, status``.  Versions get ids above those of
+    ``new`` has ``scope, method, weights, n_rows, status`` and may have ``trained_at``; else
+    that is now.  Versions get ids in order of that time, above those of
     ``models`` and of all versions added before; every earlier version stays as it is.  There
     is about one row per scope, so one task can number them.
     """
@@ -38,10 +39,12 @@ def add_model_versions(new: DataFrame, models: DataFrame) -> DataFrame:
     if earlier is not None:
         ids = ids.unionByName(earlier.select("model_id"))
     last = ids.agg(F.coalesce(F.max("model_id"), F.lit(0))).first()[0]
-    number = F.row_number().over(Window.orderBy("scope", "method"))
+    if "trained_at" not in new.columns:
+        new = new.withColumn("trained_at", F.current_timestamp())
+    number = F.row_number().over(Window.orderBy("trained_at", "scope", "method"))
     return upsert_rows(new.select(
         (F.lit(last) + number).cast("bigint").alias("model_id"), "scope", "method", "weights",
-        F.col("n_rows").cast("bigint").alias("n_rows"), "status", F.current_timestamp().alias("trained_at")),
+        F.col("n_rows").cast("bigint").alias("n_rows"), "status", "trained_at"),
         "model_versions", ["model_id"])
 
 

@@ -15,6 +15,7 @@ from stepfit.functions.sampling import poisson_cdf_table, poisson_inverse, seede
 from stepfit.jobs.common import clean_obs, publish, upsert_models
 from stepfit.operators import approx, blocks, gradients, moments
 from stepfit.operators.cleaning import rejected_observations, validation_summary as _validation_summary
+from stepfit.plans.absolute import least_absolute_fit
 from stepfit.plans.examples import from_observations
 from stepfit.plans.sweep import momentum_weights
 from stepfit.sources.tables import read_observations
@@ -194,6 +195,16 @@ def fit_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def robust_fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model per series by least absolute error, which rare wild labels cannot pull away."""
+    rows = _series_clean(spark, data_dir, extra=("recorded_at",)).withColumnRenamed("series", "grp")
+    fit = least_absolute_fit(rows)
+    upsert_models(fit.select(F.col("grp").alias("scope"), F.lit("least_absolute").alias("method"), "weights", "n_rows",
+                             F.lit("ok").alias("status"), F.current_timestamp().alias("trained_at")), "series_models")
+    return fit.select(F.col("grp").alias("series"), "n_rows", F.col("weights")[0].alias("weight_v1"),
+                      F.col("weights")[1].alias("weight_v2"), "mae")
+
+
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.distinct_ids_per_series_day(read_observations(spark, data_dir))
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfit.jobs.common import publish, upsert_models
+from stepfit.jobs.training import DEFAULTS, MOMENTUM_GAMMA, RESAMPLE_FRACTION, RESAMPLE_SEED
 from stepfit.operators import examples as ex_ops
 from stepfit.operators.cleaning import rejected_examples, task_dimensions, valid_examples
 from stepfit.plans import fit as fitting
-from stepfit.plans.affine import affine_summaries, train_affine
+from stepfit.plans.affine import affine_summaries, fit_affine, train_affine
 from stepfit.plans.examples import from_example_pairs
 from stepfit.plans.lstsq import least_squares_qr
 from stepfit.plans.moments_plan import Params, block_moments, train_moments
+from stepfit.sources.store import join_groups
 from stepfit.sources.tables import read_example_pairs
 
 
@@ -93,15 +97,63 @@ def train_batch_per_task(spark: SparkSession, data_dir: str, epochs: int = 20) -
         F.col("grp").alias("task"), "feature_index", "weight", "n_rows", F.col("state")[0].alias("lr"))
 
 
+def _safe_rates(examples: DataFrame) -> DataFrame:
+    """``grp, eta``: half over the largest x·x of the group, at which no single step overshoots."""
+    sq = F.aggregate(F.transform("features", lambda v: v * v), F.lit(0.0), lambda s, v: s + v)
+    return examples.groupBy("grp").agg(F.max(sq).alias("mx")).select(
+        "grp", F.when(F.col("mx") > 0, F.lit(0.5) / F.col("mx")).otherwise(F.lit(0.0)).alias("eta"))
+
+
 def averaged_sgd_per_task(spark: SparkSession, data_dir: str, epochs: int = 3) -> DataFrame:
     """Per task, ten blocks run SGD in parallel each epoch from the epoch's weights; block
     results are averaged by row count.  ``η = 0.5 / max x·x`` over the task's rows."""
     ex = from_example_pairs(_valid(spark, data_dir))
-    sq = F.aggregate(F.transform("features", lambda v: v * v), F.lit(0.0), lambda s, v: s + v)
-    eta = ex.groupBy("grp").agg(F.max(sq).alias("mx")).select(
-        "grp", F.when(F.col("mx") > 0, F.lit(0.5) / F.col("mx")).otherwise(F.lit(0.0)).alias("eta"))
-    ex = ex.join(eta, "grp").withColumn("gamma", F.lit(0.0))
+    ex = join_groups(ex, _safe_rates(ex), ["grp"]).withColumn("gamma", F.lit(0.0))
     res = train_affine(affine_summaries(ex, "sgd", None), "sgd", None,
                        Params(method="sgd", lr=None, epochs=epochs, extra={"average": True}))
     final = res.where(F.col("kind") == "final")
     return fitting.long_weights(final, ["grp"]).select(F.col("grp").alias("task"), "feature_index", "weight")
+
+
+def _fit_every_method(train: DataFrame) -> DataFrame:
+    """``task, method, weights`` of all seven descent methods, one model per task.
+
+    Batch, mini-batch and Adagrad replay on the same block moments, so they share one scan.
+    """
+    rates = publish(_safe_rates(train), "method_comparison_rates")
+    settings = {m: Params(method=m, lr=lr, epochs=epochs, gamma=MOMENTUM_GAMMA)
+                for m, (lr, epochs) in DEFAULTS.items() if m != "normalized_averaged"}
+    moments = publish(block_moments(train), "method_comparison_moments")
+    drawn = fitting.resampled_examples(train, settings["minibatch_resampled"].epochs, RESAMPLE_SEED, RESAMPLE_FRACTION)
+    n_rows = train.groupBy("grp").agg(F.count(F.lit(1)).alias("n_rows"))
+    rated = join_groups(train, rates, ["grp"])
+    fits = {
+        "batch": train_moments(moments.join(rates, "grp"), None, settings["batch"]),
+        "minibatch": train_moments(moments.join(rates, "grp"), None, settings["minibatch"]),
+        "adagrad": train_moments(moments, None, settings["adagrad"]),
+        "minibatch_resampled": train_moments(
+            block_moments(drawn, weight_col="draws", epoch_col="epoch").join(rates, "grp"), None,
+            settings["minibatch_resampled"], n_rows=n_rows),
+        "sgd": fit_affine(rated, "sgd", None, settings["sgd"]),
+        "momentum": fit_affine(rated, "momentum", None, settings["momentum"]),
+        "normalized": fitting.fit(train, "normalized", None, settings["normalized"]),
+    }
+    return reduce(DataFrame.unionByName, [
+        r.where("kind = 'final'").select(F.col("grp").alias("task"), F.lit(m).alias("method"), "weights")
+        for m, r in fits.items()])
+
+
+def holdout_loss_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of every descent method per task, next to that of least squares; published."""
+    rows = publish(ex_ops.split(_valid(spark, data_dir)), "method_comparison_rows")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    fits = publish(_fit_every_method(from_example_pairs(train)), "method_comparison_weights")
+    pred = F.aggregate(F.zip_with("features", "weights", lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+    losses = join_groups(test, fits, ["task"]).groupBy("task", "method").agg(
+        F.avg((pred - F.col("label")) ** 2).alias("mse"))
+    methods = F.explode(F.array(*[F.lit(m) for m in fitting.METHODS])).alias("method")
+    each = holdout_loss(spark, data_dir).select("task", methods, "n_train", "n_test",
+                                                F.col("test_mse").alias("least_squares_mse"))
+    finite = F.when(F.abs("mse") < float("inf"), F.col("mse"))      # NaN sorts above infinity
+    return publish(each.join(losses, ["task", "method"], "left").select(
+        "task", "method", "n_train", "n_test", finite.alias("test_mse"), "least_squares_mse"), "method_comparison")

@@ -225,7 +225,7 @@ def replay(pdf: pd.DataFrame, d: int | None, p: Params) -> list[tuple]:
         return []
     theta = np.zeros(d) if p.init is None else np.array(p.init, dtype=np.float64)
     hist = np.zeros(d) if p.init_state is None else np.array(p.init_state, dtype=np.float64)
-    lr = p.lr
+    lr = p.lr if "eta" not in pdf.columns else float(pdf["eta"].iloc[0])
     if p.lr_rule == "half_over_mean_sq_norm":
         C_all = sum(unpack(v)[0] for (e, _), v in mom.items() if e == 0)
         mean_sq = float(np.trace(C_all)) / total_n
@@ -270,6 +270,7 @@ def replay(pdf: pd.DataFrame, d: int | None, p: Params) -> list[tuple]:
 def train_moments(moments: DataFrame, d: int, params, n_rows: DataFrame | None = None) -> DataFrame:
     """Runs plan M per group.  ``params`` is a Params (same for all groups) or a dict grp -> Params.
 
+    A column ``eta`` of ``moments`` gives each group its own learning rate.
     ``n_rows`` (``grp, n_rows``) supplies distinct row counts when moments are resampled.
     """
     src = moments
