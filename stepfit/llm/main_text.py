@@ -3,8 +3,8 @@
 Pages of one host come from one template.  Its elements are tokens, and each token has an
 occurrence vector: how often it occurs on each page.  Tokens with the same vector form an
 equivalence class; a class that most pages of the host share belongs to the template.
-The template's elements nest, and the deepest one that still holds nearly all of the
-running text is the slot of the main text.  Occurrence vectors are compared by a sum of
+The template's elements nest, and the deepest block that holds all of the running text is
+the slot of the main text.  Occurrence vectors are compared by a sum of
 hashes, so no task ever holds all pages of a host.
 """
 
@@ -38,8 +38,8 @@ _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)
 _NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
-#: Share of a host's pages that a class needs, and of the running text that the main slot needs.
-SUPPORT, HOLDS = 0.6, 0.9
+#: Share of a host's pages that a class needs.
+SUPPORT = 0.6
 #: Hosts whose slots are sent to every executor, at most; beyond that Spark chooses the join.
 HOSTS = 100_000
 
@@ -127,7 +127,8 @@ def page_templates(pages: DataFrame) -> DataFrame:
     classes = (vectors.withColumn("all_pages", F.max("pages").over(host))
                .withColumn("size", F.count("*").over(Window.partitionBy("host", "vector")))
                .where((F.col("pages") >= SUPPORT * F.col("all_pages")) & (F.col("most") == 1)))
-    slots = classes.withColumn("all_chars", F.max("chars").over(host)).where(F.col("chars") >= HOLDS * F.col("all_chars"))
+    blocks = classes.where(F.substring_index("token", ".", 1).isin(*BLOCKS))
+    slots = blocks.withColumn("all_chars", F.max("chars").over(host)).where("chars = all_chars")
     return slots.groupBy("host").agg(F.max_by("token", F.struct("depth", "size", "token")).alias("slot"))
 
 

@@ -209,6 +209,13 @@ def test_main_text_of_pages(spark):
     assert got[3].text == "plain <text>" and got[4].text == got[5].text == "" and got[1].n_chars == len(got[1].text)
 
 
+def test_heading_before_a_short_body_stays(spark):
+    pages = [(i, f"http://d.org/{i}", f"<html><body><article><h1>Heading {i}</h1><p><b>{f'body {i} ' * 40}<br><p>End {i}</article></body></html>")
+             for i in (1, 2)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert all(got[i].startswith(f"Heading {i}\n") and got[i].endswith(f"End {i}") for i in (1, 2))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_classes(none).count() == 0
