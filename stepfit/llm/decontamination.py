@@ -5,8 +5,9 @@ entry's scores are divided by the score of its own text, so 1 means that a passa
 all of its words.  As in block-max WAND, each block of entries keeps, for every word, the
 largest weight of any entry in it; a block whose bound stays below the threshold is
 skipped for that passage, and only the others are scored exactly.  What is retrieved
-counts as a leak if the passage also repeats the item's word sequences, question and
-answer alike.
+counts as a leak if the text also repeats the word sequences of the item's question and
+those of its answer.  No sequence crosses from one to the other, so words may stand between
+them.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from stepfit.llm.words import Texts, passes, windows
 PART_WORDS = 64
 #: Share of its own BM25 score that an entry needs to be retrieved.
 RETRIEVE = 0.6
-#: Share of an item's five-word sequences that a passage must repeat.
+#: Share of the five-word sequences of an item's question, and of its answer, that a text must repeat.
 OVERLAP, SHINGLE = 0.8, 5
 #: Items of one index, which is broadcast; more items make more indexes, queried one after another.
 INDEX_ITEMS = 5000
@@ -92,13 +93,11 @@ class ItemIndex:
         self.seen[(self.codes & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
         self.check = {}
         for item, text in items:
-            sides = [_codes(side) for side in _split_answer(text or "")]
-            both = np.concatenate(sides)
-            size = min(SHINGLE, len(both))
-            if size:
-                shingles = windows(both, np.array([0, len(both)]), size)[1]
-                answer = max(0, min(len(sides[0]) - size + 1, len(shingles)))
-                self.check[item] = (size, shingles[:answer], shingles[answer:])
+            sides = [codes for side in _split_answer(text or "") if len(codes := _codes(side))]
+            # A side of fewer words is one shorter sequence.
+            sizes = [min(SHINGLE, len(codes)) for codes in sides]
+            if sides:
+                self.check[item] = [(size, windows(codes, np.array([0, len(codes)]), size)[1]) for size, codes in zip(sizes, sides, strict=True)]
 
     def candidates(self, texts: Texts, hashes: np.ndarray) -> np.ndarray:
         """Pairs of a passage and a block whose bound reaches the threshold.
@@ -146,10 +145,20 @@ class ItemIndex:
         return [(owner, item, *shares) for (owner, item), shares in sorted(found.items())]
 
     def _repeated(self, item: int, words: np.ndarray) -> float:
-        """The smaller of the shares of the question's and the answer's sequences that occur in ``words``."""
-        size, *sides = self.check[item]
-        there = windows(words, np.array([0, len(words)]), size)[1]
-        return min(float(np.isin(side, there).mean()) for side in sides if len(side))
+        """The smaller of the shares of the question's and the answer's sequences that occur in ``words``.
+
+        An answer of a few words can stand anywhere by chance, so it counts only within
+        ``PART_WORDS`` words of a sequence of the question.
+        """
+        shares, question = [], None
+        for size, side in self.check[item]:
+            start, there = windows(words, np.array([0, len(words)]), size)
+            if question is not None and size < SHINGLE:
+                near = np.searchsorted(question, start + PART_WORDS, side="right") > np.searchsorted(question, start - PART_WORDS)
+                there = there[near]
+            shares.append(float(np.isin(side, there).mean()))
+            question = start[np.isin(there, side)] if question is None else question
+        return min(shares)
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

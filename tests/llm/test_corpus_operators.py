@@ -123,6 +123,16 @@ def test_benchmark_leaks(spark, docs):
     assert clean.count() == docs.count() - 4 and clean.columns == docs.columns
 
 
+def test_leaks_with_words_between_question_and_answer(spark):
+    question, answer, rest = " ".join(BASE[:20]) + "?", " ".join(BASE[20:28]), " ".join(words(6, 300, 100_000))
+    items = spark.createDataFrame([(1, f"{question} {answer}."), (2, " ".join(BASE[40:60]) + "? Blue whales.")], "item_id bigint, text string")
+    second = " ".join(BASE[40:60])
+    texts = [(1, f"{rest} {question} Answer: {answer}. {rest}"), (2, f"{question} {rest}"), (3, f"{second}\nA: blue whales"),
+             (4, f"{second} {rest} blue whales"), (5, f"{second} whales blue")]
+    got = decontamination.benchmark_leaks(table(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (3, 2)]
+
+
 def test_packing_is_a_round_trip(docs):
     rows = packing.pack_documents(docs, lengths=(16, 64, 256), group=5).toPandas()
     used = rows.groupby("sequence").agg(n=("n_words", "sum"), length=("length", "first"))
