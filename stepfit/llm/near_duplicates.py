@@ -1,10 +1,10 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-Every distinct run of five words of a text is a shingle, weighted by how often it
-occurs.  Each shingle sends out a Poisson process of arrivals whose rate is its
-weight, every arrival hits one of the signature's registers, and a register keeps
-the shingle that hit it first.  Two texts then agree in a register with the
-probability Jaccard similarity of their weighted shingles.  A shingle stops as soon
+Every distinct run of five words of a text is a shingle, and all have the same weight
+however often they occur.  Each shingle sends out a Poisson process of arrivals whose
+rate is its weight, every arrival hits one of the signature's registers, and a register
+keeps the shingle that hit it first.  Two texts then agree in a register with the
+probability of their shingle sets' Jaccard similarity, which is what links are verified by.  A shingle stops as soon
 as its next arrival is later than every register's first one.
 
 Texts that agree in a whole band of registers share a bucket.  A pair is a link if the
@@ -39,8 +39,8 @@ SIZE_STEP = 1.05
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: their text's number, a 40-bit code and their count.
+def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: their text's number and a 40-bit code.
 
     A text of fewer than ``size`` words, but at least one, is one shingle.
     """
@@ -55,10 +55,8 @@ def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     packed.sort()
     new = np.ones(len(packed), bool)
     new[1:] = packed[1:] != packed[:-1]
-    place = np.flatnonzero(new)
-    count = np.diff(np.append(place, len(packed)))
-    packed = packed[place]
-    return (packed >> np.uint64(40)).astype(np.int64), packed & np.uint64((1 << 40) - 1), count
+    packed = packed[new]
+    return (packed >> np.uint64(40)).astype(np.int64), packed & np.uint64((1 << 40) - 1)
 
 
 def signatures(owner: np.ndarray, code: np.ndarray, weight: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
@@ -102,8 +100,8 @@ def _sketch(shingle: int, bands: int, rows: int):
     def run(batches):
         for batch in passes(batches):
             texts = Texts(batch.column("text"))
-            owner, code, count = shingles(texts, shingle)
-            found = signatures(owner, code, count, len(texts), bands * rows)
+            owner, code = shingles(texts, shingle)
+            found = signatures(owner, code, np.ones(len(code)), len(texts), bands * rows)
             band = found.reshape(len(texts), bands, rows)
             key = np.zeros((len(texts), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
             for r in range(rows):
@@ -122,7 +120,7 @@ def _shingle_sets(shingle: int):
     def run(batches):
         for batch in passes(batches):
             texts = Texts(batch.column("text"))
-            owner, code, _ = shingles(texts, shingle)
+            owner, code = shingles(texts, shingle)
             cut = np.searchsorted(owner, np.arange(len(texts) + 1))
             low = (code & np.uint64(0xFFFFFFFF)).astype(np.uint32)
             sets = [np.unique(low[a:b]).tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]

@@ -73,6 +73,16 @@ def test_signatures_estimate_similarity():
     assert abs((found[0] == found[1]).mean() - 1 / 3) < 0.03
 
 
+def test_copies_with_a_repeated_line_share_a_class(spark):
+    texts = []
+    for i in range(20):
+        text = " ".join(words(100 + i, 100, 100_000))
+        texts += [(2 * i, text), (2 * i + 1, text + ("\n" + " ".join(words(200 + i, 10, 100_000))) * 20)]
+    # The repeated line adds 14 distinct shingles to 96, so each pair's similarity is 0.87.
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(40)}
+
+
 def test_rare_shingle_pairs_lose_no_link(spark):
     # Copies of one text with a few changes each, so that many are similar and many just not.
     rng = random.Random(5)
