@@ -1,11 +1,12 @@
 """The main text of web pages, by deducing each host's page template.
 
-Pages of one host come from one template.  Its elements are tokens, and each token has an
-occurrence vector: how often it occurs on each page.  Tokens with the same vector form an
-equivalence class; a class that most pages of the host share belongs to the template.
-The template's elements nest, and the deepest block that holds all of the running text is
-the slot of the main text.  Occurrence vectors are compared by a sum of
-hashes, so no task ever holds all pages of a host.
+Pages of one host come from one template.  Their tokens are elements and lines of text, and
+each token has an occurrence vector: how often it occurs on each page.  Tokens with the same
+vector form an equivalence class, and a class that most pages of the host share belongs to
+the template.  Elements that repeat within a page nest in it with classes of their own, such
+as list entries with a fixed label.  A line in a class with an element is constant text of the
+template; what is left are its slots, and their text is returned in page order.  Occurrence
+vectors are compared by a combined hash, so no task ever holds all pages of a host.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from __future__ import annotations
 import html as markup
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfit.llm.tables import keep, read
@@ -38,9 +40,11 @@ _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)
 _NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
-#: Share of a host's pages that a class needs.
-SUPPORT = 0.6
-#: Hosts whose slots are sent to every executor, at most; beyond that Spark chooses the join.
+#: Share of a host's pages that a class needs, and different pages at least; on fewer, equal lines say little.
+SUPPORT, LEAST_PAGES = 0.6, 3
+#: If more of a host's text than this is constant, its pages are versions of one page, and all text stays.
+CONSTANT = 0.5
+#: Hosts whose templates are sent to every executor, at most; beyond that Spark chooses the join.
 HOSTS = 100_000
 
 
@@ -79,57 +83,69 @@ def elements(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
         yield tuple(stack), sum(skipped), page[at:]
 
 
-def main_text(page: str, slot: str | None) -> str:
-    """The blocks of text inside the element ``slot``, or of the whole page if it has none such."""
-    blocks: list[list[str]] = [[]]
-    inside: list[list[str]] = [[]]
-    for stack, skipped, text in elements(page):
-        for out, use in ((blocks, True), (inside, slot in stack)):
-            if not text:
-                out.append([])
-            elif not skipped and use:
-                out[-1].append(text)
-    for found in (inside, blocks):
-        lines = [_SPACE.sub(" ", markup.unescape("".join(block))).strip() for block in found]
-        if any(lines):
-            return "\n".join(line for line in lines if line)
-    return ""
+def _lines(walk: Iterable[tuple[tuple[str, ...], int, str]]) -> Iterator[tuple[str, str]]:
+    """The lines of text outside skipped elements, each with the innermost block element around it."""
+    parts: list[str] = []
+    block = ""
+    for stack, skipped, text in (*walk, ((), 0, "")):
+        if text and not skipped:
+            if not parts:
+                block = next((x for x in reversed(stack) if x.split(".")[0] in BLOCKS), "")
+            parts.append(text)
+        elif not text and parts:
+            line = _SPACE.sub(" ", markup.unescape("".join(parts))).strip()
+            if line:
+                yield block, line
+            parts = []
+
+
+def _code(*token: str) -> int:
+    return int.from_bytes(blake2b("\0".join(token).encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(page: str, constant: Collection[int] = ()) -> str:
+    """The lines of text of a page without those whose codes are in ``constant``."""
+    return "\n".join(line for block, line in _lines(elements(page)) if not constant or _code(block, line) not in constant)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: list[tuple] = []
         for host, page_key, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
-            count, chars, depth = Counter(), Counter(), {}
+            walk = list(elements(page or ""))
+            found, lines = Counter(), Counter(_lines(walk))
             before: tuple[str, ...] = ()
-            for stack, skipped, text in elements(page or ""):
-                for i, token in enumerate(stack):
-                    if i >= len(before) or before[i] != token:
-                        count[token] += 1
-                        depth.setdefault(token, i)
-                    if not skipped and text.strip():
-                        chars[token] += len(text)
+            for stack, _, _ in walk:
+                found.update(token for i, token in enumerate(stack) if i >= len(before) or before[i] != token)
                 before = stack
-            rows += [(host, page_key, t, n, chars[t], depth[t]) for t, n in count.items()]
+            # Token 0 is the page itself.
+            rows.append((host, page_key, 0, False, 1, sum(len(line) * n for (_, line), n in lines.items())))
+            rows += [(host, page_key, _code(token), False, n, 0) for token, n in found.items()]
+            rows += [(host, page_key, _code(*token), True, n, len(token[1]) * n) for token, n in lines.items()]
         columns = list(zip(*rows, strict=True)) or [()] * 6
-        types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32())
+        types = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                         ["host", "page", "token", "n", "chars", "depth"])
+                                         ["host", "page", "token", "is_line", "n", "chars"])
 
 
 def page_templates(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (host, page, html), the element that holds the main text (host, slot)."""
-    tokens = pages.mapInArrow(_tokens, "host string, page bigint, token string, n bigint, chars bigint, depth int")
-    vectors = tokens.groupBy("host", "token").agg(
-        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.max("n").alias("most"),
-        F.sum("chars").alias("chars"), F.avg("depth").alias("depth"))
-    host = Window.partitionBy("host")
-    classes = (vectors.withColumn("all_pages", F.max("pages").over(host))
-               .withColumn("size", F.count("*").over(Window.partitionBy("host", "vector")))
-               .where((F.col("pages") >= SUPPORT * F.col("all_pages")) & (F.col("most") == 1)))
-    blocks = classes.where(F.substring_index("token", ".", 1).isin(*BLOCKS))
-    slots = blocks.withColumn("all_chars", F.max("chars").over(host)).where("chars = all_chars")
-    return slots.groupBy("host").agg(F.max_by("token", F.struct("depth", "size", "token")).alias("slot"))
+    """For each host of ``pages`` (host, page, html) with constant text, the codes of its lines (host, constant).
+
+    ``page`` is a hash of the page's content, so copies of a page count once.
+    """
+    tokens = pages.mapInArrow(_tokens, "host string, page bigint, token bigint, is_line boolean, n bigint, chars bigint").distinct()
+    vectors = keep(tokens.groupBy("host", "token", "is_line").agg(
+        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.sum("chars").alias("chars"))
+        .where(F.col("pages") >= LEAST_PAGES), "vectors")
+    hosts = vectors.where("token = 0 and not is_line").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
+    hosts = F.broadcast(hosts) if hosts.count() <= HOSTS else hosts
+    classes = (vectors.join(hosts, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
+               .groupBy("host", "vector", "all_chars")
+               .agg(F.collect_list(F.when(F.col("is_line"), F.col("token"))).alias("lines"),
+                    F.bool_or(~F.col("is_line")).alias("framed"), F.sum(F.when(F.col("is_line"), F.col("chars"))).alias("chars")))
+    return (classes.where("framed and size(lines) > 0").groupBy("host", "all_chars")
+            .agg(F.flatten(F.collect_list("lines")).alias("constant"), F.sum("chars").alias("chars"))
+            .where(F.col("chars") <= CONSTANT * F.col("all_chars")).select("host", "constant"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -137,20 +153,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks
     are joined by line breaks in page order.  Null and empty pages give an empty text; pages
-    without url form a host of their own; a host with one page is its own template.
+    without url form a host of their own; a host with few pages has no constant text.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    slots = keep(page_templates(rows.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")), "templates")
-    slots = F.broadcast(slots) if slots.count() <= HOSTS else slots
+    templates = keep(page_templates(rows.select("host", F.xxhash64("html").alias("page"), "html")), "templates")
+    templates = F.broadcast(templates) if templates.count() <= HOSTS else templates
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", slot) for page, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True)]
+            texts = [main_text(page or "", frozenset(constant or ()))
+                     for page, constant in zip(batch.column("html").to_pylist(), batch.column("constant").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return (rows.join(slots, "host", "left").select("page_id", "url", "html", "slot")
+    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "constant")
             .mapInArrow(run, "page_id bigint, url string, text string, n_chars bigint"))
 
 

@@ -236,6 +236,21 @@ def test_heading_before_a_short_body_stays(spark):
     assert all(got[i].startswith(f"Heading {i}\n") and got[i].endswith(f"End {i}") for i in (1, 2))
 
 
+def test_constant_text_of_a_host_is_removed(spark):
+    def page(i):
+        entries = "".join(f"<li>Size<div>{i}{k} cm</div></li>" for k in range(i))
+        return (f"<html><body><article><h1>Item {i}</h1><p>{f'about {i} ' * 30}</p><p>In stock</p><ul>{entries}</ul>"
+                f"<div class='legal'>All prices with tax.</div></article></body></html>")
+    pages = [(i, f"http://e.org/{i}", page(i)) for i in range(1, 6)]
+    # Versions of one page have most of their text in common and keep it.
+    pages += [(10 + i, f"http://f.org/{i}", f"<html><body><p>{'same text ' * 30}</p><p>version {i}</p></body></html>") for i in range(4)]
+    pages += [(20 + i, f"http://g.org/{i}", page(1)) for i in range(4)]
+    got = {r.page_id: r.text.split("\n") for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert got[2] == ["Item 2", ("about 2 " * 30).strip(), "20 cm", "21 cm"]
+    assert all(got[10 + i] == [("same text " * 30).strip(), f"version {i}"] for i in range(4))
+    assert all("All prices with tax." in got[20 + i] for i in range(4))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_classes(none).count() == 0
