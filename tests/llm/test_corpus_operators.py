@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stepfit.llm import (
@@ -22,6 +23,7 @@ from stepfit.llm import (
     repeated_spans,
     toxicity,
 )
+from stepfit.llm.words import Texts
 
 SCHEMA = "doc_id bigint, text string, node string, score double"
 
@@ -205,6 +207,16 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.without_toxic.__doc__
 
 
+def test_spaced_words_are_told_apart():
+    # Made-up words; "grumble" and "wug" stand for toxic ones.
+    letters = toxicity.LetterModel({"you": 50, "are": 40, "the": 60, "grumble": 10, "wug": 10, "quiet": 20})
+    texts = pa.array(["y o u g r u m b l e", "so g r 0 m b 1 e", "a w u g here", "1 2 3 4", "plain text"])
+    owners, tokens = toxicity.disguised(Texts(texts, lower=True))
+    got = dict(zip(owners, [letters.restore(t).split() for t in tokens], strict=True))
+    assert got[0] == ["you", "grumble"] and got[2][-1] == "wug" and set(got) == {0, 1, 2}
+    assert got[1][0].startswith("gr") and got[1][0].endswith("mble")
+
+
 def test_byte_model_is_a_distribution():
     counts = np.zeros((32768, 256))
     counts[np.random.default_rng(2).integers(0, 32768, 500), 97] = 5
