@@ -29,16 +29,24 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("head title nav footer aside form button select option textarea script style noscript template iframe svg menu dialog".split())
+ASIDE = frozenset("head title nav footer aside button select option textarea script style noscript template iframe svg menu dialog".split())
 #: Words in a class or id that say the same.
 ASIDE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb comment comments cookie cookies disqus footer menu nav navbar
     navigation newsletter notice popup promo related reply replies share sidebar social sponsor subscribe widget""".split())
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)
-    |(?P<raw>script|style|textarea|noscript|template|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)
-    |[!?][^>]*>
-    |(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']+|"[^"]*"|'[^']*')*)>)""", re.S | re.I | re.X)
+#: Elements whose content is not markup, so that only their own end tag ends them.
+_RAW = "script|style|textarea"
+#: A tag ends at its ">", at the next "<" or with the page.  Nothing is scanned twice: a group once matched is not tried otherwise.
+_TAG = re.compile(rf"""<(?:!--.*?(?:-->|\Z)
+    |(?P<raw>{_RAW})\b.*?(?:</(?P=raw)\s*>|\Z)
+    |[!?][^>]*+>?
+    |(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>(?>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+(?=>)|[^<>]*+))>?)""", re.S | re.I | re.X)
 _NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
+#: Elements that are never left out for their class or id, which may describe the whole page.
+_WHOLE = frozenset("html body main article".split())
+#: Elements that show where main text is.
+_MAIN = frozenset("main article h1".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Share of a host's pages that a class needs, and different pages at least; on fewer, equal lines say little.
 SUPPORT, LEAST_PAGES = 0.6, 3
@@ -48,14 +56,33 @@ CONSTANT = 0.5
 HOSTS = 100_000
 
 
-def elements(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
-    """Walks a page: (open elements, how many of them are skipped ones, text or "" at an edge of a block)."""
+def elements(page: str) -> list[tuple[tuple[str, ...], int, str]]:
+    """Walks a page: (open elements, how many of them are skipped ones, text or "" at an edge of a block).
+
+    Forms and names such as "sidebar" may stand around everything.  So if they hide all main
+    content of a page, the ones around it are not skipped.
+    """
+    walk, hidden = _walk(page, frozenset())
+    return _walk(page, hidden)[0] if hidden else walk
+
+
+def _walk(page: str, shown: Collection[int]) -> tuple[list[tuple[tuple[str, ...], int, str]], set[int]]:
+    """The walk, and the places of forms and named elements that hide all main content, or else all text."""
+    found: list[tuple[tuple[str, ...], int, str]] = []
     stack: list[str] = []
-    skipped: list[bool] = []
+    # For each open element: 0, or its place if its name or a form makes it skipped, or -1 for its kind.
+    skipped: list[int] = []
+    main: list[set[int]] = []
+    texts: list[set[int]] = []
     at = 0
-    for tag in _TAG.finditer(page):
-        if tag.start() > at:
-            yield tuple(stack), sum(skipped), page[at:tag.start()]
+    for tag in (*_TAG.finditer(page), None):
+        text = page[at:tag.start() if tag else len(page)]
+        if text:
+            found.append((tuple(stack), sum(map(bool, skipped)), text))
+            if not text.isspace():
+                texts.append({x for x in skipped if x})
+        if tag is None:
+            break
         at = tag.end()
         if not tag["name"]:
             continue
@@ -65,7 +92,7 @@ def elements(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
             if depth is not None:
                 del stack[depth:], skipped[depth:]
         elif name == "br":
-            yield tuple(stack), sum(skipped), " "
+            found.append((tuple(stack), sum(map(bool, skipped)), " "))
         elif name not in VOID:
             if name in BLOCKS and stack and stack[-1].split(".")[0] == "p":
                 # A new block ends an open paragraph.
@@ -75,12 +102,19 @@ def elements(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
             parts = {part for word in words for part in re.split(r"[-_]", word)}
             # A header is part of the main text only inside an article.
             header = name == "header" and not any(x.split(".")[0] in ("article", "main") for x in stack)
+            named = name == "form" or (name not in _WHOLE and bool(parts & ASIDE_NAMES))
             stack.append(".".join([name, *words]))
-            skipped.append(name in ASIDE or header or bool(parts & ASIDE_NAMES))
+            skipped.append(-1 if header or name in ASIDE else at if named and at not in shown else 0)
+            if name in _MAIN:
+                main.append({x for x in skipped if x})
         if name in BLOCKS:
-            yield tuple(stack), sum(skipped), ""
-    if at < len(page):
-        yield tuple(stack), sum(skipped), page[at:]
+            found.append((tuple(stack), sum(map(bool, skipped)), ""))
+    # Main content inside menus and the like does not count.
+    for places in (main, texts):
+        places = [x for x in places if -1 not in x]
+        if places:
+            return found, set() if not all(places) else set().union(*places)
+    return found, set()
 
 
 def _lines(walk: Iterable[tuple[tuple[str, ...], int, str]]) -> Iterator[tuple[str, str]]:
@@ -104,15 +138,16 @@ def _code(*token: str) -> int:
 
 
 def main_text(page: str, constant: Collection[int] = ()) -> str:
-    """The lines of text of a page without those whose codes are in ``constant``."""
-    return "\n".join(line for block, line in _lines(elements(page)) if not constant or _code(block, line) not in constant)
+    """The lines of text of a page without those whose codes are in ``constant``; headings always stay."""
+    return "\n".join(line for block, line in _lines(elements(page))
+                     if not constant or block.split(".")[0] in _HEADINGS or _code(block, line) not in constant)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: list[tuple] = []
         for host, page_key, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
-            walk = list(elements(page or ""))
+            walk = elements(page or "")
             found, lines = Counter(), Counter(_lines(walk))
             before: tuple[str, ...] = ()
             for stack, _, _ in walk:
