@@ -18,6 +18,8 @@ from stepfit.plans import fit as fitting
 from stepfit.plans.affine import fit_affine
 from stepfit.plans.examples import from_observations
 from stepfit.plans.moments_plan import Params
+from stepfit.session import table_root
+from stepfit.sources.store import read_latest, write_version
 from stepfit.sources.tables import read_table
 
 # Default settings per method: (learning rate, epochs).
@@ -43,6 +45,16 @@ def _train(examples: DataFrame, method: str, lr: float, epochs: int, d: int = 2)
     return fitting.fit(examples, method, d, p)
 
 
+def _row_writer(spark: SparkSession, method: str):
+    """Writes the weights after every single update.  Each method has a table of its own, as long as the data times the epochs."""
+    return lambda rows: write_version(rows.drop("grp"), table_root(spark), f"weight_traces_rows/{method}")
+
+
+def row_trace(spark: SparkSession, method: str) -> DataFrame | None:
+    """``epoch, block, key, weights`` after every update of the last whole-table training by ``method``; None without one."""
+    return read_latest(spark, table_root(spark), f"weight_traces_rows/{method}")
+
+
 def train_observations(spark: SparkSession, data_dir: str, method: str, lr: float | None = None,
                        epochs: int | None = None) -> DataFrame:
     """Fits one model to all clean observations; publishes model and trace; returns weights."""
@@ -50,12 +62,8 @@ def train_observations(spark: SparkSession, data_dir: str, method: str, lr: floa
     lr, epochs = lr if lr is not None else dlr, epochs if epochs is not None else dep
     ex = from_observations(clean_obs(spark, data_dir, extra=()))
     if method in ("sgd", "momentum"):
-        # Per-row methods also record the weights after every single update.
-        def write_rows(rows):
-            upsert_rows(rows.drop("grp").withColumn("method", F.lit(method)), "weight_traces_rows", ["method"])
-
         fitted = fit_affine(ex, method, 2, Params(method=method, lr=lr, epochs=epochs, gamma=MOMENTUM_GAMMA),
-                            row_trace=write_rows)
+                            row_trace=_row_writer(spark, method))
         res = publish(fitted, f"fit_{method}")
     else:
         res = publish(_train(ex, method, lr, epochs), f"fit_{method}")

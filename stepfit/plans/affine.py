@@ -31,7 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepfit.plans.moments_plan import RESULT_SCHEMA, Params, grouped_map
-from stepfit.session import ship_package
+from stepfit.plans.rowtrace import expand_stretches
+from stepfit.session import scratch_dir, ship_package
+from stepfit.sources.store import write_and_read
 
 
 def state_dim(method: str, d: int) -> int:
@@ -193,7 +195,7 @@ def replay_affine(pdf: pd.DataFrame, method: str, d: int, p: Params) -> list[tup
                 # The state entering each stretch lets a second pass expand it row by row.
                 t = s.copy()
                 for fk, fts, m in stretches[blk]:
-                    rows.append((grp, "stretch", e, blk, int(fk), t.tolist(), [float(fts)], None, None))
+                    rows.append((grp, "stretch", e, blk, int(fk), t[:S].tolist(), [float(fts)], None, None))
                     t = m @ t
             s = block_maps[blk] @ s
             step += block_n[blk]
@@ -257,63 +259,10 @@ def fit_affine(examples: DataFrame, method: str, d: int, params, eta=None, gamma
         params = Params(**{**params.__dict__, "extra": {**params.extra, "row_trace": True}})
     else:
         params = {g: Params(**{**p.__dict__, "extra": {**p.extra, "row_trace": True}}) for g, p in params.items()}
-    res = train_affine(summaries, method, d, params).persist(StorageLevel.MEMORY_AND_DISK)
-    # Stretch start states: stretches x epochs rows, bounded by the partitioning, not by rows.
-    starts: dict = {}
-    for r in res.where(F.col("kind") == "stretch").select("grp", "epoch", "block", "step", "weights").collect():
-        starts.setdefault((r["grp"], int(r["block"]), int(r["step"])), []).append(
-            (int(r["epoch"]), list(r["weights"])))
-    bc = ex.sparkSession.sparkContext.broadcast(starts)
-    rows = src.mapInArrow(_row_trace_fn(method, bc), "grp string, epoch int, block int, key long, "
-                                                     "weights array<double>")
+    # Written, because both the trace and the caller read it.
+    res = write_and_read(train_affine(summaries, method, d, params), scratch_dir(ex.sparkSession, "fits"), method)
+    starts = res.where(F.col("kind") == "stretch").select("grp", "epoch", "block", "step", "weights")
     # The sink consumes the rows while the ordered partitions are still the persisted ones.
-    row_trace(rows)
+    row_trace(expand_stretches(src, starts))
     src.unpersist()
-    bc.unpersist()
     return res.where(F.col("kind") != "stretch")
-
-
-def _row_trace_fn(method: str, starts_bc):
-    def fn(batches):
-        starts = starts_bc.value
-        pending = None  # (grp, block, first_key) of the run in progress, its rows and states
-        buf = {"x": [], "y": [], "key": [], "eta": None, "gamma": None}
-
-        def emit(run, buf):
-            out_g, out_e, out_b, out_k, out_w = [], [], [], [], []
-            g, b, fk = run
-            x, y, keys = np.array(buf["x"]), np.array(buf["y"]), buf["key"]
-            eta, gam = buf["eta"], buf["gamma"]
-            d = x.shape[1]
-            for epoch, state in starts.get(run, []):
-                st = np.asarray(state, dtype=np.float64)
-                th, v = st[:d].copy(), (st[d:2 * d].copy() if method == "momentum" else None)
-                for i in range(len(keys)):
-                    gr = 2.0 * (x[i] @ th - y[i]) * x[i]
-                    if method == "momentum":
-                        v = gam * v + eta * gr
-                        th = th - v
-                    else:
-                        th = th - eta * gr
-                    out_g.append(g); out_e.append(epoch); out_b.append(b); out_k.append(int(keys[i]))
-                    out_w.append(th.tolist())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(out_g, pa.string()), pa.array(out_e, pa.int32()), pa.array(out_b, pa.int32()),
-                 pa.array(out_k, pa.int64()), pa.array(out_w, pa.list_(pa.float64()))],
-                names=["grp", "epoch", "block", "key", "weights"])
-
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            cols = {c: rb.column(c).to_pylist() for c in ("grp", "block", "key", "features", "label", "eta", "gamma")}
-            for i in range(rb.num_rows):
-                run_id = (cols["grp"][i], int(cols["block"][i]))
-                if pending is None or run_id != pending[:2]:
-                    if pending is not None:
-                        yield emit(pending, buf)
-                    pending = (run_id[0], run_id[1], int(cols["key"][i]))
-                    buf = {"x": [], "y": [], "key": [], "eta": cols["eta"][i], "gamma": cols["gamma"][i]}
-                buf["x"].append(cols["features"][i]); buf["y"].append(cols["label"][i]); buf["key"].append(cols["key"][i])
-        if pending is not None:
-            yield emit(pending, buf)
-    return fn

@@ -197,3 +197,32 @@ def test_row_trace_matches_serial_pass(spark, sf001, method):
             else:
                 th = th - 2.5e-7 * g
             np.testing.assert_allclose(got[(e, int(k))], th, rtol=1e-7, atol=1e-12)
+
+
+@pytest.mark.parametrize("method", ["sgd", "momentum"])
+@pytest.mark.parametrize("n, d", [(1, 1), (2, 3), (50, 4), (97, 2)])
+def test_scan_over_rows_matches_single_steps(method, n, d):
+    from stepfit.plans.rowtrace import expand
+    rng = np.random.default_rng(n)
+    x, y, eta, gamma = rng.normal(size=(n, d)), rng.normal(size=n), rng.uniform(0, 0.1, n), rng.uniform(0, 1, n)
+    states = rng.normal(size=(3, d * (2 if method == "momentum" else 1)))
+    weights, last = expand(x, y, eta, gamma, states)
+    for e, state in enumerate(states):
+        th, v = state[:d], state[d:]
+        for i in range(n):
+            g = eta[i] * 2 * (x[i] @ th - y[i]) * x[i]
+            v = gamma[i] * v + g if method == "momentum" else v
+            th = th - (v if method == "momentum" else g)
+            np.testing.assert_allclose(weights[i, e], th, rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(last[e], np.r_[th, v], rtol=1e-9, atol=1e-12)
+
+
+def test_each_method_keeps_its_own_row_trace(spark, sf001):
+    n = len(clean_rows(sf001))
+    for method in ("sgd", "momentum"):
+        final = _weights(getattr(training, f"train_{method}")(spark, sf001))
+        trace = training.row_trace(spark, method)
+        assert trace.count() == 3 * n
+        last = trace.orderBy(F.desc("epoch"), F.desc("block"), F.desc("key")).first()
+        np.testing.assert_allclose(last["weights"], final, rtol=1e-9)
+    assert training.row_trace(spark, "sgd").count() == 3 * n
