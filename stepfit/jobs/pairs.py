@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepfit.functions.polynomials import cubic_features, cubic_width
 from stepfit.jobs.common import publish, upsert_models
 from stepfit.jobs.training import DEFAULTS, MOMENTUM_GAMMA, RESAMPLE_FRACTION, RESAMPLE_SEED
 from stepfit.operators import examples as ex_ops
@@ -14,11 +15,15 @@ from stepfit.operators.cleaning import rejected_examples, task_dimensions, valid
 from stepfit.plans import fit as fitting
 from stepfit.plans.affine import affine_summaries, fit_affine, train_affine
 from stepfit.plans.examples import from_example_pairs
+from stepfit.plans.gradient import fit_ridge, gradient_sums
 from stepfit.plans.lstsq import least_squares_qr
 from stepfit.plans.moments_plan import Params, block_moments, train_moments
 from stepfit.sources.store import join_groups
 from stepfit.sources.tables import read_example_pairs
 
+#: Weight of the squared weights in the loss of the polynomial models.
+RIDGE = 0.01
+
 
 def _valid(spark, data_dir):
     return valid_examples(read_example_pairs(spark, data_dir))
@@ -157,3 +162,33 @@ def holdout_loss_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = F.when(F.abs("mse") < float("inf"), F.col("mse"))      # NaN sorts above infinity
     return publish(each.join(losses, ["task", "method"], "left").select(
         "task", "method", "n_train", "n_test", finite.alias("test_mse"), "least_squares_mse"), "method_comparison")
+
+
+def train_polynomial_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A curved model per task on all products of up to three scaled inputs, next to the linear fit's held-out error.
+
+    A task of 64 inputs has 47,905 features, so they are made in the tasks at every pass and never
+    stored.  The models go to ``task_models`` and the scaling of their inputs to ``polynomial_scaling``.
+    """
+    rows = publish(ex_ops.split(_valid(spark, data_dir)), "polynomial_rows")
+    scaling = publish(ex_ops.scaling_table(rows.where("split = 'train'")), "polynomial_scaling")
+    parts = {}
+    for part in ("train", "test"):
+        scaled = ex_ops.standardize(rows.where(F.col("split") == part), scaling)
+        parts[part] = publish(scaled.select(F.col("task").alias("grp"), "features", "label"), f"polynomial_{part}")
+
+    def expand(task, u):
+        return cubic_features(u)
+
+    fitted = fit_ridge(parts["train"], RIDGE, expand, cubic_width)
+    tests = gradient_sums(parts["test"], {task: w for task, (w, _, _) in fitted.items()}, expand)
+    found = []
+    for task, (w, objective, n) in fitted.items():
+        n_test, squares, _ = tests.get(task, (0, 0.0, None))
+        found.append((task, len(w), n, n_test, w.tolist(), objective, squares / n_test if n_test else None))
+    models = publish(spark.createDataFrame(found, "task string, n_features bigint, n_train bigint, n_test bigint, weights array<double>, "
+                                                  "objective double, test_mse double"), "polynomial_models")
+    upsert_models(models.select(F.col("task").alias("scope"), F.lit("polynomial").alias("method"), "weights", F.col("n_train").alias("n_rows"),
+                                F.lit("ok").alias("status"), F.current_timestamp().alias("trained_at")), "task_models")
+    linear = holdout_loss(spark, data_dir).select("task", F.col("test_mse").alias("linear_mse"))
+    return models.join(linear, "task", "left")

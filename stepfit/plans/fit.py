@@ -3,7 +3,8 @@
 ``fit(examples, method, d, params)`` picks the execution plan by the method's
 algebra:
 
-* batch, minibatch, minibatch_resampled, adagrad — plan M (block moments, one scan),
+* batch, minibatch, minibatch_resampled, adagrad — plan M (block moments, one scan); with over
+  ``MOMENT_FEATURES`` features plan G (one gradient aggregate per step), but for resampling,
 * sgd, momentum — plan A (composed affine step maps, one ordered pass),
 * normalized — exact serial chain over ordered chunks,
 * normalized_averaged — block-parallel passes averaged per epoch.
@@ -20,9 +21,13 @@ from pyspark.sql import functions as F
 
 from stepfit.functions.sampling import poisson_cdf_table, poisson_inverse, seeded_uniform
 from stepfit.plans.affine import fit_affine
+from stepfit.plans.gradient import fit_gradient
 from stepfit.plans.moments_plan import Params, block_moments, train_moments
 from stepfit.plans.serial import fit_serial
 
+#: Beyond so many features, a matrix per block costs more than a pass over the rows per step.
+MOMENT_FEATURES = 1000
+
 METHODS = ("batch", "minibatch", "minibatch_resampled", "sgd", "momentum", "normalized", "adagrad")
 
 
@@ -42,6 +47,8 @@ def resampled_examples(examples: DataFrame, epochs: int, seed, fraction: float)
 def fit(examples: DataFrame, method: str, d: int, params, fraction: float | None = None,
         seed=None) -> DataFrame:
     """Trains ``method`` for every ``grp``; ``params`` is a Params or a dict grp -> Params."""
+    if method in ("batch", "minibatch", "adagrad") and d is not None and d > MOMENT_FEATURES:
+        return fit_gradient(examples, params)
     if method in ("batch", "minibatch", "adagrad"):
         return train_moments(block_moments(examples, d), d, params)
     if method == "minibatch_resampled":
