@@ -13,9 +13,10 @@ from stepfit.jobs.training import DEFAULTS, MOMENTUM_GAMMA, RESAMPLE_FRACTION, R
 from stepfit.operators import examples as ex_ops
 from stepfit.operators.cleaning import rejected_examples, task_dimensions, valid_examples
 from stepfit.plans import fit as fitting
-from stepfit.plans.affine import affine_summaries, fit_affine, train_affine
+from stepfit.plans.affine import fit_affine
 from stepfit.plans.examples import from_example_pairs
 from stepfit.plans.gradient import fit_ridge, gradient_sums
+from stepfit.plans.local import fit_averaged
 from stepfit.plans.lstsq import least_squares_qr
 from stepfit.plans.moments_plan import Params, block_moments, train_moments
 from stepfit.sources.store import join_groups
@@ -113,9 +114,7 @@ def averaged_sgd_per_task(spark: SparkSession, data_dir: str, epochs: int = 3) -
     """Per task, ten blocks run SGD in parallel each epoch from the epoch's weights; block
     results are averaged by row count.  ``η = 0.5 / max x·x`` over the task's rows."""
     ex = from_example_pairs(_valid(spark, data_dir))
-    ex = join_groups(ex, _safe_rates(ex), ["grp"]).withColumn("gamma", F.lit(0.0))
-    res = train_affine(affine_summaries(ex, "sgd", None), "sgd", None,
-                       Params(method="sgd", lr=None, epochs=epochs, extra={"average": True}))
+    res = fit_averaged(join_groups(ex, _safe_rates(ex), ["grp"]), Params(method="sgd", lr=None, epochs=epochs))
     final = res.where(F.col("kind") == "final")
     return fitting.long_weights(final, ["grp"]).select(F.col("grp").alias("task"), "feature_index", "weight")
 

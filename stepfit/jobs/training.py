@@ -38,11 +38,11 @@ RESAMPLE_FRACTION = 30.0
 RESAMPLE_SEED = 7
 
 
-def _train(examples: DataFrame, method: str, lr: float, epochs: int, d: int = 2) -> DataFrame:
+def _train(examples: DataFrame, method: str, lr: float, epochs: int, d: int = 2, row_trace=None) -> DataFrame:
     p = Params(method=method.replace("_averaged", ""), lr=lr, epochs=epochs, gamma=MOMENTUM_GAMMA)
     if method == "minibatch_resampled":
         return fitting.fit(examples, method, d, p, fraction=RESAMPLE_FRACTION, seed=RESAMPLE_SEED)
-    return fitting.fit(examples, method, d, p)
+    return fitting.fit(examples, method, d, p, row_trace=row_trace)
 
 
 def _row_writer(spark: SparkSession, method: str):
@@ -61,12 +61,8 @@ def train_observations(spark: SparkSession, data_dir: str, method: str, lr: floa
     dlr, dep = DEFAULTS[method]
     lr, epochs = lr if lr is not None else dlr, epochs if epochs is not None else dep
     ex = from_observations(clean_obs(spark, data_dir, extra=()))
-    if method in ("sgd", "momentum"):
-        fitted = fit_affine(ex, method, 2, Params(method=method, lr=lr, epochs=epochs, gamma=MOMENTUM_GAMMA),
-                            row_trace=_row_writer(spark, method))
-        res = publish(fitted, f"fit_{method}")
-    else:
-        res = publish(_train(ex, method, lr, epochs), f"fit_{method}")
+    steps_per_row = method in ("sgd", "momentum", "normalized", "normalized_averaged")
+    res = publish(_train(ex, method, lr, epochs, row_trace=_row_writer(spark, method) if steps_per_row else None), f"fit_{method}")
     upsert_rows(fitting.models(res, method).drop("grp"), "models_trained", ["method"])
     upsert_rows(fitting.traces(res, method).drop("grp"), "weight_traces", ["method"])
     final = res.where(F.col("kind") == "final")

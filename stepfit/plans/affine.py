@@ -180,14 +180,7 @@ def replay_affine(pdf: pd.DataFrame, method: str, d: int, p: Params) -> list[tup
     if method == "momentum" and p.init_state is not None:
         s[d:2 * d] = p.init_state
     rows, step = [], p.step0
-    average = bool(p.extra.get("average"))
     for e in range(p.start_epoch, p.epochs + 1):
-        if average:
-            # Every block starts from the epoch's state; the epoch's result is the row-weighted mean.
-            s = sum(block_n[b] * (block_maps[b] @ s) for b in block_maps) / total
-            step += total
-            rows.append((grp, "trace", e, None, step, s[:d].tolist(), None, None, None))
-            continue
         for blk in sorted(block_maps):
             if e == p.start_epoch and p.after_block is not None and blk <= p.after_block:
                 continue

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stepfit.functions.sampling import poisson_cdf_table, poisson_inverse, seeded_uniform
 from stepfit.plans.affine import fit_affine
 from stepfit.plans.gradient import fit_gradient
+from stepfit.plans.local import fit_averaged
 from stepfit.plans.moments_plan import Params, block_moments, train_moments
 from stepfit.plans.serial import fit_serial
 
@@ -45,8 +46,11 @@ def resampled_examples(examples: DataFrame, epochs: int, seed, fraction: float)
 
 
 def fit(examples: DataFrame, method: str, d: int, params, fraction: float | None = None,
-        seed=None) -> DataFrame:
-    """Trains ``method`` for every ``grp``; ``params`` is a Params or a dict grp -> Params."""
+        seed=None, row_trace=None) -> DataFrame:
+    """Trains ``method`` for every ``grp``; ``params`` is a Params or a dict grp -> Params.
+
+    For methods with a step per row, ``row_trace`` receives the weights after every step.
+    """
     if method in ("batch", "minibatch", "adagrad") and d is not None and d > MOMENT_FEATURES:
         return fit_gradient(examples, params)
     if method in ("batch", "minibatch", "adagrad"):
@@ -57,13 +61,14 @@ def fit(examples: DataFrame, method: str, d: int, params, fraction: float | None
         n_rows = examples.groupBy("grp").agg(F.count(F.lit(1)).alias("n_rows"))
         return train_moments(block_moments(rs, d, weight_col="draws", epoch_col="epoch"), d, params, n_rows=n_rows)
     if method in ("sgd", "momentum"):
-        return fit_affine(examples, method, d, params)
+        return fit_affine(examples, method, d, params, row_trace=row_trace)
     if method in ("normalized", "normalized_averaged"):
         pd_ = params if isinstance(params, dict) else None
         if pd_ is None:
             grps = [r["grp"] for r in examples.select("grp").distinct().collect()]
             pd_ = {g: params for g in grps}
-        return fit_serial(examples, d, pd_, mode="average" if method == "normalized_averaged" else "serial")
+        return fit_serial(examples, d, pd_, mode="average" if method == "normalized_averaged" else "serial",
+                          row_trace=row_trace)
     raise ValueError(f"unknown method {method!r}")
 
 
@@ -106,14 +111,22 @@ def fit_minibatch_resampled(examples: DataFrame, *, lr: float, epochs: int, frac
     return _one("minibatch_resampled", examples, d, lr, epochs, init=init, fraction=fraction, seed=seed)
 
 
-def fit_sgd(examples: DataFrame, *, lr: float, epochs: int, d: int = 2, init=None) -> DataFrame:
-    """Stochastic descent: one update per row in visiting order."""
+def fit_sgd(examples: DataFrame, *, lr: float, epochs: int, d: int = 2, averaged: bool = False, init=None) -> DataFrame:
+    """Stochastic descent: one update per row in visiting order.
+
+    ``averaged`` runs blocks side by side and averages them after each epoch, with memory in
+    proportion to the number of features.
+    """
+    if averaged:
+        return fit_averaged(examples, Params(method="sgd", lr=lr, epochs=epochs, init=init))
     return _one("sgd", examples, d, lr, epochs, init=init)
 
 
 def fit_momentum(examples: DataFrame, *, lr: float, epochs: int, gamma: float = 0.9, d: int = 2,
-                 init=None) -> DataFrame:
-    """Per-row descent with momentum; the velocity carries across blocks and epochs."""
+                 averaged: bool = False, init=None) -> DataFrame:
+    """Per-row descent with momentum; the velocity carries across blocks and epochs.  ``averaged`` as in ``fit_sgd``."""
+    if averaged:
+        return fit_averaged(examples, Params(method="momentum", lr=lr, epochs=epochs, gamma=gamma, init=init))
     return _one("momentum", examples, d, lr, epochs, gamma=gamma, init=init)
 
 

@@ -40,16 +40,16 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict = {}
     for batch in batches:
         for row in batch.to_pylist():
-            _add(total, row["grp"], row["n"], row["loss"], np.frombuffer(row["gradient"]))
-    yield _table(total)
+            add_sums(total, row["grp"], row["n"], row["loss"], np.frombuffer(row["gradient"]))
+    yield sums_table(total)
 
 
-def _add(total: dict, grp: str, n: int, loss: float, gradient: np.ndarray) -> None:
+def add_sums(total: dict, grp: str, n: int, loss: float, gradient: np.ndarray) -> None:
     before = total.get(grp, (0, 0.0, 0.0))
     total[grp] = before[0] + n, before[1] + loss, before[2] + gradient
 
 
-def _table(total: dict) -> pa.RecordBatch:
+def sums_table(total: dict) -> pa.RecordBatch:
     columns = [(grp, n, loss, gradient.tobytes()) for grp, (n, loss, gradient) in total.items()]
     return pa.RecordBatch.from_arrays(
         [pa.array([c[i] for c in columns], t) for i, t in enumerate((pa.string(), pa.int64(), pa.float64(), pa.binary()))],
@@ -81,23 +81,28 @@ def gradient_sums(rows: DataFrame, weights: dict[str, np.ndarray], expand: Expan
                 for k in range(0, len(at), size):
                     z = expand(name, x[k:k + size]) if expand else x[k:k + size]
                     error = z @ w - y[k:k + size]
-                    _add(total, name, len(z), float(error @ error), error @ z)
-        yield _table(total)
+                    add_sums(total, name, len(z), float(error @ error), error @ z)
+        yield sums_table(total)
 
     ship_package(rows.sparkSession)
-    sums = rows.select("grp", "features", "label").mapInArrow(run, SUMS)
+    total = merged_sums(rows.select("grp", "features", "label").mapInArrow(run, SUMS))
+    sent.unpersist()
+    return total
+
+
+def merged_sums(sums: DataFrame) -> dict[str, tuple[int, float, np.ndarray]]:
+    """Adds up the tasks' ``sums`` per group, in as many rounds as leave ``FAN`` results at most for the driver."""
     tasks = sums.rdd.getNumPartitions()
     while tasks > FAN:
         tasks = -(-tasks // FAN)
         sums = sums.repartition(tasks).mapInArrow(_merge, SUMS)
     total: dict = {}
     for r in sums.collect():
-        _add(total, r["grp"], r["n"], r["loss"], np.frombuffer(r["gradient"]))
-    sent.unpersist()
+        add_sums(total, r["grp"], r["n"], r["loss"], np.frombuffer(r["gradient"]))
     return total
 
 
-def _in_turns(rows: DataFrame, width: Callable[[int], int] = int) -> Iterator[dict[str, tuple[int, int]]]:
+def groups_in_turns(rows: DataFrame, width: Callable[[int], int] = int) -> Iterator[dict[str, tuple[int, int]]]:
     """Groups with their numbers of rows and of features, as many at a time as ``WEIGHT_BYTES`` allows."""
     turn: dict = {}
     size = 0
@@ -130,7 +135,7 @@ def fit_gradient(examples: DataFrame, params: Params | dict[str, Params], expand
     rows = _stored(examples, first.method != "batch")
     blocks = [None] if first.method == "batch" else [r["block"] for r in rows.select("block").distinct().orderBy("block").collect()]
     out = []
-    for turn in _in_turns(rows):
+    for turn in groups_in_turns(rows):
         turn = {g: x for g, x in turn.items() if of(g) is not None}
         weights = {g: np.zeros(d) if of(g).init is None else np.array(of(g).init, float) for g, (_, d) in turn.items()}
         squares = {g: np.zeros(d) if of(g).init_state is None else np.array(of(g).init_state, float) for g, (_, d) in turn.items()}
@@ -167,7 +172,7 @@ def fit_ridge(examples: DataFrame, ridge: float, expand: Expand | None = None, w
     """
     rows = _stored(examples, False)
     out = {}
-    for turn in _in_turns(rows, width):
+    for turn in groups_in_turns(rows, width):
         state = {}
         for g, (n, loss, total) in gradient_sums(rows, {g: np.zeros(d) for g, (_, d) in turn.items()}, expand).items():
             aim = -total / n

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 
 from stepfit.plans.affine import ordered
 from stepfit.plans.moments_plan import RESULT_SCHEMA
+from stepfit.plans.rowtrace import SCHEMA, trace_batch
 from stepfit.session import ensure_rdd_checkpoint_dir, ship_package
 
 EPS = 1e-8
@@ -67,7 +68,7 @@ def _chunk_fn(chain_by_block: bool):
         out_chain, out_block, out_key, out_n, out_blob = [], [], [], [], []
         for s, e in zip(starts, ends):
             chunk = {"grp": grp[s], "block": block[s:e].tolist(), "flat": flat[offs[s]:offs[e]].tolist(),
-                     "offs": (offs[s:e + 1] - offs[s]).tolist(), "y": y[s:e].tolist()}
+                     "offs": (offs[s:e + 1] - offs[s]).tolist(), "y": y[s:e].tolist(), "key": key[s:e].tolist()}
             out_chain.append(json.dumps([grp[s], int(block[s])] if chain_by_block else [grp[s]]))
             out_block.append(int(block[s])); out_key.append(int(key[s])); out_n.append(int(e - s))
             out_blob.append(pickle.dumps(chunk, protocol=5))
@@ -140,14 +141,39 @@ def _run_wave(it, ctx):
     return [out]
 
 
+def _row_weights(starts, params):
+    """For mapInArrow over stretches: the weights after every row, from the weights that enter a stretch in each epoch."""
+    def fn(batches):
+        for rb in batches:
+            for place, blob in zip(rb.column("place").to_pylist(), rb.column("blob").to_pylist(), strict=True):
+                chunk = pickle.loads(blob)
+                p = params[chunk["grp"]]
+                blocks = np.array(chunk["block"])
+                cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
+                for epoch, th in starts.value.get(place, []):
+                    for s, e in zip(cuts[:-1], cuts[1:], strict=True):
+                        if epoch == p["start_epoch"] and p["after_block"] is not None and blocks[s] <= p["after_block"]:
+                            continue
+                        th = th or [0.0] * (chunk["offs"][s + 1] - chunk["offs"][s])
+                        out = []
+                        for i in range(s, e):
+                            th = _fold_segment(th, chunk["flat"], chunk["offs"], chunk["y"], i, i + 1, p["lr"])
+                            out.append(th)
+                        yield trace_batch(chunk["grp"], int(blocks[s]), np.array(chunk["key"][s:e]), [epoch], np.array(out)[:, None])
+    return fn
+
+
 def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
-               n_partitions: int | None = None) -> DataFrame:
+               n_partitions: int | None = None, row_trace=None) -> DataFrame:
     """Normalised-gradient rule per group; ``params`` maps grp -> Params (method 'normalized').
 
     A chain is a group (serial) or a (group, block) pair (block-averaged).  Its
     rows are cut into stretches at partition boundaries; wave j folds the j-th
     stretch of every chain, all chains in parallel, so the number of sequential
     jobs per epoch is the largest number of stretches of any one chain.
+
+    ``row_trace``, a function taking a DataFrame (e.g. a table writer), receives the weights after
+    every single update (``grp, epoch, block, key, weights``); all stretches expand in parallel.
     """
     spark = examples.sparkSession
     sc = spark.sparkContext
@@ -186,6 +212,8 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
     rows_out: list[tuple] = []
     max_epochs = max([p["epochs"] for p in pp.values()], default=0)
     first_epoch = min([p["start_epoch"] for p in pp.values()], default=1)
+    # Weights that enter each stretch in each epoch, by partition and place in it.
+    entered: dict = {}
     for epoch in range(first_epoch, max_epochs + 1):
         live = {c: v for c, v in chains.items() if pp[json.loads(c)[0]]["start_epoch"] <= epoch
                 <= pp[json.loads(c)[0]]["epochs"]}
@@ -202,6 +230,10 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
                     todo.setdefault(part, {})[k] = c
             if not todo:
                 continue
+            for part, chosen in todo.items():
+                for k, c in chosen.items():
+                    entering = states[c]["theta"] if states[c]["theta"] is not None else current[json.loads(c)[0]]
+                    entered.setdefault(f"{part} {k}", []).append((epoch, entering))
             ctx = {"todo": todo, "states": {c: states[c] for p_ in todo.values() for c in p_.values()},
                    "params": pp, "epoch": epoch, "start": current}
             for out in sc.runJob(chunks, lambda it, c=ctx: _run_wave(it, c), sorted(todo)):
@@ -235,5 +267,8 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
         th = np.asarray(current[g], dtype=np.float64)
         rows_out.append((g, "final", None, None, int(step.get(g, 0)), th.tolist(), None, int(rows_per_grp[g]),
                          "ok" if np.all(np.isfinite(th)) else "diverged"))
+    if row_trace:
+        places = chunks.mapPartitionsWithIndex(lambda i, it: [(f"{i} {k}", r["blob"]) for k, r in enumerate(it)])
+        row_trace(spark.createDataFrame(places, "place string, blob binary").mapInArrow(_row_weights(sc.broadcast(entered), pp), SCHEMA))
     chunks.unpersist()
     return spark.createDataFrame(rows_out, RESULT_SCHEMA)

@@ -119,3 +119,29 @@ def test_polynomial_models(spark, sf001):
         if r.n_test:
             xt, yt = (np.array([row[i] for row in rows[task]["test"]]) for i in (0, 1))
             np.testing.assert_allclose(r.test_mse, ((cubic_features((xt - x.mean(axis=0)) / sd) @ w - yt) ** 2).mean(), rtol=1e-6)
+
+
+@pytest.mark.parametrize("method", ["sgd", "momentum"])
+def test_averaged_local_passes(spark, method):
+    rows = examples(spark, {"a": (50, 3), "one": (1, 3), "wide": (30, 300)})
+    run = fitting.fit_sgd if method == "sgd" else fitting.fit_momentum
+    got = {r.grp: r for r in run(rows, lr=1e-3, epochs=3, averaged=True).where("kind = 'final'").collect()}
+    for g, r in got.items():
+        found = sorted((x.block, x.key, x.features, x.label) for x in rows.where(F.col("grp") == g).collect())
+        d = len(found[0][2])
+        w, v = np.zeros(d), np.zeros(d)
+        for _ in range(3):
+            ends = []
+            for block in range(4):
+                t, u, n = w.copy(), v.copy(), 0
+                for b, _, x, y in found:
+                    if b == block:
+                        step = 1e-3 * 2 * (np.dot(x, t) - y) * np.array(x)
+                        u = 0.9 * u + step if method == "momentum" else u
+                        t, n = t - (u if method == "momentum" else step), n + 1
+                ends.append((n, t, u))
+            w, v = (sum(e[0] * e[i] for e in ends) / len(found) for i in (1, 2))
+        assert r.n_rows == len(found) and r.step == 3 * len(found)
+        np.testing.assert_allclose(r.weights, w, rtol=1e-9, atol=1e-13)
+        if method == "momentum":
+            np.testing.assert_allclose(r.state, v, rtol=1e-9, atol=1e-13)

@@ -219,10 +219,35 @@ def test_scan_over_rows_matches_single_steps(method, n, d):
 
 def test_each_method_keeps_its_own_row_trace(spark, sf001):
     n = len(clean_rows(sf001))
-    for method in ("sgd", "momentum"):
+    for method in ("sgd", "momentum", "normalized", "normalized_averaged"):
         final = _weights(getattr(training, f"train_{method}")(spark, sf001))
         trace = training.row_trace(spark, method)
         assert trace.count() == 3 * n
-        last = trace.orderBy(F.desc("epoch"), F.desc("block"), F.desc("key")).first()
-        np.testing.assert_allclose(last["weights"], final, rtol=1e-9)
+        if method != "normalized_averaged":
+            last = trace.orderBy(F.desc("epoch"), F.desc("block"), F.desc("key")).first()
+            np.testing.assert_allclose(last["weights"], final, rtol=1e-9)
     assert training.row_trace(spark, "sgd").count() == 3 * n
+
+
+@pytest.mark.parametrize("mode", ["serial", "average"])
+def test_row_trace_of_the_normalised_rule(spark, mode):
+    from stepfit.plans.serial import fit_serial
+    rng = np.random.default_rng(4)
+    data = [(i % 3, i, rng.normal(size=2), float(rng.normal())) for i in range(40)]
+    rows = spark.createDataFrame([("g", i, b, x.tolist(), y) for b, i, x, y in data], "grp string, key long, block int, features array<double>, label double")
+    got = {}
+    fit_serial(rows, 2, {"g": Params(method="normalized", lr=0.05, epochs=2)}, mode=mode, n_partitions=4,
+               row_trace=lambda df: got.update({(r.epoch, r.key): r.weights for r in df.collect()}))
+    assert len(got) == 80
+    th = np.zeros(2)
+    for epoch in (1, 2):
+        start, ends = th, {}
+        for b, i, x, y in sorted(data, key=lambda r: r[:2]):
+            if mode == "average":
+                th = ends.get(b, (0, start))[1]
+            g = 2 * (x @ th - y) * x
+            th = th - 0.05 * g / np.sqrt(g @ g + 1e-8)
+            ends[b] = ends.get(b, (0, start))[0] + 1, th
+            np.testing.assert_allclose(got[epoch, i], th, rtol=1e-9)
+        if mode == "average":
+            th = sum(n * t for n, t in ends.values()) / len(data)
