@@ -59,11 +59,16 @@ def select_block(spark: SparkSession, data_dir: str, block: int = 3) -> DataFram
 
 
 def pack_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series and block, its examples sorted by obs_id (for inspection of bounded blocks)."""
+    """Per series and block, its examples sorted by obs_id.
+
+    The table ``packed_blocks`` holds them on pages of bounded size, for any block; the result
+    joins a block's pages into one value.
+    """
     clean = clean_obs(spark, data_dir, extra=("series",)).where(F.col("series").isNotNull())
     ex = blocks.assign_blocks(clean, "obs_id").select(
         "series", "block", "obs_id", F.array("v1", "v2").alias("features"), F.col("w").alias("label"))
-    return blocks.pack_blocks(ex, ["series"], "obs_id", ["features", "label"])
+    pages = publish(blocks.pack_pages(ex, ["series"], "obs_id", ["features", "label"]), "packed_blocks")
+    return blocks.join_pages(pages, ["series"])
 
 
 def resample_block(spark: SparkSession, data_dir: str, fraction: float = 30.0, seed: int = 7,

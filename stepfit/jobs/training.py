@@ -15,9 +15,9 @@ from stepfit.jobs.common import add_model_versions, clean_obs, publish, upsert_m
 from stepfit.operators import gradients
 from stepfit.operators.registry import current_series_models
 from stepfit.plans import fit as fitting
-from stepfit.plans.affine import fit_affine
+from stepfit.plans.affine import affine_summaries, fit_affine, ordered, train_affine
 from stepfit.plans.examples import from_observations
-from stepfit.plans.moments_plan import Params
+from stepfit.plans.moments_plan import MOMENT_METHODS, Params, block_moments, train_moments
 from stepfit.session import table_root
 from stepfit.sources.store import read_latest, write_version
 from stepfit.sources.tables import read_table
@@ -137,14 +137,25 @@ COMPARE_EPOCHS = 3
 
 
 def compare_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MSE after each epoch for six methods; the traces come from one training run each and
-    all 18 losses are scored in a single scan over the rows."""
-    # Six trainings and the scoring scan reuse the de-duplicated rows; keep them once.
+    """MSE after each epoch for six methods.
+
+    Batch, mini-batch and Adagrad replay on the same moments, SGD and momentum read the same
+    sorted rows, and all 18 losses are scored in a single scan.
+    """
+    # All trainings and the scoring scan reuse the de-duplicated rows; keep them once.
     clean = clean_obs(spark, data_dir, extra=()).persist(StorageLevel.MEMORY_AND_DISK)
     ex = from_observations(clean)
+    moments = publish(block_moments(ex, 2), "optimizer_comparison_moments")
+    in_order = ordered(ex.withColumn("gamma", F.lit(MOMENTUM_GAMMA))).persist(StorageLevel.MEMORY_AND_DISK)
     thetas, keys = {}, []
     for method, lr in COMPARED:
-        res = _train(ex, method, lr, COMPARE_EPOCHS)
+        p = Params(method=method, lr=lr, epochs=COMPARE_EPOCHS, gamma=MOMENTUM_GAMMA)
+        if method in MOMENT_METHODS:
+            res = train_moments(moments, 2, p)
+        elif method == "normalized":
+            res = fitting.fit(ex, method, 2, p)
+        else:
+            res = train_affine(affine_summaries(in_order.withColumn("eta", F.lit(lr)), method, is_ordered=True), method, 2, p)
         tr = fitting.traces(res).select("epoch", "block", "step", "weights").collect()
         last = {}
         for r in tr:
@@ -154,6 +165,7 @@ def compare_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
             thetas[f"{method}_{e}"] = w
             keys.append((method, int(e)))
     losses = _loss_after(clean, thetas)
+    in_order.unpersist()
     clean.unpersist()
     out = spark.createDataFrame([(m, e, losses[f"{m}_{e}"]) for m, e in keys], "method string, epoch int, mse double")
     return publish(out, "optimizer_comparison")

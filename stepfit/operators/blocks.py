@@ -22,6 +22,9 @@ def block_of(key, n_blocks=DEFAULT_BLOCKS) -> Column:
     nb = n_blocks if isinstance(n_blocks, Column) else F.lit(int(n_blocks))
     return F.pmod(k, nb).cast("int")
 
+#: Examples on a page of a packed block, at most.
+PAGE_ROWS = 10_000
+
 
 def assign_blocks(df: DataFrame, key: str, n_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
     return df.withColumn("block", block_of(key, n_blocks))
@@ -38,18 +41,27 @@ def assemble_examples(df: DataFrame, feature_cols: list[str], label_col: str, ke
     return df.select(*keep, feats.alias("features"), F.col(label_col).cast("double").alias("label"))
 
 
-def pack_blocks(examples: DataFrame, group_cols: list[str], key: str, struct_cols: list[str]) -> DataFrame:
-    """One row per (group, block) holding its examples as structs sorted by ``key``.
+def pack_pages(examples: DataFrame, group_cols: list[str], key: str, struct_cols: list[str],
+               n_blocks: int = DEFAULT_BLOCKS, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """The examples of each (group, block) on numbered pages of at most ``page_rows`` structs, sorted by ``key``.
 
-    Meant for inspection of bounded blocks: a packed block is one value, so its
-    size is bounded by executor memory.  Trainers never pack; they stream
-    ordered partitions instead.
+    ``key`` is a unique whole number and a block holds every ``n_blocks``-th, so a range of keys
+    bounds a page's rows.  Pages need no ranking, and no value grows with the table.  Empty
+    pages are left out.
     """
-    return (examples.groupBy(*group_cols, "block")
+    page = F.floor(F.col(key) / F.lit(n_blocks * page_rows))
+    return (examples.groupBy(*group_cols, "block", page.alias("page"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in [key] + struct_cols]))).alias("examples")))
 
 
+def join_pages(pages: DataFrame, group_cols: list[str]) -> DataFrame:
+    """One row per (group, block) with all its pages in order, for blocks that fit into one value."""
+    ordered = F.array_sort(F.collect_list(F.struct("page", "examples")))
+    return (pages.groupBy(*group_cols, "block").agg(F.sum("n_rows").alias("n_rows"), ordered.alias("pages"))
+            .select(*group_cols, "block", "n_rows", F.flatten("pages.examples").alias("examples")))
+
+
 def resample_draws(df: DataFrame, key: str, seed: int, epoch: int, fraction: float) -> DataFrame:
     """Adds ``draws``: how often each row is drawn in ``epoch`` of Poisson(fraction) resampling."""
     return df.withColumn("draws", poisson_draws(seed, epoch, F.col(key), fraction))

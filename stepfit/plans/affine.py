@@ -139,16 +139,18 @@ def ordered(examples: DataFrame, cols=("grp", "block", "key"), n_partitions: int
 
 
 def affine_summaries(examples: DataFrame, method: str, d: int | None = None, n_partitions: int | None = None,
-                     order_ts: bool = False) -> DataFrame:
+                     order_ts: bool = False, is_ordered: bool = False) -> DataFrame:
     """Per (grp, block, stretch): row count and composed step matrix.
 
     ``examples`` needs ``eta`` and ``gamma`` columns (per row, so runs with
     different settings can share one pass).  With ``order_ts`` rows are
-    visited by (ts, key) inside a block, ``ts`` being a long column.
+    visited by (ts, key) inside a block, ``ts`` being a long column.  ``is_ordered`` says that
+    ``examples`` come from ``ordered``, so that several methods share one sort.
     """
     ts = F.col("ts") if order_ts else F.lit(0).cast("long").alias("ts")
-    src = ordered(examples.select("grp", "block", ts, "key", "features", "label", "eta", "gamma"),
-                  cols=("grp", "block", "ts", "key"), n_partitions=n_partitions)
+    src = examples.select("grp", "block", ts, "key", "features", "label", "eta", "gamma")
+    if not is_ordered:
+        src = ordered(src, cols=("grp", "block", "ts", "key"), n_partitions=n_partitions)
     ship_package(examples.sparkSession)
     return src.mapInArrow(_summaries_fn(method),
                           "grp string, block int, first_key long, first_ts long, n long, m array<double>")

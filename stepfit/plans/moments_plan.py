@@ -130,27 +130,35 @@ def _partial_moments_fn():
 def grouped_map(df: DataFrame, fn, schema: T.StructType) -> DataFrame:
     """Applies ``fn(pdf) -> list of rows`` to every ``grp`` of a small summary table.
 
-    Summaries are hash-partitioned by ``grp`` and each task replays all of its
-    groups in one Python call, so the per-group cost is a pandas group-by step
-    rather than an Arrow round trip.  A task holds only summary rows (bounded by
-    blocks × stretches per group), never training rows.
+    Summaries are hash-partitioned and sorted by ``grp``, and each task replays its groups in
+    one Python call, so the per-group cost is a pandas group-by step rather than an Arrow round
+    trip.  A group is replayed as soon as the next one begins: a task holds one batch and one
+    group's summaries (bounded by blocks × stretches), however many groups it has.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = schema.fieldNames()
 
+    def replayed(pdf):
+        rows = [row for _, g in pdf.groupby("grp", sort=False) for row in fn(g.reset_index(drop=True))]
+        return [pd.DataFrame(rows, columns=cols)] if rows else []
+
     def run(frames):
-        frames = [f for f in frames if len(f)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        rows = []
-        for _, g in pdf.groupby("grp", sort=False):
-            rows.extend(fn(g.reset_index(drop=True)))
-        if rows:
-            yield pd.DataFrame(rows, columns=cols)
+        open_group: list = []
+        for pdf in frames:
+            if not len(pdf):
+                continue
+            if open_group and pdf["grp"].iloc[-1] == open_group[0]["grp"].iloc[0]:
+                open_group.append(pdf)
+                continue
+            # Rows are sorted, so the batch's last group starts at its first row.
+            start = int((pdf["grp"] == pdf["grp"].iloc[-1]).to_numpy().argmax())
+            yield from replayed(pd.concat([*open_group, pdf.iloc[:start]])) if open_group or start else []
+            open_group = [pdf.iloc[start:]]
+        if open_group:
+            yield from replayed(pd.concat(open_group))
 
     ship_package(df.sparkSession)
-    return df.repartition(n, "grp").mapInPandas(run, schema)
+    return df.where(F.col("grp").isNotNull()).repartition(n, "grp").sortWithinPartitions("grp").mapInPandas(run, schema)
 
 
 def block_moments(examples: DataFrame, d: int | None = None, weight_col: str | None = None, epoch_col: str | None = None) -> DataFrame:
