@@ -60,7 +60,9 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         parts = []
-        for item, text in items:
+        # Items are told apart by their place, since rows can share an id.
+        self.id = [item for item, _ in items]
+        for item, (_, text) in enumerate(items):
             codes = _codes(text or "")
             parts += [(item, codes[i:i + PART_WORDS]) for i in range(0, len(codes), PART_WORDS)]
         parts.sort(key=lambda part: len(part[1]))
@@ -92,7 +94,7 @@ class ItemIndex:
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(self.codes & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
         self.check = {}
-        for item, text in items:
+        for item, (_, text) in enumerate(items):
             sides = [codes for side in _split_answer(text or "") if len(codes := _codes(side))]
             # A side of fewer words is one shorter sequence.
             sizes = [min(SHINGLE, len(codes)) for codes in sides]
@@ -131,7 +133,7 @@ class ItemIndex:
         return np.stack([owner, passage - before[owner], block], axis=1)
 
     def leaks(self, texts: Texts) -> list[tuple[int, int, float, float]]:
-        """Text number, item, BM25 share and repeated share of each leak found."""
+        """Text number, item id, BM25 share and repeated share of each leak found."""
         hashes, found = texts.hashes(), {}
         for owner, passage, block in self.candidates(texts, hashes).tolist():
             first, last = texts.first[owner], texts.first[owner + 1]
@@ -142,7 +144,10 @@ class ItemIndex:
                     share = self._repeated(self.item[i], hashes[first:last])
                     if share >= OVERLAP:
                         found[owner, self.item[i]] = (score, share)
-        return [(owner, item, *shares) for (owner, item), shares in sorted(found.items())]
+        best: dict = {}
+        for (owner, item), shares in found.items():
+            best[owner, self.id[item]] = max(shares, best.get((owner, self.id[item]), shares))
+        return [(owner, item, *shares) for (owner, item), shares in sorted(best.items())]
 
     def _repeated(self, item: int, words: np.ndarray) -> float:
         """The smaller of the shares of the question's and the answer's sequences that occur in ``words``.

@@ -174,25 +174,30 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, kmer: int = KME
     text that is left, or with ``digest`` the SHA-256 of its words joined by one space.
     Windows are judged on the input, so a chain of copies keeps only its first.  A null text
     has no words; a document without doc_id loses none and takes none from others; rows that
-    repeat a doc_id count as one document.  Other columns pass through unchanged.
+    repeat a doc_id count as one document.  Other columns pass
+    through unchanged, but for those that the result itself names.
     """
     named = docs.where("doc_id is not null").select("doc_id", "text")
     rows = keep(named.mapInArrow(_nodes(window, kmer), "doc_id bigint, node bigint, onward int, backward int"), "nodes")
     graph = rows.groupBy("node").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
         *(F.expr(f"min({c}) = max({c}) and min({c}) <> 0").alias(c) for c in ("onward", "backward")))
-    graph = graph.where("first_doc < last_doc").drop("last_doc")
+    # Written before the join, so that Spark can split a node that very many documents have.
+    graph = keep(graph.where("first_doc < last_doc").drop("last_doc"), "graph")
     marks = keep(rows.select("doc_id", "node").join(graph, "node").groupBy("doc_id").agg(
         F.collect_set(F.struct("node", "first_doc", "onward", "backward")).alias("marks")), "marks")
     codes = keep(named.join(marks, "doc_id").mapInArrow(_open_windows(window, kmer), "doc_id bigint, code bigint"), "windows")
     first = codes.groupBy("code").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    again = (codes.join(first.where("first_doc < last_doc"), "code").where("first_doc < doc_id")
+    first = keep(first.where("first_doc < last_doc").drop("last_doc"), "first-windows")
+    again = (codes.join(first, "code").where("first_doc < doc_id")
              .groupBy("doc_id").agg(F.collect_set("code").alias("codes")))
     found = keep(marks.join(again, "doc_id", "left"), "marks").withColumnRenamed("doc_id", "marked")
-    rest = [f for f in docs.schema.fields if f.name != "text"]
-    all_ = docs.join(found, F.col("doc_id") == F.col("marked"), "left").drop("marked")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "n_words bigint, n_removed bigint, kept string"])
-    return all_.mapInArrow(_cut(window, kmer, digest), schema)
+    # All other columns travel as one, whatever their names.
+    rest = [c for c in docs.columns if c not in ("text", "n_words", "n_removed", "kept")]
+    packed = docs.select("doc_id", "text", F.struct(*rest).alias("rest"))
+    all_ = packed.join(found, F.col("doc_id") == F.col("marked"), "left").drop("marked")
+    schema = f"doc_id bigint, rest {packed.schema['rest'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept string"
+    return all_.mapInArrow(_cut(window, kmer, digest), schema).select("rest.*", "n_words", "n_removed", "kept")
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +207,11 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated spans cut out of ``text`` and ``n_chars`` set anew."""
-    names = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
-    cut = remove_repeated_spans(docs.select(names))
-    return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("bigint")).select(docs.columns)
+    """``docs`` with repeated spans cut out of ``text`` and ``n_chars``, if there, set anew.
+
+    Every row stays, also one without a word left; null texts become empty.  Extra columns
+    keep their names and values.
+    """
+    cut = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("bigint")}
+    return cut.select(*(new[c].alias(c) if c in new else F.col("row").getField(c).alias(c) for c in docs.columns))
