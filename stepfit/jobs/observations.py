@@ -17,7 +17,9 @@ from stepfit.operators import approx, blocks, gradients, moments
 from stepfit.operators.cleaning import rejected_observations, validation_summary as _validation_summary
 from stepfit.plans.absolute import least_absolute_fit
 from stepfit.plans.examples import from_observations
+from stepfit.plans.series_fits import bootstrap_fits, pooled_fit, residual, wild_label_bounds
 from stepfit.plans.sweep import momentum_weights
+from stepfit.sources.store import join_groups
 from stepfit.sources.tables import read_observations
 
 # Weights at which the fixed-weight diagnostics are evaluated.
@@ -210,6 +212,44 @@ def robust_fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("weights")[1].alias("weight_v2"), "mae")
 
 
+def _split_wild_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Published tables of the clean rows with wild labels and of all other clean rows."""
+    clean = publish(clean_obs(spark, data_dir), "observations_clean_rows")
+    bounds = publish(wild_label_bounds(clean.where("series is not null")), "wild_label_bounds")
+    off = residual("t0", "t1")
+    judged = join_groups(clean, bounds, ["series"], how="left").withColumns({"residual": off, "wild": F.abs(off) > F.col("bound")})
+    wild = publish(judged.where("wild").select("obs_id", "series", "residual", "bound"), "observations_wild_labels")
+    rest = publish(judged.where("wild is null or not wild").select(*clean.columns), "observations_training")
+    return wild, rest
+
+
+def quarantine_wild_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose label lies far off their series' own fit; the other clean rows become a training table."""
+    return _split_wild_labels(spark, data_dir)[0]
+
+
+# Weight of the squared deviations of a series' weights from the common ones.
+POOLING = 1000.0
+
+
+def fit_pooled_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model per series that leans on all others, and the common model for series not seen yet."""
+    _, rows = _split_wild_labels(spark, data_dir)
+    fit = publish(pooled_fit(rows.where("series is not null"), POOLING), "pooled_models")
+    # The common model stands under scope "all", with a method of its own as a series may have that name.
+    upsert_models(fit.where("weight_v1 is not null").select(
+        F.coalesce("series", F.lit("all")).alias("scope"),
+        F.when(F.col("series").isNull(), "pooled_common").otherwise("pooled").alias("method"),
+        F.array("weight_v1", "weight_v2").alias("weights"), "n_rows", F.lit("ok").alias("status"),
+        F.current_timestamp().alias("trained_at")), "series_models")
+    return fit
+
+
+def bootstrap_weights_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each series' least-squares weights can be trusted, from refits on 100 resamples of its rows."""
+    return bootstrap_fits(_series_clean(spark, data_dir, extra=("recorded_at",)))
+
+
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.distinct_ids_per_series_day(read_observations(spark, data_dir))
 

@@ -67,7 +67,7 @@ def write_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Joins ``rows`` with a table of one row per group, without moving the rows if that table is small.
 
     The groups are written first and their number is checked.  Up to ``BROADCAST_GROUPS`` of
@@ -75,7 +75,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFram
     beyond that, Spark chooses the join and splits skewed groups.
     """
     groups = write_and_read(groups, scratch_dir(rows.sparkSession, "groups"), "groups")
-    return rows.join(F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups, keys)
+    return rows.join(F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups, keys, how)
 
 
 def upsert(df: DataFrame, root: str, name: str, keys: list[str]) -> DataFrame:
