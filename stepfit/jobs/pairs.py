@@ -11,11 +11,13 @@ from stepfit.functions.polynomials import cubic_features, cubic_width
 from stepfit.jobs.common import publish, upsert_models
 from stepfit.jobs.training import DEFAULTS, MOMENTUM_GAMMA, RESAMPLE_FRACTION, RESAMPLE_SEED
 from stepfit.operators import examples as ex_ops
+from stepfit.operators.blocks import assign_blocks
 from stepfit.operators.cleaning import rejected_examples, task_dimensions, valid_examples
 from stepfit.plans import fit as fitting
 from stepfit.plans.affine import fit_affine
 from stepfit.plans.examples import from_example_pairs
 from stepfit.plans.gradient import fit_ridge, gradient_sums
+from stepfit.plans.holdout import early_stopping, forward_selection, task_factors
 from stepfit.plans.local import fit_averaged
 from stepfit.plans.lstsq import least_squares_qr
 from stepfit.plans.moments_plan import Params, block_moments, train_moments
@@ -191,3 +193,36 @@ def train_polynomial_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                 F.lit("ok").alias("status"), F.current_timestamp().alias("trained_at")), "task_models")
     linear = holdout_loss(spark, data_dir).select("task", F.col("test_mse").alias("linear_mse"))
     return models.join(linear, "task", "left")
+
+
+def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mini-batch descent per task that stops once the held-out error no longer falls; keeps the best weights.
+
+    The held-out error after every epoch goes to ``early_stopping_trace`` and the models to ``task_models``.
+    """
+    rows = publish(assign_blocks(ex_ops.split(_valid(spark, data_dir)), "example_id"), "early_stopping_rows")
+    rates = _safe_rates(from_example_pairs(rows.where("split = 'train'"))).withColumnRenamed("grp", "task")
+    fits = publish(early_stopping(task_factors(rows), rates), "early_stopping_fits")
+    publish(fits.select("task", F.posexplode("losses").alias("epoch", "test_mse")).withColumn("epoch", F.col("epoch") + 1),
+            "early_stopping_trace")
+    upsert_models(fits.select(F.col("task").alias("scope"), F.lit("early_stopping").alias("method"), "weights",
+                              F.col("n_train").alias("n_rows"), F.lit("ok").alias("status"),
+                              F.current_timestamp().alias("trained_at")), "task_models")
+    return fits.drop("losses")
+
+
+def select_features_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few inputs each task needs, in the order in which they lower its held-out error most.
+
+    The models go to ``task_models`` with one weight per input of the task, 0 for those not chosen.
+    """
+    rows = publish(assign_blocks(ex_ops.split(_valid(spark, data_dir)), "example_id"), "selection_rows")
+    fits = publish(forward_selection(task_factors(rows)), "selected_features")
+    widths = rows.groupBy("task").agg(F.max("d").alias("d"))
+    place = F.transform(F.sequence(F.lit(0), F.col("d") - 1), lambda j: F.array_position("chosen", j).cast("int"))
+    weights = F.transform(place, lambda at: F.coalesce(F.get("weights", at - 1), F.lit(0.0)))
+    upsert_models(fits.join(widths, "task").select(
+        F.col("task").alias("scope"), F.lit("selected_features").alias("method"), weights.alias("weights"),
+        F.col("n_train").alias("n_rows"), F.lit("ok").alias("status"), F.current_timestamp().alias("trained_at")), "task_models")
+    steps = fits.select("task", F.posexplode(F.arrays_zip("chosen", "errors")).alias("step", "e"))
+    return steps.select("task", (F.col("step") + 1).alias("step"), F.col("e.chosen").alias("feature_index"), F.col("e.errors").alias("test_mse"))

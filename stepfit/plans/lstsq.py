@@ -81,20 +81,32 @@ def solve_from_r(r: np.ndarray, d: int):
     return theta, float(r[d, d] ** 2), singular
 
 
-def least_squares_qr(examples: DataFrame) -> DataFrame:
-    """Per ``grp``: ``n_rows, weights, min_sse, singular`` (examples: grp, features, label)."""
+def r_factors(examples: DataFrame) -> DataFrame:
+    """Per ``grp``: ``n`` rows and ``r``, the R factor of ``[X | y]`` row by row (examples: grp, features, label).
+
+    The squared error of any weights θ over the rows is ``|R (θ, -1)|²``.
+    """
     ship_package(examples.sparkSession)
-    partial = examples.select("grp", "features", "label").mapInArrow(
-        _partial_r_fn(), "grp string, n long, r array<double>")
+    schema = "grp string, n long, r array<double>"
+    partial = examples.select("grp", "features", "label").mapInArrow(_partial_r_fn(), schema)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         k = int(round(len(pdf["r"].iloc[0]) ** 0.5))
-        d = k - 1
-        stacked = np.vstack([np.asarray(r, dtype=np.float64).reshape(k, k) for r in pdf["r"]])
-        r = _r_factor(stacked)
-        theta, sse, singular = solve_from_r(r, d)
-        n = int(pdf["n"].sum())
-        return pd.DataFrame([(pdf["grp"].iloc[0], n, theta.tolist(), sse, singular or n < d)],
-                            columns=RESULT.fieldNames())
-
-    return partial.groupBy("grp").applyInPandas(merge, RESULT)
+        r = _r_factor(np.vstack([np.asarray(r, dtype=np.float64).reshape(k, k) for r in pdf["r"]]))
+        return pd.DataFrame({"grp": pdf["grp"].iloc[:1], "n": [int(pdf["n"].sum())], "r": [r.ravel().tolist()]})
+
+    return partial.groupBy("grp").applyInPandas(merge, schema)
+
+
+def least_squares_qr(examples: DataFrame) -> DataFrame:
+    """Per ``grp``: ``n_rows, weights, min_sse, singular`` (examples: grp, features, label)."""
+    def solve(frames):
+        for frame in frames:
+            rows = []
+            for grp, n, r in frame[["grp", "n", "r"]].itertuples(index=False):
+                k = int(round(len(r) ** 0.5))
+                theta, sse, singular = solve_from_r(np.reshape(r, (k, k)), k - 1)
+                rows.append((grp, n, theta.tolist(), sse, singular or n < k - 1))
+            yield pd.DataFrame(rows, columns=RESULT.fieldNames())
+
+    return r_factors(examples).mapInPandas(solve, RESULT)
