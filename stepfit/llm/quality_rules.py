@@ -19,8 +19,10 @@ from stepfit.llm.tables import read
 from stepfit.llm.text_stats import LINE_FEATURES, TextStats
 from stepfit.llm.words import Texts, passes
 
-#: Labelled documents that the field is fitted on, and lines of each, at most.
-SAMPLE, SAMPLE_LINES = 1000, 32
+#: Labelled documents that the field is fitted on, and runs of neighbouring lines from anywhere in them, at most.
+SAMPLE, SAMPLE_RUNS = 1000, 4000
+#: Lines in a run, at most.
+RUN_LINES = 32
 #: Share of a document's words that must stand in content lines.
 CONTENT = 0.5
 #: A document with fewer words, or with a larger percentage of repeated words, fails.
@@ -61,19 +63,30 @@ class LineField:
         return out
 
 
-def fit_line_field(texts: list[np.ndarray], content: np.ndarray, steps: int = 100, penalty: float = 1.0) -> LineField:
-    """Maximum-likelihood weights, by forward-backward passes over all documents at once.
+def fit_line_field(texts: list[np.ndarray], content: np.ndarray) -> LineField:
+    """Fits the field on runs of lines whose documents are labelled, though their lines are not.
 
-    ``texts`` has the line features of each document, ``content`` its label, which all of
-    its lines share.  Without both labels every line counts as content.
+    ``texts`` has the line features of each run and ``content`` the label of its document.  All lines of
+    good documents are content.  Bad documents hold ordinary lines too: a first fit, which
+    takes all their lines for boilerplate, tells by each line's own features which ones these are,
+    and the second fit learns from lines so labelled how often the label changes from line
+    to line.  Without both labels every line counts as content.
     """
     if not len(texts) or content.min() == content.max():
         return LineField(np.eye(LINE_FEATURES)[0], 0.0)
+    first = _fit_on_lines(texts, [np.full(len(x), c) for x, c in zip(texts, content, strict=True)])
+    return _fit_on_lines(texts, [np.ones(len(x)) if c else (x @ first.weights > 0).astype(float)
+                                 for x, c in zip(texts, content, strict=True)])
+
+
+def _fit_on_lines(texts: list[np.ndarray], labels: list[np.ndarray], steps: int = 100, penalty: float = 1.0) -> LineField:
+    """Maximum-likelihood weights for labelled lines, by forward-backward passes over all runs at once."""
     longest = max(map(len, texts))
     x, there = np.zeros((len(texts), longest, LINE_FEATURES)), np.zeros((len(texts), longest), bool)
+    content = np.zeros(there.shape)
     for i, lines in enumerate(texts):
-        x[i, :len(lines)], there[i, :len(lines)] = lines, True
-    pairs = there[:, 1:]
+        x[i, :len(lines)], there[i, :len(lines)], content[i, :len(lines)] = lines, True, labels[i]
+    pairs, equal = there[:, 1:], content[:, 1:] == content[:, :-1]
     theta, speed, scale = np.zeros(LINE_FEATURES + 1), np.zeros(LINE_FEATURES + 1), np.zeros(LINE_FEATURES + 1)
     for step in range(1, steps + 1):
         gain, bond = x @ theta[:-1], theta[-1]
@@ -90,7 +103,7 @@ def fit_line_field(texts: list[np.ndarray], content: np.ndarray, steps: int = 10
             both = ahead[:, :-1, :, None] + edge + (unary + behind)[:, 1:, None, :]
             norm = np.logaddexp.reduce(both.reshape(*both.shape[:2], 4), axis=2)
             same = np.exp(both[:, :, 0, 0] - norm) + np.exp(both[:, :, 1, 1] - norm)
-        slope = np.append(np.einsum("ij,ijk->k", (content[:, None] - chance) * there, x), ((1 - same) * pairs).sum())
+        slope = np.append(np.einsum("ij,ijk->k", (content - chance) * there, x), ((equal - same) * pairs).sum())
         slope = (slope - penalty * theta) / len(texts)
         speed, scale = 0.9 * speed + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         theta += 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
@@ -100,17 +113,23 @@ def fit_line_field(texts: list[np.ndarray], content: np.ndarray, steps: int = 10
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in passes(batches):
         stats = TextStats(Texts(batch.column("text")))
-        rows = [stats.lines[a:min(b, a + SAMPLE_LINES)].tobytes()
-                for a, b in zip(stats.first_line[:-1], stats.first_line[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())], ["quality", "lines"])
+        runs = [(quality, stats.lines[at:min(b, at + RUN_LINES)].tobytes())
+                for quality, a, b in zip(batch.column("quality").to_pylist(), stats.first_line[:-1], stats.first_line[1:], strict=True)
+                for at in range(a, b, RUN_LINES)]
+        yield pa.RecordBatch.from_arrays([pa.array([q for q, _ in runs], pa.int32()), pa.array([r for _, r in runs], pa.binary())],
+                                         ["quality", "lines"])
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineField:
-    """Fits the field on at most ``sample`` labelled documents, chosen by a hash of doc_id."""
+    """Fits the field on at most ``sample`` labelled documents, chosen by a hash of doc_id.
+
+    Of the runs of lines in their whole texts, at most ``SAMPLE_RUNS`` are used, chosen by a hash.
+    """
     chosen = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = (docs.select("doc_id", "text").join(chosen, "doc_id").selectExpr("text", "int(quality) as quality")
-            .mapInArrow(_line_rows, "quality int, lines binary").collect())
+            .mapInArrow(_line_rows, "quality int, lines binary")
+            .orderBy(F.xxhash64("lines"), "lines", "quality").limit(SAMPLE_RUNS).collect())
     lines = [np.frombuffer(bytes(r["lines"])).reshape(-1, LINE_FEATURES) for r in rows]
     return fit_line_field(lines, np.array([float(r["quality"]) for r in rows]))
 
