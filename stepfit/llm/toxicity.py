@@ -5,28 +5,26 @@ Writers hide words by look-alike signs ("st0p"), spacing ("s t o p") and repetit
 disguised token becomes a lattice of possible letters, and Viterbi decoding under a
 character trigram model picks the likeliest word.  Documents are then scored on their
 plain and restored words.  The words that mark toxic text, the letter model and the final
-weights are all learned from a bounded sample of labelled documents.
+weights are all learned from every labelled document.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfit.llm.tables import keep, read
 from stepfit.llm.words import LOWER, Texts, passes, span_hash
 
-#: Labelled documents that a model is fitted on, at most.
-SAMPLE = 8000
-#: Most frequent words of the sample that the letter model is built from, and marks kept.
-LM_WORDS, MARKS = 50_000, 20_000
 #: A mark occurs in at least this share of the toxic documents that it is learned from, and in three of them.
 SUPPORT = 0.005
 #: Letters that a sign can stand for.
@@ -37,6 +35,13 @@ FILLERS = ".-_*~'"
 
 PREFIXES = (3, 4, 5, 6, 8)
 STRONG = 2.0
+#: Stands for every letter other than a to z in the letter model, whose size is thereby fixed.
+OTHER = "?"
+#: Bits that mark which documents have a label: 8 MB.
+ID_BITS = 1 << 26
+
+_WORD = re.compile(r"[^\W\d_]+")
+_COUNTS = ["good0", "bad0", "good1", "bad1"]
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -49,19 +54,31 @@ _SPACED = _LETTER.copy()
 _SPACED[[ord(c) for c in LOOKALIKES]] = True
 
 
+def _letter(sign: str) -> str:
+    return sign if sign.isascii() else OTHER
+
+
+def letter_triples(words: Iterable[tuple[str, int]]) -> Counter:
+    """How often each letter follows each two before it, in words with their counts."""
+    found: Counter = Counter()
+    for word, n in words:
+        chars = f"^^{word if word.isascii() else ''.join(map(_letter, word))}$"
+        for i in range(2, len(chars)):
+            found[chars[i - 2:i + 1]] += n
+    return found
+
+
 class LetterModel:
-    """Interpolated character trigrams of a word list, and the decoder that uses them."""
-
-    def __init__(self, words: dict[str, int]):
-        self.tri, self.two, self.one = Counter(), Counter(), Counter()
-        for word, n in words.items():
-            chars = f"^^{word}$"
-            for i in range(2, len(chars)):
-                self.tri[chars[i - 2:i + 1]] += n
-                self.two[chars[i - 1:i + 1]] += n
-                self.one[chars[i]] += n
-        self.pair, self.single = Counter(), Counter()
+    """Interpolated character trigrams of words, and the decoder that uses them."""
+
+    def __init__(self, words: dict[str, int], triples: dict[str, int] | None = None):
+        """Learns from counts of words and from ``letter_triples`` that were counted before."""
+        self.tri = letter_triples(words.items())
+        self.tri.update(triples or {})
+        self.two, self.one, self.pair, self.single = Counter(), Counter(), Counter(), Counter()
         for gram, n in self.tri.items():
+            self.two[gram[1:]] += n
+            self.one[gram[2]] += n
             self.pair[gram[:2]] += n
         for gram, n in self.two.items():
             self.single[gram[0]] += n
@@ -102,8 +119,8 @@ class LetterModel:
                 if skip is not None and (state not in longer or cost + skip < longer[state][0]):
                     longer[state] = (cost + skip, path)
                 for letter, price in options:
-                    total = cost + price + self.cost(state, letter)
-                    after = state[1] + letter
+                    total = cost + price + self.cost(state, _letter(letter))
+                    after = state[1] + _letter(letter)
                     if after not in longer or total < longer[after][0]:
                         longer[after] = (total, (letter, path))
             paths = longer
@@ -156,14 +173,15 @@ def disguised(texts: Texts) -> tuple[list[int], list[str]]:
     return owners, tokens
 
 
-def word_features(texts: Texts) -> np.ndarray:
-    """A code for each word's beginnings and for the whole word, one column each; 0 if too short."""
-    sums, size = texts.byte_sums, texts.end - texts.start
-    columns = [span_hash(sums, texts.start, texts.end, "byte")]
+def word_features(texts: Texts, words: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A code for the beginnings of each of ``words`` and for the whole word, one column each; 0 if too short."""
+    sums, start, end = texts.byte_sums, texts.start[words], texts.end[words]
+    size = end - start
+    columns = [span_hash(sums, start, end, "byte")]
     for n in PREFIXES:
         fits = np.flatnonzero(size > n)
         column = np.zeros(len(size), np.uint64)
-        column[fits] = span_hash(sums, texts.start[fits], texts.start[fits] + n, "byte")
+        column[fits] = span_hash(sums, start[fits], start[fits] + n, "byte")
         columns.append(column)
     return np.stack(columns, axis=1)
 
@@ -205,39 +223,64 @@ def _evidence(column: pa.Array, marks: Marks, letters: LetterModel) -> np.ndarra
     return np.stack([np.ones(len(words)), top, np.log1p(strong), np.sqrt(strong / np.maximum(words.n_words, 1))], axis=1)
 
 
-def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _code_counts(known: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """In how many texts of each half and label every code occurs, or each of the ``known`` ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in passes(batches):
+            texts = Texts(batch.column("text"), ~(_LETTER | _LETTER[LOWER]), lower=True)
+            _, first, word = np.unique(texts.hashes(), return_index=True, return_inverse=True)
+            features = word_features(texts, first)
+            code, column = np.unique(features, return_inverse=True)
+            text, word = np.divmod(np.unique(texts.text_of_word * len(first) + word), max(len(first), 1))
+            text, at = np.divmod(np.unique(text[:, None] * len(code) + column.reshape(features.shape)[word]), max(len(code), 1))
+            kind = batch.column("half").to_numpy() * 2 + batch.column("toxic").to_numpy()
+            use = code != 0 if known is None else np.isin(code, known)
+            n = np.bincount(at * 4 + kind[text], minlength=4 * len(code)).reshape(-1, 4)[use]
+            yield pa.RecordBatch.from_arrays([pa.array(code[use].view(np.int64)), *(pa.array(c) for c in n.T)], ["code", *_COUNTS])
+    return run
+
+
+def _text_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``letter_triples`` of all words of the texts."""
+    found: Counter = Counter()
     for batch in passes(batches):
         texts = Texts(batch.column("text"), ~(_LETTER | _LETTER[LOWER]), lower=True)
-        codes = word_features(texts)
-        pairs = np.empty(codes.size, [("row", np.int64), ("code", np.uint64)])
-        pairs["row"], pairs["code"] = np.repeat(texts.text_of_word, codes.shape[1]), codes.ravel()
-        pairs = np.unique(pairs[pairs["code"] != 0])
-        row = pa.array(pairs["row"])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(pairs["code"].copy().view(np.int64)), batch.column("toxic").take(row), batch.column("half").take(row)],
-            ["code", "toxic", "half"])
+        _, first, count = np.unique(texts.hashes(), return_index=True, return_counts=True)
+        raw = texts.data.tobytes()
+        words = zip((raw[a:b].decode() for a, b in zip(texts.start[first], texts.end[first], strict=True)), count.tolist(), strict=True)
+        found.update(letter_triples((part, n) for word, n in words for part in ([word] if word.isascii() else _WORD.findall(word))))
+    yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["triple", "n"])
 
 
 def _marks(counts: pd.DataFrame, halves: tuple[int, ...], sizes: dict[tuple[int, int], int]) -> Marks:
-    """The marks that the given halves of the sample show."""
+    """The marks that the given halves of the texts show."""
     toxic, clean = (sum(sizes.get((half, kind), 0) for half in halves) for kind in (1, 0))
     bad = sum(counts[f"bad{h}"] for h in halves).to_numpy(float)
     good = sum(counts[f"good{h}"] for h in halves).to_numpy(float)
     weight = np.log((bad + 0.5) / (toxic + 1)) - np.log((good + 0.5) / (clean + 1))
     code = counts["code"].to_numpy(np.int64).view(np.uint64)
-    use = np.flatnonzero((bad >= max(3, SUPPORT * toxic)) & (weight > STRONG))
-    use = use[np.lexsort([code[use], -weight[use]])][:MARKS]
+    use = (bad >= max(3, SUPPORT * toxic)) & (weight > STRONG)
     return Marks(code[use], weight[use])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """Weights of a logistic regression, by Newton steps."""
-    w = np.zeros(x.shape[1])
+def _logistic(rows: DataFrame, inputs: list[str], penalty: float = 0.1) -> np.ndarray:
+    """Weights of a logistic regression of ``toxic`` on ``inputs``, by Newton steps; a row stands for ``count`` texts."""
+    size = len(inputs)
+    w = np.zeros(size)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + penalty * w
-        bend = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
-        w -= np.linalg.solve(bend, slope)
+        margin = sum(F.col(name) * float(v) for name, v in zip(inputs, w, strict=True))
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), margin))))
+        steps = rows.select(*inputs, ((p - F.col("toxic")) * F.col("count")).alias("slope"), (p * (1 - p) * F.col("count")).alias("bend"))
+        sums = steps.agg(*(F.sum(F.col("slope") * F.col(name)) for name in inputs),
+                         *(F.sum(F.col("bend") * F.col(inputs[i]) * F.col(inputs[j])) for i, j in pairs)).first()
+        slope, bend = np.array(sums[:size]) + penalty * w, np.zeros((size, size))
+        for (i, j), v in zip(pairs, sums[size:], strict=True):
+            bend[i, j] = bend[j, i] = v
+        step = np.linalg.solve(bend + penalty * np.eye(size), slope)
+        w -= step
+        if np.abs(step).max() < 1e-9:
+            break
     return w
 
 
@@ -249,41 +292,46 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(_evidence(column, self.marks, self.letters) @ self.weights, -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fits a model on at most ``sample`` rows of ``labelled`` (doc_id, text, toxic).
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Fits a model on all rows of ``labelled`` (doc_id, text, toxic).
 
-    The rows are chosen by a hash of doc_id, and copies of a text count once.  The final
-    weights are fitted on evidence from marks that the other half of the sample gave.
+    Copies of a text count once, with the label of the smallest doc_id.  The final weights are fitted
+    on evidence from marks that the other half of the texts gave; a hash of doc_id halves them.
     Without toxic or without clean rows every text gets 1 or 0; without rows, 0.
     """
-    chosen = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    draw = F.xxhash64("doc_id")
-    chosen = keep(chosen.dropDuplicates(["text"]).orderBy(draw, "doc_id").limit(sample)
-                  .withColumn("half", draw.bitwiseAND(1).cast("int")), "toxic-sample")
-    sizes = {(r["half"], r["toxic"]): r["count"] for r in chosen.groupBy("half", "toxic").count().collect()}
-    words = (chosen.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-             .groupBy("word").count().orderBy(F.desc("count"), "word").limit(LM_WORDS).collect())
-    letters = LetterModel({r["word"]: r["count"] for r in words})
-    each = [F.sum(F.expr(f"int(half = {h} and toxic {sign} 0)")).alias(f"{name}{h}")
-            for h in (0, 1) for name, sign in (("bad", "<>"), ("good", "="))]
-    counts = (chosen.select("text", "toxic", "half").mapInArrow(_sample_features, "code bigint, toxic int, half int")
-              .groupBy("code").agg(*each).where("bad0 + bad1 >= 3 and (bad0 + bad1) * 5 > good0 + good1")
-              .orderBy(F.desc(F.expr("(bad0 + bad1) / (good0 + good1 + 1)")), "code").limit(10 * MARKS).toPandas())
+    label = (F.col("toxic").cast("int") != 0).cast("int")
+    texts = keep(labelled.where("toxic is not null").groupBy("text")
+                 .agg(F.min("doc_id").alias("doc_id"), F.coalesce(F.min_by(label, "doc_id"), F.min(label)).alias("toxic"))
+                 .select("text", "toxic", F.xxhash64("doc_id").bitwiseAND(1).cast("int").alias("half")), "toxic-texts")
+    sizes = {(r["half"], r["toxic"]): r["count"] for r in texts.groupBy("half", "toxic").count().collect()}
+    triples = texts.select("text").mapInArrow(_text_triples, "triple string, n bigint").groupBy("triple").agg(F.sum("n").alias("n")).collect()
+    letters = LetterModel({}, {r["triple"]: r["n"] for r in triples})
+
+    def counted(rows: DataFrame, known: np.ndarray | None = None) -> DataFrame:
+        found = rows.mapInArrow(_code_counts(known), ", ".join(["code bigint", *(f"{n} bigint" for n in _COUNTS)]))
+        return found.groupBy("code").agg(*(F.sum(n).alias(n) for n in _COUNTS))
+
+    # A mark takes its share of the toxic texts of a half, so the codes that can be marks do not grow with the texts.
+    least = max(3, SUPPORT * min(sizes.get((half, 1), 0) for half in (0, 1)))
+    known = counted(texts.where("toxic = 1")).where(F.expr("bad0 + bad1") >= least).select("code").toPandas()
+    # A word beginning is a mark only if more than a sixth of its texts are toxic.
+    counts = counted(texts, known["code"].to_numpy(np.int64).view(np.uint64)).where("(bad0 + bad1) * 5 > good0 + good1").toPandas()
     other = {half: _marks(counts, (1 - half,), sizes) for half in (0, 1)}
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in passes(batches):
-            half = batch.column("half").to_numpy()
-            by_half = [_evidence(batch.column("text"), other[h], letters) for h in (0, 1)]
-            x = np.where(half[:, None] == 0, *by_half)
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *(pa.array(c) for c in x.T)], ["toxic", "a", "b", "c", "d"])
-
-    rows = chosen.select("text", "toxic", "half").mapInArrow(evidence, "toxic int, a double, b double, c double, d double").toPandas()
-    x, y = rows[["a", "b", "c", "d"]].to_numpy(float), rows["toxic"].to_numpy(float)
-    if 0 < y.sum() < len(y):
-        weights = _logistic(x, y)
+            for half, marks in other.items():
+                part = batch.filter(pc.equal(batch.column("half"), half))
+                x = _evidence(part.column("text"), marks, letters)
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), *(pa.array(c) for c in x.T)], ["toxic", *inputs])
+
+    inputs = ["a", "b", "c", "d"]
+    toxic = sum(n for (_, kind), n in sizes.items() if kind)
+    if 0 < toxic < sum(sizes.values()):
+        rows = texts.mapInArrow(evidence, ", ".join(["toxic int", *(f"{name} double" for name in inputs)]))
+        weights = _logistic(keep(rows.groupBy("toxic", *inputs).count(), "toxic-evidence"), inputs)
     else:
-        weights = np.array([30.0 if y.sum() else -30.0, 0, 0, 0])
+        weights = np.array([30.0 if toxic else -30.0, 0, 0, 0])
     return ToxicityModel(_marks(counts, (0, 1), sizes), letters, weights)
 
 
@@ -306,11 +354,22 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def _perhaps_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids``, and a few others: a bitmap of hashes of fixed size tells them apart."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1
+    bits = (ids.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
+            .groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    found = docs.withColumn("_bucket", F.bitmap_bucket_number(place)).withColumn("_bit", F.bitmap_bit_position(place))
+    held = F.expr("(cast(conv(hex(substring(_bits, int(_bit div 8) + 1, 1)), 16, 10) as int) & shiftleft(1, int(_bit % 8))) <> 0")
+    return found.join(F.broadcast(bits), "_bucket").where(held).select(*docs.columns)
+
+
 def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
+    """Text and label of every labelled document that is not held out."""
     labels = read(spark, data_dir, "labels").where("doc_id is not null and toxic is not null")
     labels = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    return docs.select("doc_id", "text").join(chosen, "doc_id")
+    # Texts without a label are left out before the join moves texts.
+    return _perhaps_in(docs.select("doc_id", "text"), labels).join(labels.hint("merge"), "doc_id")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from stepfit.llm import (
     repeated_spans,
     toxicity,
 )
-from stepfit.llm.words import Texts
+from stepfit.llm.words import Texts, span_hash
 
 SCHEMA = "doc_id bigint, text string, node string, score double"
 
@@ -207,6 +208,31 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.without_toxic.__doc__
 
 
+def test_every_labelled_text_counts(spark):
+    # Made-up labels: "grumble" marks a toxic text, and only 40 of 10,000 texts, all among the last, have it.
+    rows = spark.range(10_000).selectExpr(
+        "id as doc_id", "concat('w', id % 97, ' v', id, if(id % 50 = 0 and id >= 8000, ' grumble', '')) as text",
+        "int(id % 50 = 0 and id >= 8000) as toxic")
+    model = toxicity.fit_toxicity(rows)
+    whole = span_hash(Texts(pa.array(["grumble"])).byte_sums, np.array([0]), np.array([7]), "byte")[0]
+    weight = dict(zip(model.marks.codes.tolist(), model.marks.weights.tolist(), strict=True))[int(whole)]
+    assert weight == pytest.approx(np.log(40.5 / 41) - np.log(0.5 / 9961))
+    assert model.letters.one["$"] == 20_040
+
+
+def test_copies_take_the_first_label(spark):
+    rows = spark.createDataFrame([(2, None, 1), (1, None, 0), (None, "no id", 0)], "doc_id bigint, text string, toxic int")
+    assert toxicity.fit_toxicity(rows).weights[0] < 0
+
+
+def test_all_labels_of_documents_are_read(spark, tmp_path):
+    # Made-up labels for two of three documents.
+    spark.range(30_000).selectExpr("id as doc_id", "1 as quality", "int(id % 7 = 0) as toxic").where("doc_id % 3 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    got = {r.doc_id: r.toxic for r in toxicity.labelled_documents(spark, str(tmp_path), docs).collect()}
+    assert got == {i: int(i % 7 == 0) for i in range(30_000) if i % 3 and zlib.crc32(str(i).encode()) % 5}
+
+
 def test_spaced_words_are_told_apart():
     # Made-up words; "grumble" and "wug" stand for toxic ones.
     letters = toxicity.LetterModel({"you": 50, "are": 40, "the": 60, "grumble": 10, "wug": 10, "quiet": 20})
