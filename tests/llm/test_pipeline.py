@@ -2,7 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stepfit.llm import context_tree, decontamination, repeated_spans
@@ -71,3 +73,12 @@ def test_a_long_unseen_word_costs_all_of_its_letters(spark):
     got = {r.doc_id: r.score for r in context_tree.language_model_scores(spark.createDataFrame(texts, "doc_id bigint, text string, train boolean")).collect()}
     rate = (got[200] - got[300]) / 200
     assert rate > 0.5 and abs((got[500] - got[2100]) / 3200 - rate) < 0.01 * rate
+
+
+def test_kinds_of_text_are_found_from_all_texts(spark):
+    # The last texts by hash are numbers, so that the first 2,000 hold words only.
+    ids = spark.range(2300).orderBy(F.xxhash64("id"), "id").rdd.map(lambda r: r.id).collect()
+    rows = [(i, " ".join(prose(i, 9)).translate(str.maketrans("0123456789", "abcdefghij")) if at < 2000 else "31415 92653 58979 32384 " * 3)
+            for at, i in enumerate(ids)]
+    chance = np.exp(context_tree.fit_kinds(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert chance[:, 27 * 32 + 27].max() > 0.6 and chance[:, 27 * 32 + 27].min() < 0.01
