@@ -350,7 +350,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def held_out(doc_id: Column) -> Column:
-    """True for the fifth of documents whose labels are never learned from."""
+    """True for the fifth of documents whose labels the scored model never learns from, so that they can measure it."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
@@ -364,10 +364,12 @@ def _perhaps_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.join(F.broadcast(bits), "_bucket").where(held).select(*docs.columns)
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
-    """Text and label of every labelled document that is not held out."""
+def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame, hold_out: bool = True) -> DataFrame:
+    """Text and label of every labelled document, without those held out to measure a model unless ``hold_out`` is false."""
     labels = read(spark, data_dir, "labels").where("doc_id is not null and toxic is not null")
-    labels = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    if hold_out:
+        labels = labels.where(~held_out(F.col("doc_id")))
+    labels = labels.select("doc_id", "toxic").dropDuplicates(["doc_id"])
     # Texts without a label are left out before the join moves texts.
     return _perhaps_in(docs.select("doc_id", "text"), labels).join(labels.hint("merge"), "doc_id")
 
@@ -381,7 +383,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, spark: SparkSession, data_dir: str, limit: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose toxicity score is below ``limit``."""
-    model = fit_toxicity(labelled_documents(spark, data_dir, docs))
+    """The rows of ``docs`` whose toxicity score is below ``limit``, by a model learned from every labelled document."""
+    model = fit_toxicity(labelled_documents(spark, data_dir, docs, hold_out=False))
     text = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return toxicity_scores(text, model).where(F.col("score") < limit).select("row.*")

@@ -1,6 +1,7 @@
 """Known documents through all stages of the corpus pipeline; all texts are made up for the test."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -75,6 +76,16 @@ def test_a_long_unseen_word_costs_all_of_its_letters(spark):
     assert rate > 0.5 and abs((got[500] - got[2100]) / 3200 - rate) < 0.01 * rate
 
 
+def test_the_toxicity_step_learns_from_every_label(spark, tmp_path):
+    # All toxic documents are among those that the measured model holds out.
+    held = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 5 == 0][:40]
+    rest = [i for i in range(60) if i not in held]
+    texts = [(i, " ".join(prose(i, 20) + ["vileword"] * 3 * (i in held))) for i in held + rest]
+    spark.createDataFrame([(i, 1, int(i in held)) for i, _ in texts], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == set(rest)
+
+
 def test_kinds_of_text_are_found_from_all_texts(spark):
     # The last texts by hash are numbers, so that the first 2,000 hold words only.
     ids = spark.range(2300).orderBy(F.xxhash64("id"), "id").rdd.map(lambda r: r.id).collect()
