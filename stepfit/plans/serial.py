@@ -5,9 +5,10 @@ cannot be summarised per block ahead of time.  An exact serial chain over the
 visiting order is inherently sequential; it is run here without ever moving the
 data: the examples are range-partitioned into contiguous, sorted stretches,
 converted once to compact NumPy chunks, persisted and checkpointed to shared
-storage (so a lost executor only costs a recompute of its chunk), and then each
-chunk is folded by one task in order with ``SparkContext.runJob``, carrying
-only the weights (a few numbers per group) from one chunk to the next.
+storage (so a lost executor only costs a recompute of its chunks), and then each
+stretch is folded by one task, chunk by chunk, with ``SparkContext.runJob``, carrying
+only the weights (a few numbers per group) from one chunk to the next.  A chunk holds
+one Arrow batch of rows at most, so a task's memory does not grow with its stretch.
 
 ``mode='average'`` is the block-parallel variant: every block starts each epoch
 from the epoch's weights and the epoch's result is the row-weighted mean of the
@@ -33,52 +34,53 @@ from stepfit.plans.rowtrace import SCHEMA, trace_batch
 from stepfit.session import ensure_rdd_checkpoint_dir, ship_package
 
 EPS = 1e-8
-# Rows per sequentially folded chunk.
+# Rows per partition, that is per sequentially folded stretch.
 CHUNK_ROWS = 2_000_000
 # Blocks per group assumed when sizing the block-averaged chains' partitions.
 BLOCKS_GUESS = 10
 
 
 def _chunk_fn(chain_by_block: bool):
-    """Splits a task's ordered rows at chain boundaries; one binary row per stretch of a chain."""
+    """Splits each batch of ordered rows at chain boundaries; one binary row per piece of a chain."""
     def fn(batches):
-        grp, block, flat, lens, y, key = [], [], [], [], [], []
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            grp.extend(rb.column("grp").to_pylist())
-            block.append(rb.column("block").to_numpy(zero_copy_only=False))
-            key.append(rb.column("key").to_numpy(zero_copy_only=False))
+            grp = np.array(rb.column("grp").to_pylist(), dtype=object)
+            block, key, y = (rb.column(c).to_numpy(zero_copy_only=False) for c in ("block", "key", "label"))
             f = rb.column("features")
-            lens.append(pc.list_value_length(f).to_numpy(zero_copy_only=False))
-            flat.append(f.flatten().to_numpy(zero_copy_only=False))
-            y.append(rb.column("label").to_numpy(zero_copy_only=False))
-        if not grp:
-            return
-        block, key = np.concatenate(block), np.concatenate(key)
-        lens = np.concatenate(lens)
-        offs = np.concatenate([[0], np.cumsum(lens)]).astype(np.int64)
-        flat, y = np.concatenate(flat), np.concatenate(y).astype(np.float64)
-        g_arr = np.array(grp, dtype=object)
-        cut = g_arr[1:] != g_arr[:-1]
-        if chain_by_block:
-            cut = cut | (block[1:] != block[:-1])
-        starts = np.flatnonzero(np.r_[True, cut])
-        ends = np.r_[starts[1:], len(grp)]
-        out_chain, out_block, out_key, out_n, out_blob = [], [], [], [], []
-        for s, e in zip(starts, ends):
-            chunk = {"grp": grp[s], "block": block[s:e].tolist(), "flat": flat[offs[s]:offs[e]].tolist(),
-                     "offs": (offs[s:e + 1] - offs[s]).tolist(), "y": y[s:e].tolist(), "key": key[s:e].tolist()}
-            out_chain.append(json.dumps([grp[s], int(block[s])] if chain_by_block else [grp[s]]))
-            out_block.append(int(block[s])); out_key.append(int(key[s])); out_n.append(int(e - s))
-            out_blob.append(pickle.dumps(chunk, protocol=5))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_chain, pa.string()), pa.array(out_block, pa.int32()), pa.array(out_key, pa.int64()),
-             pa.array(out_n, pa.int64()), pa.array(out_blob, pa.binary())],
-            names=["chain", "first_block", "first_key", "n", "blob"])
+            offs = np.concatenate([[0], np.cumsum(pc.list_value_length(f).to_numpy(zero_copy_only=False))]).astype(np.int64)
+            flat, y = f.flatten().to_numpy(zero_copy_only=False), y.astype(np.float64)
+            cut = grp[1:] != grp[:-1]
+            if chain_by_block:
+                cut = cut | (block[1:] != block[:-1])
+            starts = np.flatnonzero(np.r_[True, cut])
+            out = []
+            for s, e in zip(starts, np.r_[starts[1:], len(grp)], strict=True):
+                chunk = {"grp": grp[s], "block": block[s:e], "flat": flat[offs[s]:offs[e]], "offs": offs[s:e + 1] - offs[s],
+                         "y": y[s:e], "key": key[s:e]}
+                out.append((json.dumps([grp[s], int(block[s])] if chain_by_block else [grp[s]]), int(block[s]), int(key[s]), int(e - s),
+                            pickle.dumps(chunk, protocol=5)))
+            types = (pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)],
+                                             names=["chain", "first_block", "first_key", "n", "blob"])
     return fn
 
 
+def _chunk(blob: bytes) -> dict:
+    """A chunk with its numbers in lists, which plain Python steps read fastest."""
+    return {k: v.tolist() if isinstance(v, np.ndarray) else v for k, v in pickle.loads(blob).items()}
+
+
+def _stretches(part: int, rows):
+    """``part, chain, first_block, first_key, n`` of each stretch in a partition; its chunks follow each other."""
+    found: dict = {}
+    for r in rows:
+        first = found.setdefault(r["chain"], [r["first_block"], r["first_key"], 0])
+        first[2] += r["n"]
+    return [(part, chain, *v) for chain, v in found.items()]
+
+
 def _fold_segment(th, flat, offs, y, s, e, eta):
     """Normalised-gradient steps over rows s..e-1 starting from weights ``th``."""
     d = len(th)
@@ -100,8 +102,8 @@ def _fold_segment(th, flat, offs, y, s, e, eta):
     return t.tolist()
 
 
-def _fold_stretch(chunk, st, p, epoch, start_theta):
-    """Folds one stretch of a chain into the chain's state ``st`` (theta, step, cur, trace)."""
+def _fold_chunk(chunk, st, p, epoch, start_theta):
+    """Folds one chunk of a chain into the chain's state ``st`` (theta, step, cur, trace)."""
     g, blocks = chunk["grp"], chunk["block"]
     n = len(blocks)
     i = 0
@@ -127,30 +129,30 @@ def _fold_stretch(chunk, st, p, epoch, start_theta):
 
 def _run_wave(it, ctx):
     """Task body: folds this partition's stretches that belong to the current wave."""
-    part = TaskContext.get().partitionId()
-    todo = ctx["todo"].get(part, {})
+    todo = ctx["todo"].get(TaskContext.get().partitionId(), ())
     out = {}
-    for idx, row in enumerate(it):
-        chain = todo.get(idx)
-        if chain is None:
-            continue
-        st = ctx["states"][chain]
-        g = json.loads(chain)[0]
-        out[chain] = _fold_stretch(pickle.loads(row["blob"]), st, ctx["params"][g], ctx["epoch"],
-                                   ctx["start"][g])
+    for row in it:
+        chain = row["chain"]
+        if chain in todo:
+            g = json.loads(chain)[0]
+            out[chain] = _fold_chunk(_chunk(row["blob"]), out.get(chain, ctx["states"][chain]), ctx["params"][g], ctx["epoch"],
+                                     ctx["start"][g])
     return [out]
 
 
 def _row_weights(starts, params):
-    """For mapInArrow over stretches: the weights after every row, from the weights that enter a stretch in each epoch."""
+    """For mapInArrow over chunks: the weights after every row, from the weights that enter a stretch in each epoch."""
     def fn(batches):
+        current, states = None, {}
         for rb in batches:
-            for place, blob in zip(rb.column("place").to_pylist(), rb.column("blob").to_pylist(), strict=True):
-                chunk = pickle.loads(blob)
-                p = params[chunk["grp"]]
+            for place, blob in zip(rb.column("place").to_pylist(), rb.column("blob"), strict=True):
+                if place != current:
+                    current, states = place, dict(starts.value.get(place, []))
+                chunk = _chunk(blob.as_py())
+                p = params.get(chunk["grp"])
                 blocks = np.array(chunk["block"])
                 cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
-                for epoch, th in starts.value.get(place, []):
+                for epoch, th in states.items():
                     for s, e in zip(cuts[:-1], cuts[1:], strict=True):
                         if epoch == p["start_epoch"] and p["after_block"] is not None and blocks[s] <= p["after_block"]:
                             continue
@@ -160,6 +162,7 @@ def _row_weights(starts, params):
                             th = _fold_segment(th, chunk["flat"], chunk["offs"], chunk["y"], i, i + 1, p["lr"])
                             out.append(th)
                         yield trace_batch(chunk["grp"], int(blocks[s]), np.array(chunk["key"][s:e]), [epoch], np.array(out)[:, None])
+                    states[epoch] = th
     return fn
 
 
@@ -192,13 +195,12 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
                             "chain string, first_block int, first_key long, n long, blob binary").rdd
     chunks.persist(StorageLevel.MEMORY_AND_DISK)
     chunks.checkpoint()
-    # Stretch directory: (partition, index) -> chain, ordered within each chain (bounded by stretches).
-    meta = chunks.mapPartitionsWithIndex(
-        lambda i, it: [(i, k, r["chain"], r["first_block"], r["first_key"], r["n"]) for k, r in enumerate(it)]).collect()
+    # Stretch directory: chain -> its stretches, in order (bounded by stretches).
+    meta = chunks.mapPartitionsWithIndex(_stretches).collect()
     examples.unpersist()
     by_chain: dict = {}
-    for part, k, chain, fb, fk, n in meta:
-        by_chain.setdefault(chain, []).append((fb, fk, part, k, n))
+    for part, chain, fb, fk, n in meta:
+        by_chain.setdefault(chain, []).append((fb, fk, part, n))
     rows_per_grp: Counter = Counter()
     for chain, items in by_chain.items():
         items.sort()
@@ -212,7 +214,7 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
     rows_out: list[tuple] = []
     max_epochs = max([p["epochs"] for p in pp.values()], default=0)
     first_epoch = min([p["start_epoch"] for p in pp.values()], default=1)
-    # Weights that enter each stretch in each epoch, by partition and place in it.
+    # Weights that enter each stretch in each epoch, by partition and chain.
     entered: dict = {}
     for epoch in range(first_epoch, max_epochs + 1):
         live = {c: v for c, v in chains.items() if pp[json.loads(c)[0]]["start_epoch"] <= epoch
@@ -226,15 +228,14 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
             todo: dict = {}
             for c, items in live.items():
                 if w < len(items):
-                    _, _, part, k, _ = items[w]
-                    todo.setdefault(part, {})[k] = c
+                    todo.setdefault(items[w][2], set()).add(c)
             if not todo:
                 continue
             for part, chosen in todo.items():
-                for k, c in chosen.items():
+                for c in chosen:
                     entering = states[c]["theta"] if states[c]["theta"] is not None else current[json.loads(c)[0]]
-                    entered.setdefault(f"{part} {k}", []).append((epoch, entering))
-            ctx = {"todo": todo, "states": {c: states[c] for p_ in todo.values() for c in p_.values()},
+                    entered.setdefault(f"{part} {c}", []).append((epoch, entering))
+            ctx = {"todo": todo, "states": {c: states[c] for p_ in todo.values() for c in p_},
                    "params": pp, "epoch": epoch, "start": current}
             for out in sc.runJob(chunks, lambda it, c=ctx: _run_wave(it, c), sorted(todo)):
                 states.update(out)
@@ -268,7 +269,7 @@ def fit_serial(examples: DataFrame, d: int, params: dict, mode: str = "serial",
         rows_out.append((g, "final", None, None, int(step.get(g, 0)), th.tolist(), None, int(rows_per_grp[g]),
                          "ok" if np.all(np.isfinite(th)) else "diverged"))
     if row_trace:
-        places = chunks.mapPartitionsWithIndex(lambda i, it: [(f"{i} {k}", r["blob"]) for k, r in enumerate(it)])
+        places = chunks.mapPartitionsWithIndex(lambda i, it: ((f"{i} {r['chain']}", r["blob"]) for r in it))
         row_trace(spark.createDataFrame(places, "place string, blob binary").mapInArrow(_row_weights(sc.broadcast(entered), pp), SCHEMA))
     chunks.unpersist()
     return spark.createDataFrame(rows_out, RESULT_SCHEMA)

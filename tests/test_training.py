@@ -251,3 +251,20 @@ def test_row_trace_of_the_normalised_rule(spark, mode):
             np.testing.assert_allclose(got[epoch, i], th, rtol=1e-9)
         if mode == "average":
             th = sum(n * t for n, t in ends.values()) / len(data)
+
+
+def test_chunks_of_the_normalised_rule_hold_one_batch_of_rows():
+    import pickle
+
+    import pyarrow as pa
+
+    from stepfit.plans.serial import _chunk_fn
+    batches = [pa.RecordBatch.from_pylist([{"grp": "g", "block": 0, "key": 10 * b + i, "features": [1.0, float(i)], "label": 2.0} for i in range(10)])
+               for b in range(5)]
+    read = []
+    made = _chunk_fn(False)(read.append(b) or b for b in batches)
+    for at, chunk in enumerate(made, 1):
+        # A chunk is passed on before the next rows are read.
+        assert len(read) == at and chunk["n"].to_pylist() == [10]
+        assert list(pickle.loads(chunk["blob"][0].as_py())["key"]) == list(range(10 * at - 10, 10 * at))
+    assert len(read) == 5
