@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,3 +88,60 @@ def poisson_inverse_by_mean(u: Column, mean: Column, means: list[float]) -> Colu
 def poisson_draws(seed, epoch, row_id, lam: float) -> Column:
     """Number of times a row is drawn in one epoch of Poisson resampling with mean ``lam``."""
     return poisson_inverse(seeded_uniform(seed, epoch, row_id), poisson_cdf_table(lam))
+
+
+_MD5_START = (0x67452301, 0xEFCDAB89, 0x98BADCFE, 0x10325476)
+_MD5_ADD = [int(abs(math.sin(i + 1)) * TWO_POW_32) for i in range(64)]
+_MD5_TURN = ((7, 12, 17, 22), (5, 9, 14, 20), (4, 11, 16, 23), (6, 10, 15, 21))
+_MD5_WORD = ((1, 0), (5, 1), (3, 5), (7, 0))
+
+
+def _md5_head(words: list) -> np.ndarray:
+    """First 32 bits of the MD5 of one-block messages, given as 16 words: an array each, or None if all are 0."""
+    a, b, c, d = (np.full(len(words[0]), v, np.uint32) for v in _MD5_START)
+    x, y = np.empty_like(a), np.empty_like(a)
+    # The last three steps leave these bits alone.
+    for i in range(61):
+        part = i // 16
+        if part == 0:
+            np.bitwise_xor(c, d, out=x), np.bitwise_and(x, b, out=x), np.bitwise_xor(x, d, out=x)
+        elif part == 1:
+            np.bitwise_xor(b, c, out=x), np.bitwise_and(x, d, out=x), np.bitwise_xor(x, c, out=x)
+        elif part == 2:
+            np.bitwise_xor(b, c, out=x), np.bitwise_xor(x, d, out=x)
+        else:
+            np.invert(d, out=x), np.bitwise_or(x, b, out=x), np.bitwise_xor(x, c, out=x)
+        x += a
+        x += np.uint32(_MD5_ADD[i])
+        step, first = _MD5_WORD[part]
+        word = words[(step * i + first) % 16]
+        if word is not None:
+            x += word
+        turn = _MD5_TURN[part][i % 4]
+        np.right_shift(x, np.uint32(32 - turn), out=y), np.left_shift(x, np.uint32(turn), out=x)
+        x |= y
+        x += b
+        a, b, c, d, x = d, x, b, c, a
+    return (b + np.uint32(_MD5_START[0])).byteswap()
+
+
+def seeded_uniforms(seed: int, epochs: range, row_ids: np.ndarray):
+    """``seeded_uniform`` of all rows for one of ``epochs`` after the other, for use on batches of many rows."""
+    digits = row_ids.astype("S20")
+    size = np.char.str_len(digits)
+    digits = digits.view(np.uint8).reshape(len(row_ids), 20)
+    length, words = None, []
+    for epoch in epochs:
+        head = f"{seed}:{epoch}:".encode()
+        if len(head) != length:
+            length = len(head)
+            block = np.zeros((len(row_ids), 64), np.uint8)
+            block[:, length:length + 20] = digits
+            block[np.arange(len(row_ids)), length + size] = 0x80
+            block[:, 56:58] = (8 * (length + size)).astype("<u2")[:, None].view(np.uint8)
+            words = [w if w.any() else None for w in np.ascontiguousarray(block.view("<u4").T)]
+        # The text before the row id fills whole words and the beginning of one more.
+        start = np.frombuffer(head + bytes(-length % 4), "<u4")
+        now = [(np.uint32(0) if w is None else w) | v for w, v in zip(words, start, strict=False)]
+        now = [np.full(len(row_ids), w, np.uint32) if np.ndim(w) == 0 else w for w in now]
+        yield (_md5_head(now + words[len(now):]) + 0.5) / TWO_POW_32

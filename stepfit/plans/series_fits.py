@@ -10,17 +10,20 @@ task before the shuffle; the fits themselves follow from a few numbers per serie
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfit.functions.linalg import direction_stats, singular_from_directions
-from stepfit.functions.sampling import poisson_cdf_table, poisson_inverse, seeded_uniform
+from stepfit.functions.sampling import poisson_cdf_table, seeded_uniforms
 from stepfit.operators.medians import group_medians
 from stepfit.operators.moments import merge_statistics, singular_col, sufficient_statistics
-from stepfit.session import scratch_dir
+from stepfit.plans.affine import ordered
+from stepfit.session import scratch_dir, ship_package
 from stepfit.sources.store import join_groups, write_and_read
 
 def residual(t0: str | float, t1: str | float) -> Column:
@@ -147,21 +150,55 @@ def pooled_fit(rows: DataFrame, penalty: float) -> DataFrame:
     return errors.drop("common").unionByName(everyone)
 
 
+#: Sums over resampled rows that ``_solve`` needs, and how those of several tasks are put together.
+_RESAMPLED = {"n_rows": F.max, "slope": F.max, "s11": F.sum, "s12": F.sum, "s22": F.sum, "b1": F.sum, "b2": F.sum,
+              "slope_min": F.min, "slope_max": F.max, "n_sloped": F.sum, "n_vertical": F.sum}
+
+
+def _resampled_sums(replicates: int, seed: int):
+    """For mapInArrow over rows sorted by series: the sums of every series and replicate in a batch; replicate 0 has each row once."""
+    cdf = poisson_cdf_table(1.0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            series = batch.column("series").dictionary_encode()
+            code = series.indices.to_numpy(zero_copy_only=False)
+            obs_id, n_rows, v1, v2, w, u, slope = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("obs_id", "n_rows", "v1", "v2", "w", "u", "slope"))
+            times = np.ones((replicates + 1, len(code)))
+            for row, chance in zip(times[1:], seeded_uniforms(seed, range(1, replicates + 1), obs_id), strict=True):
+                row[:] = sum((chance > p).view(np.uint8) for p in cdf[:-1])
+            start = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
+            products = np.stack([v1 * v1, v1 * u, u * u, v1 * w, u * w], axis=1)
+            sums = np.stack([times[:, s:e] @ products[s:e] for s, e in zip(start, np.r_[start[1:], len(code)], strict=True)])
+            sloped, used = v1 != 0, times > 0
+            ratio = np.divide(v2, v1, out=np.zeros(len(code)), where=sloped)
+            least, most = (f.reduceat(np.where(used & sloped, ratio, none), start, axis=1).T for f, none in ((np.minimum, np.inf), (np.maximum, -np.inf)))
+            n_sloped, n_vertical = (np.add.reduceat(used & x, start, axis=1, dtype=np.int64).T for x in (sloped, ~sloped & (v2 != 0)))
+            each = replicates + 1
+            columns = [series.take(pa.array(np.repeat(start, each))).dictionary_decode(), np.tile(np.arange(each, dtype=np.int32), len(start)),
+                       np.repeat(n_rows[start], each), np.repeat(slope[start], each), *sums.reshape(-1, 5).T,
+                       *(x.ravel() for x in (least, most, n_sloped, n_vertical))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["series", "replicate", *_RESAMPLED])
+    return run
+
+
 def bootstrap_fits(rows: DataFrame, replicates: int = 100, seed: int = 7, least: int = 20, outside: int = 3) -> DataFrame:
     """``series, feature_index, n_rows, weight, std_error, low, high`` from refits on resamples.
 
     Each replicate draws every row a Poisson number of times, derived from its ``obs_id``.  ``low``
     and ``high`` are the replicates' weights at place ``outside`` from either end.  The last
-    four are null if any fit has inputs in one direction only.  Copies of a row for the
-    replicates are summed in the task that makes them and are never shuffled.
+    four are null if any fit has inputs in one direction only.  Rows are sorted by series once,
+    and the task that reads them draws and sums all replicates, so no copy of a row is ever made.
     """
     c = F.col
-    copies = _with_independent_input(rows, least).withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-    # Replicate 0 is the fit on the rows as they are.  The hash is a column of its own, so it is computed once a copy.
-    copies = copies.withColumn("chance", seeded_uniform(seed, c("replicate"), c("obs_id")))
-    times = F.when(c("replicate") == 0, 1).otherwise(poisson_inverse(c("chance"), poisson_cdf_table(1.0)))
-    sums = copies.withColumn("times", times.cast("double")).groupBy("series", "replicate").agg(
-        F.max("n_rows").alias("n_rows"), *_fit_sums(c("times")))
+    ship_package(rows.sparkSession)
+    rows = _with_independent_input(rows, least).select("series", "obs_id", "n_rows", "v1", "v2", "w", "u", "slope")
+    rows = ordered(write_and_read(rows, scratch_dir(rows.sparkSession, "bootstrap"), "rows"), ("series", "obs_id"))
+    schema = ", ".join(["series string, replicate int", *(f"{n} {'bigint' if n.startswith('n_') else 'double'}" for n in _RESAMPLED)])
+    sums = rows.mapInArrow(_resampled_sums(replicates, seed), schema).groupBy("series", "replicate").agg(
+        *(merge(name).alias(name) for name, merge in _RESAMPLED.items()))
     weights = _solve(sums).select("series", "replicate", "n_rows",
                                   F.posexplode(F.array("t0", "t1")).alias("feature_index", "t"))
     drawn = F.when(c("replicate") > 0, c("t"))

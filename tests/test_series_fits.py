@@ -1,8 +1,11 @@
 """Wild labels, pooled models and bootstrap errors per series, against plain NumPy on the same rows."""
 
+import hashlib
+
 import numpy as np
 import pytest
 
+from stepfit.functions.sampling import seeded_uniforms
 from stepfit.jobs import observations
 from stepfit.operators.medians import group_medians
 from stepfit.plans.series_fits import bootstrap_fits, pooled_fit, wild_label_bounds
@@ -130,3 +133,17 @@ def test_bootstrap_without_a_second_direction(spark):
     # Only one row leaves the line, so some resamples miss it.
     rows = spark.createDataFrame([("a", i, float(i), 2.0 * i, 1.0) for i in range(1, 25)] + [("a", 99, 1.0, 1.0, 1.0)], ROWS)
     assert [(r.n_rows, r.weight, r.low) for r in bootstrap_fits(rows).collect()] == [(25, None, None)] * 2
+
+
+def test_uniforms_of_whole_batches_are_those_of_single_rows():
+    ids = np.array([0, 7, -12, 40000031578, 2**63 - 1, -2**63])
+    for seed in (7, 123456):
+        for epoch, got in zip(range(1, 102), seeded_uniforms(seed, range(1, 102), ids), strict=True):
+            want = [(int(hashlib.md5(f"{seed}:{epoch}:{i}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32 for i in ids]
+            assert got.tolist() == want
+
+
+def test_resamples_are_summed_without_copies_of_rows(spark):
+    rows = spark.range(60).selectExpr("'a' as series", "id as obs_id", "id + 1D as v1", "id % 7 + 0D as v2", "id % 5 + 0D as w")
+    plan = bootstrap_fits(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode(sequence" not in plan and "MapInArrow" in plan
