@@ -24,7 +24,7 @@ from stepfit.plans.moments_plan import EPS, RESULT_SCHEMA, Params
 from stepfit.session import scratch_dir, ship_package
 from stepfit.sources.store import write_version
 
-#: Sums that one task merges, or the driver.
+#: Tasks whose sums are brought together by group; sums of more tasks are merged in rounds before.
 FAN = 64
 #: Weights of all groups that are trained side by side; more groups are trained in turns.
 WEIGHT_BYTES = 64 << 20
@@ -90,14 +90,19 @@ def gradient_sums(rows: DataFrame, weights: dict[str, np.ndarray], expand: Expan
     return total
 
 
-def merged_sums(sums: DataFrame) -> dict[str, tuple[int, float, np.ndarray]]:
-    """Adds up the tasks' ``sums`` per group, in as many rounds as leave ``FAN`` results at most for the driver."""
+def one_sum_per_group(sums: DataFrame) -> DataFrame:
+    """Adds up the tasks' ``sums`` per group, in rounds, so that no task merges those of more than ``FAN`` others."""
     tasks = sums.rdd.getNumPartitions()
     while tasks > FAN:
         tasks = -(-tasks // FAN)
         sums = sums.repartition(tasks).mapInArrow(_merge, SUMS)
+    return sums.repartition(tasks, "grp").mapInArrow(_merge, SUMS) if tasks > 1 else sums
+
+
+def merged_sums(sums: DataFrame) -> dict[str, tuple[int, float, np.ndarray]]:
+    """The tasks' ``sums`` added up per group; the driver gets one sum per group, however many tasks there are."""
     total: dict = {}
-    for r in sums.collect():
+    for r in one_sum_per_group(sums).collect():
         add_sums(total, r["grp"], r["n"], r["loss"], np.frombuffer(r["gradient"]))
     return total
 

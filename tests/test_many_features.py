@@ -145,3 +145,13 @@ def test_averaged_local_passes(spark, method):
         np.testing.assert_allclose(r.weights, w, rtol=1e-9, atol=1e-13)
         if method == "momentum":
             np.testing.assert_allclose(r.state, v, rtol=1e-9, atol=1e-13)
+
+
+@pytest.mark.parametrize("tasks", [1, 7, 70])
+def test_the_driver_gets_one_sum_per_group(spark, tasks):
+    one = np.ones(3).tobytes()
+    sums = spark.createDataFrame([(g, 1, 0.5, one) for _ in range(tasks) for g in "ab"], gradient.SUMS).coalesce(1)
+    spread = sums.repartition(tasks) if tasks > 1 else sums.limit(2)
+    rows = gradient.one_sum_per_group(spread).collect()
+    got = {r.grp: (r.n, r.loss, np.frombuffer(r.gradient).tolist()) for r in rows}
+    assert len(rows) == 2 and got == {g: (tasks, tasks / 2, [float(tasks)] * 3) for g in "ab"}
